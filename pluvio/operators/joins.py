@@ -23,8 +23,8 @@ BROADCAST_CONF = "pluvio.broadcast.maxBytes"
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of a plan, without running it."""
     try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(stats.sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size if isinstance(size, int) else size.toString())
     except Exception:
         return None
 
