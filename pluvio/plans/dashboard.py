@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators import dashboard, rankings, summaries
-from pluvio.sources import tables
+from pluvio.session import fresh_folder
+from pluvio.sources import lines, sinks, tables
 
 
 def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +61,22 @@ def dashboard_summary_from_observations(spark: SparkSession, data_dir: str) -> D
     monthly = summaries.district_monthly_summary(obs, loc)
     counts = rankings.extreme_days_by_city_year(obs, loc)
     return dashboard.summary_document(monthly, counts)
+
+
+def export_dashboard_summary(report_lines: DataFrame, extreme_lines: DataFrame, output: str,
+                             generated_at: str = "Today") -> DataFrame:
+    """Dashboard job: the summary document from the report sentences and the extreme-day
+    export, written as JSON lines (one entry per line) to ``output``."""
+    monthly = lines.parse_monthly_report(report_lines)
+    counts = lines.read_extreme_counts(extreme_lines)
+    doc = dashboard.summary_document(monthly, counts, generated_at=generated_at)
+    sinks.write_json(doc, output)
+    return doc
+
+
+def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard document from the monthly sentences and extreme-day export, as entries."""
+    return export_dashboard_summary(
+        tables.report_lines(spark, data_dir), tables.extreme_lines(spark, data_dir),
+        fresh_folder(spark, "dashboard_summary"),
+    )
