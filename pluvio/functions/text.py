@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters removed by a line trim: ASCII control characters and the space.
-_CONTROL_OR_SPACE = r"[\x00-\x20]"
+CONTROL_OR_SPACE_CHARS = "".join(chr(c) for c in range(0x21))
 # White space in the Unicode sense, as a string strip would remove it.
 _WHITESPACE = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
@@ -19,10 +19,12 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_control(text: Column | str) -> Column:
-    """Drop leading and trailing spaces and control characters (CR, tab, ...)."""
-    return F.regexp_replace(
-        _col(text), f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+$", ""
-    )
+    """Drop leading and trailing spaces and control characters (CR, tab, ...).
+
+    A character-set trim, not a regular expression: it is cheap enough to be
+    repeated where the optimizer inlines it into pushed-down filters.
+    """
+    return F.btrim(_col(text), F.lit(CONTROL_OR_SPACE_CHARS))
 
 
 def strip_whitespace(text: Column | str) -> Column:
@@ -48,8 +50,8 @@ def split_fields(text: Column | str, sep: str = ",", drop_trailing_empty: bool =
     """
     t = _col(text)
     if drop_trailing_empty:
-        t = F.regexp_replace(t, f"(?:{_escape(sep)})+$", "")
-    fields = F.split(t, _escape(sep))
+        t = F.rtrim(t, F.lit(sep))
+    fields = F.split(t, _escape(sep), -1)
     # An empty line splits into one empty field; count it as none.
     return F.when(t == "", F.array().cast("array<string>")).otherwise(fields)
 

@@ -175,14 +175,17 @@ class FittedModels:
         ``df`` carries the raw features; they are scaled with the fitted scaler.
         """
         scaled = apply_scaler(df, self.scaler)
-        parts = []
+        keep = scaled.columns
+        # Chain the three models over one scan, then unpivot their predictions.
+        cur = scaled
         for name in MODEL_NAMES:
-            scored = self.models[name].transform(scaled)
-            parts.append(scored.drop("features").withColumn("model", F.lit(name)))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            cur = self.models[name].transform(cur).drop("features") \
+                .withColumnRenamed("prediction", f"__prediction_{name}")
+        per_model = F.explode(F.array(*[
+            F.struct(F.lit(name).alias("model"), F.col(f"__prediction_{name}").alias("prediction"))
+            for name in MODEL_NAMES
+        ])).alias("__scored")
+        return cur.select(*keep, per_model).select(*keep, "__scored.model", "__scored.prediction")
 
 
 def _fingerprint(spark: SparkSession, obs_path: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.numbers import as_measure_or_zero, round_ratio
 from pluvio.functions.text import ordinal
-from pluvio.operators.joins import broadcast_if_small
+from pluvio.operators.joins import broadcast_if_small, rollup_by_district
 from pluvio.sources.lines import (
     ACCEPTED,
     REJECT_UNKNOWN_STATION,
@@ -61,13 +61,14 @@ def district_weather_report(observation_lines: DataFrame, location_lines: DataFr
         as_measure_or_zero("precipitation_hours").alias("p"),
         as_measure_or_zero("temperature_2m_mean").alias("t"),
     )
-    names = station_lookup(location_lines)
-    j = rows.join(broadcast_if_small(names), "location_id", "inner")
-    g = j.groupBy(F.col("city_name").alias("district"), "year", "month").agg(
-        F.sum("p").alias("p"), F.sum("t").alias("t"), F.count(F.lit(1)).alias("n")
+    g = rollup_by_district(
+        rows,
+        station_lookup(location_lines),
+        ["year", "month"],
+        [("p", F.sum("p"), "sum"), ("t", F.sum("t"), "sum"), ("n", F.count(F.lit(1)), "sum")],
     )
     out = g.select(
-        "district",
+        F.col("city_name").alias("district"),
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
         round_ratio("p", F.lit(1), 0).alias("total_precipitation_hours"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators import dashboard, rankings, summaries
-from pluvio.session import fresh_folder
+from pluvio.session import ensure_checkpoint_dir, fresh_folder
 from pluvio.sources import lines, sinks, tables
 
 
@@ -56,9 +56,15 @@ def approx_dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_summary_from_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard document in one plan from the typed tables, as entries."""
+    """The dashboard document from the typed tables, as entries.
+
+    The district-month summary feeds five sections; it is computed once and
+    checkpointed (a small table in the shared checkpoint folder) so the
+    sections read it instead of recomputing it from the observations.
+    """
     obs, loc = tables.observations(spark, data_dir), tables.locations(spark, data_dir)
-    monthly = summaries.district_monthly_summary(obs, loc)
+    ensure_checkpoint_dir(spark)
+    monthly = summaries.district_monthly_summary(obs, loc).checkpoint()
     counts = rankings.extreme_days_by_city_year(obs, loc)
     return dashboard.summary_document(monthly, counts)
 
@@ -67,7 +73,8 @@ def export_dashboard_summary(report_lines: DataFrame, extreme_lines: DataFrame,
                              generated_at: str = "Today") -> DataFrame:
     """Dashboard job: the summary document from the report sentences and the extreme-day
     export, written as JSON lines (one entry per line) to ``output``."""
-    monthly = lines.parse_monthly_report(report_lines)
+    ensure_checkpoint_dir(report_lines.sparkSession)
+    monthly = lines.parse_monthly_report(report_lines).checkpoint()
     counts = lines.read_extreme_counts(extreme_lines)
     doc = dashboard.summary_document(monthly, counts, generated_at=generated_at)
     sinks.write_json(doc, output)

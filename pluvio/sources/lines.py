@@ -103,10 +103,11 @@ def read_location_file(location_lines: DataFrame) -> DataFrame:
 def line_fields(lines: DataFrame, drop_trailing_empty: bool = True) -> DataFrame:
     """Trimmed line, header flag and plain comma fields, as the line jobs read them."""
     trimmed = trim_control("line")
+    # Trimming only removes spaces and control characters, so the header words
+    # can be looked for in the raw line.
     return lines.select(
         "*",
-        trimmed.alias("trimmed"),
-        is_header_like(trimmed).alias("is_header"),
+        is_header_like("line").alias("is_header"),
         split_fields(trimmed, ",", drop_trailing_empty).alias("fields"),
     )
 
