@@ -74,7 +74,16 @@ def district_weather_report(observation_lines: DataFrame, location_lines: DataFr
         round_ratio("p", F.lit(1), 0).alias("total_precipitation_hours"),
         round_ratio("t", "n", 0).alias("mean_temperature"),
     )
-    return out.withColumn("line", monthly_sentence())
+    return monthly_report(out)
+
+
+def monthly_report(monthly: DataFrame) -> DataFrame:
+    """Any district-month summary with its report sentence in ``line``.
+
+    Expects ``district``, ``year``, ``month`` and whole-number
+    ``total_precipitation_hours`` and ``mean_temperature``.
+    """
+    return monthly.withColumn("line", monthly_sentence())
 
 
 def monthly_sentence():

@@ -65,6 +65,11 @@ def is_extreme(rain_mm: float = 10.0, gust_kmh: float = 40.0):
     return is_present(p) & is_present(g) & (p > rain_mm) & (g > gust_kmh)
 
 
+def extreme_days(obs: DataFrame, rain_mm: float = 10.0, gust_kmh: float = 40.0) -> DataFrame:
+    """Observation rows with heavy rain and strong gusts (both thresholds strict)."""
+    return obs.where(is_extreme(rain_mm, gust_kmh))
+
+
 def extreme_days_by_city_year(obs: DataFrame, loc: DataFrame, rain_mm: float = 10.0,
                               gust_kmh: float = 40.0) -> DataFrame:
     """Extreme rows per district and calendar year (rows, not distinct dates).

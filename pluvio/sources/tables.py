@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pluvio.schema import LOCATION_SCHEMA, OBSERVATION_SCHEMA
 from pluvio.session import join_path
 
 TABLES = (
@@ -52,3 +53,19 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extreme_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "extreme_lines")
+
+
+def read_observation_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Comma-separated observation files with one header line, by position.
+
+    The fixed 21-column schema is applied on read (no inference pass); cells
+    that do not parse as their column's type become NULL.
+    """
+    return (spark.read.schema(OBSERVATION_SCHEMA).option("header", True)
+            .option("mode", "PERMISSIVE").option("enforceSchema", True).csv(path))
+
+
+def read_location_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The comma-separated station file with one header line, by position."""
+    return (spark.read.schema(LOCATION_SCHEMA).option("header", True)
+            .option("mode", "PERMISSIVE").option("enforceSchema", True).csv(path))
