@@ -49,9 +49,12 @@ def rolled_mdy(text: Column | str) -> Column:
     NULL.
     """
     t = _col(text)
-    month = F.regexp_extract(t, LENIENT_MDY_PATTERN, 1).try_cast("int")
-    day = F.regexp_extract(t, LENIENT_MDY_PATTERN, 2).try_cast("int")
-    year = F.regexp_extract(t, LENIENT_MDY_PATTERN, 3).try_cast("int")
+    # The text starts with three digit runs, so splitting on non-digits gives
+    # month, day and year first; the limit keeps the tail in one piece.
+    parts = F.split(t, "[^0-9]+", 4)
+    month = F.get(parts, 0).try_cast("int")
+    day = F.get(parts, 1).try_cast("int")
+    year = F.get(parts, 2).try_cast("int")
     months_from_zero = year.cast("bigint") * 12 + month - 1
     base_year = F.floor(months_from_zero / 12).cast("int")
     base_month = (months_from_zero - base_year.cast("bigint") * 12 + 1).cast("int")

@@ -48,9 +48,10 @@ def merge_deliveries(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     observation columns. The latest ``ingested_at`` wins; among equal load
     times, the row greatest in table order (NULL lowest, NaN highest).
     """
-    rows = mergeable(batch).select(*KEY, *COLUMNS)
+    cols = ["obs_date", *COLUMNS]
+    rows = mergeable(batch).select(*cols)
     if current is not None:
-        rows = current.select(*KEY, *COLUMNS).unionByName(rows)
+        rows = current.select(*cols).unionByName(rows)
     order = F.struct(
         F.col("ingested_at").alias("__loaded"),
         *[F.col(c) for c in COLUMNS if c != "ingested_at"],

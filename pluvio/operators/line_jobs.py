@@ -61,12 +61,16 @@ def district_weather_report(observation_lines: DataFrame, location_lines: DataFr
         as_measure_or_zero("precipitation_hours").alias("p"),
         as_measure_or_zero("temperature_2m_mean").alias("t"),
     )
+    # Lines whose rolled-over day is out of range form a NULL-year group, dropped
+    # after aggregating: a filter on the parsed day itself would be pushed below
+    # the parsing projection and re-evaluate the parse per row.
     g = rollup_by_district(
         rows,
         station_lookup(location_lines),
         ["year", "month"],
-        [("p", F.sum("p"), "sum"), ("t", F.sum("t"), "sum"), ("n", F.count(F.lit(1)), "sum")],
-    )
+        [("p", F.sum("p"), "sum"), ("t", F.sum("t"), "sum"), ("n", F.count(F.lit(1)), "sum"),
+         ("dated", F.count("year"), "sum")],
+    ).where(F.col("dated") > 0)
     out = g.select(
         F.col("city_name").alias("district"),
         F.col("year").cast("int").alias("year"),
@@ -109,7 +113,8 @@ def wettest_month_report(observation_lines: DataFrame) -> DataFrame:
         F.month("obs_date").alias("month"),
         as_measure_or_zero("precipitation_hours").alias("p"),
     )
-    g = rows.groupBy("year", "month").agg(F.sum("p").alias("total"))
+    g = rows.groupBy("year", "month").agg(F.sum("p").alias("total"), F.count("year").alias("dated"))
+    g = g.where(F.col("dated") > 0)
     key = F.concat_ws("-", F.col("year").cast("string"), F.col("month").cast("string"))
     top = g.where(F.col("total") > 0).orderBy(F.col("total").desc(), key.asc()).limit(1)
     out = top.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.operators import rankings, summaries
+from pluvio.operators import rankings, spells, summaries
 from pluvio.operators.statistics import describe_columns
 from pluvio.sources import tables
 
@@ -49,3 +49,8 @@ def radiation_share_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, minimum and maximum of the monthly radiation share."""
     share = summaries.radiation_share(tables.observations(spark, data_dir))
     return describe_columns(share, [("percentage_above", "percentage_above")])
+
+
+def district_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district and year, the longest run of consecutive dry days at any station."""
+    return spells.longest_dry_spells(tables.observations(spark, data_dir), tables.locations(spark, data_dir))

@@ -44,4 +44,4 @@ rolled AS (
 )
 SELECT location_id, obs_date, temperature_2m_mean, precipitation_hours
 FROM rolled
-WHERE shape_status IS NULL AND obs_date IS NOT NULL
+WHERE shape_status IS NULL

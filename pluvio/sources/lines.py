@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pluvio.functions.dates import has_lenient_mdy, rolled_mdy
+from pluvio.functions.dates import rolled_mdy
 from pluvio.functions.text import (
     is_header_like,
     is_number,
@@ -146,34 +146,47 @@ def classify_observation_lines(observation_lines: DataFrame) -> DataFrame:
     line is well formed), the station id text, the rolled-over day, the mean
     temperature and precipitation hours (non-numbers as 0.0) and how many of
     those two fields were not numbers.
+
+    The status is computed from single passes over the trimmed line (header
+    words, a comma count, a date-prefix pattern) rather than from the split
+    fields: filters on it are pushed below this projection and inlined, and
+    these expressions stay cheap there.
     """
-    f = line_fields(observation_lines)
-    fields = F.col("fields")
-    date_text = F.get(fields, 1)
+    body = F.rtrim(trim_control("line"), F.lit(","))
+    n_fields = F.when(body == "", F.lit(0)).otherwise(
+        F.length(body) - F.length(F.replace(body, F.lit(","), F.lit(""))) + 1
+    )
     status = (
-        F.when(F.col("is_header"), F.lit(REJECT_HEADER))
-        .when(F.size(fields) < 14, F.lit(REJECT_SHORT))
-        .when(~F.coalesce(has_lenient_mdy(date_text), F.lit(False)), F.lit(REJECT_BAD_DATE))
+        F.when(is_header_like("line"), F.lit(REJECT_HEADER))
+        .when(n_fields < 14, F.lit(REJECT_SHORT))
+        .when(~body.rlike(r"^[^,]*,[0-9]+/[0-9]+/[0-9]+"), F.lit(REJECT_BAD_DATE))
     )
-    return f.select(
+    staged = observation_lines.select(
+        "line_no", status.alias("shape_status"), split_fields(body, ",", False).alias("fields")
+    )
+    fields = F.col("fields")
+    date_text = F.get(fields, 1)
+    return staged.select(
         "line_no",
-        status.alias("shape_status"),
+        "shape_status",
         F.trim(F.get(fields, 0)).alias("location_id"),
-        rolled_mdy(date_text).alias("obs_date"),
+        F.when(F.col("shape_status").isNull(), rolled_mdy(date_text)).alias("obs_date"),
         number_or_zero(F.get(fields, 5)).alias("temperature_2m_mean"),
         number_or_zero(F.get(fields, 13)).alias("precipitation_hours"),
-        ((~is_number(F.get(fields, 5))).cast("int") + (~is_number(F.get(fields, 13))).cast("int")).alias("zero_filled"),
+        ((~is_number(F.get(fields, 5))).cast("int")
+         + (~is_number(F.get(fields, 13))).cast("int")).alias("zero_filled"),
     )
 
 
 def read_dirty_observations(observation_lines: DataFrame) -> DataFrame:
     """The lines the monthly job keeps before its station lookup, parsed.
 
-    ``location_id`` stays text; ``obs_date`` is the rolled-over day; fields 5 and
-    13 become numbers with non-numbers as 0.0. Repeated lines repeat.
+    ``location_id`` stays text; ``obs_date`` is the rolled-over day (NULL only
+    for a year beyond 9999); fields 5 and 13 become numbers with non-numbers as
+    0.0. Repeated lines repeat.
     """
     c = classify_observation_lines(observation_lines)
-    return c.where(F.col("shape_status").isNull() & F.col("obs_date").isNotNull()).select(
+    return c.where(F.col("shape_status").isNull()).select(
         "location_id", "obs_date", "temperature_2m_mean", "precipitation_hours"
     )
 

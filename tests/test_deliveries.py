@@ -11,7 +11,9 @@ T1, T2 = dt.datetime(2020, 1, 1), dt.datetime(2020, 2, 1)
 
 
 def merged_rows(df):
-    return sorted((r.location_id, r.obs_date, r.weather_code, r.temperature_2m_max, r.ingested_at)
+    def nan_text(v):
+        return "nan" if isinstance(v, float) and v != v else v
+    return sorted((r.location_id, r.obs_date, r.weather_code, nan_text(r.temperature_2m_max), r.ingested_at)
                   for r in df.collect())
 
 
@@ -34,8 +36,7 @@ def test_latest_wins_and_ties_use_table_order(spark):
     got = merged_rows(deliveries.merge_deliveries(None, sample(spark)))
     d = dt.date(2010, 1, 1)
     assert [g[:3] for g in got] == [(1, d, 2), (2, d, 3), (3, d, 4)]
-    import math
-    assert math.isnan(got[1][3])
+    assert got[1][3] == "nan"
     assert deliveries.quarantined(sample(spark)).count() == 2
 
 
