@@ -93,9 +93,12 @@ def dataset_overview(obs: DataFrame, monthly: DataFrame) -> DataFrame:
     )
 
 
-def approx_dataset_overview(obs: DataFrame, loc: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_dataset_overview(obs: DataFrame, loc: DataFrame, rsd: float = 0.015) -> DataFrame:
     """``dataset_overview`` with the distinct counts estimated by HyperLogLog++.
 
+    ``rsd`` 0.015 gives 8,192 registers (standard error about 1.15%), so a 5%
+    relative error bound holds at more than four standard errors.
+
     One scan and no shuffle of observation rows when the station table can be
     broadcast: every row meets its listings in the map task, and only sketches
     leave it. A station listed twice yields two joined rows, so the exact row
