@@ -110,8 +110,8 @@ def _monthly_max_temperature(obs: DataFrame) -> DataFrame:
     )
 
 
-def _hottest_months(weekly: DataFrame) -> DataFrame:
-    monthly = weekly.groupBy("year", "month").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
+def _hottest_months(monthly: DataFrame) -> DataFrame:
+    """Per year, the month with the highest mean (``s / c``); ties to the lowest month."""
     monthly = monthly.where(F.col("c") > 0)
     best = monthly.groupBy("year").agg(
         F.max(F.struct(_exact_mean("s", "c").alias("mean"), (-F.col("month")).alias("neg_month"),
@@ -130,7 +130,10 @@ def hottest_month_per_year(obs: DataFrame) -> DataFrame:
 
     Ties go to the lowest month; months with no value cannot win.
     """
-    best = _hottest_months(_monthly_max_temperature(obs))
+    rows = dated(obs, "temperature_2m_max").select(
+        "year", "month", as_measure("temperature_2m_max").alias("t"))
+    monthly = rows.groupBy("year", "month").agg(F.sum("t").alias("s"), F.count("t").alias("c"))
+    best = _hottest_months(monthly)
     return best.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
@@ -142,13 +145,21 @@ def weekly_max_in_hottest_months(obs: DataFrame) -> DataFrame:
     """Weekly maximum temperature within each year's hottest month.
 
     Weeks are ISO week numbers paired with the calendar year and clipped to the
-    month; a week whose values are all missing shows a NULL maximum. The weekly
-    aggregate and the month means come from one scan; the hottest months (one
-    per calendar year, so a bounded set) select from the small weekly table.
+    month; a week whose values are all missing shows a NULL maximum.
+
+    One scan builds the weekly table (at most 53 weeks x 12 months per year,
+    however large the input); the month means and each year's hottest month
+    are windows over that small table, hash-partitioned once by year.
     """
-    weekly = _monthly_max_temperature(obs)
-    best = _hottest_months(weekly).select("year", "month")
-    picked = weekly.join(F.broadcast(best), ["year", "month"], "left_semi")
+    weekly = _monthly_max_temperature(obs).repartition("year")
+    by_month = Window.partitionBy("year", "month")
+    month_sum, month_count = F.sum("s").over(by_month), F.sum("c").over(by_month)
+    rank_key = F.when(month_count > 0, F.struct(
+        (month_sum.cast("double") / month_count).alias("mean"), (-F.col("month")).alias("neg_month")
+    ))
+    keyed = weekly.withColumn("k", rank_key)
+    keyed = keyed.withColumn("best", F.max("k").over(Window.partitionBy("year")))
+    picked = keyed.where(F.col("k") == F.col("best"))
     return picked.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
