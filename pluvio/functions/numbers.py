@@ -105,8 +105,3 @@ def round_count_share(part: Column | str, whole: Column | str, digits: int) -> C
     den = (F.lit(2) * w).cast(_WIDE)
     share = _finish(F.lit(False), _floor_div(num, den), digits)
     return F.when(_col(whole) > 0, share).otherwise(F.lit(0.0))
-
-
-def rounded_double(value: Column | str, digits: int) -> Column:
-    """Round a double half away from zero, for values that have no exact form."""
-    return F.round(_col(value), digits)

@@ -152,10 +152,16 @@ def split_side(row_hash: Column, seed: int = SPLIT_SEED,
 
 
 def split_counts(rows: DataFrame) -> DataFrame:
-    """Rows on each side of the split."""
-    return rows.groupBy(split_side(F.col("row_hash")).alias("side")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows")
+    """Rows on each side of the split: always two rows, ``train`` and ``validation``."""
+    side = split_side(F.col("row_hash"))
+    counts = rows.agg(
+        F.count_if(side == "train").alias("train"),
+        F.count_if(side == "validation").alias("validation"),
     )
+    return counts.select(F.inline(F.array(
+        F.struct(F.lit("train").alias("side"), F.col("train").cast("bigint").alias("rows")),
+        F.struct(F.lit("validation").alias("side"), F.col("validation").cast("bigint").alias("rows")),
+    )))
 
 
 def _assembler() -> VectorAssembler:

@@ -41,16 +41,7 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows on the training and validation sides of the seeded 80/20 split."""
-    rows = _rows(spark, data_dir)
-    side = et.split_side(F.col("row_hash"))
-    counts = rows.agg(
-        F.count_if(side == "train").alias("train"),
-        F.count_if(side == "validation").alias("validation"),
-    )
-    return counts.select(F.inline(F.array(
-        F.struct(F.lit("train").alias("side"), F.col("train").cast("bigint").alias("rows")),
-        F.struct(F.lit("validation").alias("side"), F.col("validation").cast("bigint").alias("rows")),
-    )))
+    return et.split_counts(_rows(spark, data_dir))
 
 
 def et_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
