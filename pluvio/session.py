@@ -37,6 +37,27 @@ def build_session(master: str | None = None, app_name: str = "pluvio",
     return b.getOrCreate()
 
 
+def scale_settings(input_bytes: int, total_cores: int,
+                   target_partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Partition sizing for a cluster reading ``input_bytes`` on ``total_cores``.
+
+    Scan splits of ``target_partition_bytes``; an initial shuffle width of at
+    least two tasks per core and one partition per target size of input, which
+    adaptive execution then coalesces to the advisory size. The aggregating
+    jobs combine map-side before they shuffle, so their shuffles carry far less
+    than the input and these partitions fit in executor memory.
+    """
+    by_size = -(-input_bytes // target_partition_bytes)
+    partitions = max(2 * total_cores, by_size)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, models and job output.
 

@@ -66,3 +66,11 @@ def test_trim_and_header_test(spark):
     assert got == ["a,b", "x"]
     got = one_col(spark, ["location_id,x", "1,2", "the date", "Temperature"], is_header_like)
     assert got == [True, False, True, False]
+
+
+def test_scale_settings_size_partitions_from_input():
+    from pluvio.session import scale_settings
+    small = scale_settings(10 * 1024 * 1024, 16)
+    assert small["spark.sql.shuffle.partitions"] == "32"
+    big = scale_settings(100 * 1024 ** 4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (128 * 1024 * 1024)

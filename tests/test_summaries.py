@@ -42,14 +42,25 @@ def test_monthly_summary_rounds_ties_up_and_duplicate_listing_counts_twice(spark
     assert got == [("Alder", 2011, 3, 2, 25), ("Birch", 2011, 3, 2, 25)]
 
 
-def test_pre_aggregating_path_matches_broadcast_path(spark, small_dir):
-    obs = spark.read.parquet(f"{small_dir}/observations.parquet")
-    loc = spark.read.parquet(f"{small_dir}/locations.parquet")
-    direct = sorted(rows(summaries.district_monthly_summary(obs, loc)), key=str)
+def test_pre_aggregating_path_matches_broadcast_path(spark, odd_dir):
+    from pluvio.operators import line_jobs
+    from pluvio.sources import tables
+    obs = spark.read.parquet(f"{odd_dir}/observations.parquet")
+    loc = spark.read.parquet(f"{odd_dir}/locations.parquet")
+    ol, ll = tables.observation_lines(spark, odd_dir), tables.location_lines(spark, odd_dir)
+    jobs = [
+        lambda: summaries.district_monthly_summary(obs, loc),
+        lambda: summaries.seasonal_evapotranspiration(obs, loc),
+        lambda: rankings.hottest_cities(obs, loc),
+        lambda: rankings.extreme_days_by_city_year(obs, loc),
+        lambda: line_jobs.district_weather_report(ol, ll),
+        lambda: dashboard.approx_dataset_overview(obs, loc),
+    ]
+    direct = [sorted(rows(j()), key=str) for j in jobs]
     spark.conf.set("pluvio.broadcast.maxBytes", "0")
     try:
         assert not fits_broadcast(loc.select("location_id", "city_name"))
-        staged = sorted(rows(summaries.district_monthly_summary(obs, loc)), key=str)
+        staged = [sorted(rows(j()), key=str) for j in jobs]
     finally:
         spark.conf.unset("pluvio.broadcast.maxBytes")
     assert direct == staged
