@@ -120,22 +120,21 @@ def scaler_table(stats: DataFrame) -> DataFrame:
 def apply_scaler(df: DataFrame, scaler: DataFrame) -> DataFrame:
     """Add ``scaled_<feature>`` = (x - mean) / deviation; a zero deviation scales to 0.
 
-    The scaler is one row per feature; it is pivoted to a single row and
-    broadcast, so every task scales its rows locally.
+    The scaler (one row per feature) is folded into one struct by a scalar
+    subquery, computed once and handed to every task.
     """
-    wide = scaler.agg(*[
-        F.max(F.when(F.col("feature") == name, F.struct("mean", "stddev"))).alias(f"__{name}")
+    fitted = scaler.agg(F.struct(*[
+        F.max(F.when(F.col("feature") == name, F.struct("mean", "stddev"))).alias(name)
         for name in FEATURE_NAMES
-    ]).withColumn("__one", F.lit(1))
-    joined = df.withColumn("__one", F.lit(1)).join(F.broadcast(wide), "__one", "inner")
+    ])).scalar()
     scaled = []
     for name in FEATURE_NAMES:
-        m, s = F.col(f"__{name}.mean"), F.col(f"__{name}.stddev")
+        m, s = fitted.getField(name).getField("mean"), fitted.getField(name).getField("stddev")
         scaled.append(
             F.when(s.isNull() | (s == 0), F.lit(0.0)).otherwise((F.col(name) - m) / s)
             .alias(f"scaled_{name}")
         )
-    return joined.select(*df.columns, *scaled)
+    return df.select(*df.columns, *scaled)
 
 
 def split_side(row_hash: Column, seed: int = SPLIT_SEED,

@@ -53,18 +53,17 @@ def extreme_days_matrix(counts: DataFrame) -> DataFrame:
     Both axes come from the counts themselves (NULL cities and years left out),
     so a district or year with no extreme day anywhere stays absent. The year
     axis is a set of calendar years, so it travels as one small array that every
-    district row expands; the grid is the requested output, one row per pair.
+    district row expands (a scalar subquery); the grid is the requested
+    output, one row per pair.
     """
     c = counts.where(F.col("city_name").isNotNull() & F.col("event_year").isNotNull())
     c = c.groupBy("city_name", "event_year").agg(
         F.sum("extreme_event_days").alias("extreme_event_days")
     )
-    # Exactly one row: the sorted set of years, bounded by the calendar.
-    years = c.agg(F.array_sort(F.collect_set("event_year")).alias("years"))
+    # One value, computed once: the sorted set of years, bounded by the calendar.
+    years = c.agg(F.array_sort(F.collect_set("event_year"))).scalar()
     cities = c.select("city_name").distinct()
-    grid = cities.withColumn("axis", F.lit(1)).join(
-        F.broadcast(years.withColumn("axis", F.lit(1))), "axis", "inner"
-    ).select("city_name", F.explode("years").alias("event_year"))
+    grid = cities.select("city_name", F.explode(years).alias("event_year"))
     return grid.join(c, ["city_name", "event_year"], "left").select(
         "city_name",
         F.col("event_year").cast("int").alias("event_year"),
@@ -185,9 +184,5 @@ def summary_document(monthly: DataFrame, counts: DataFrame, threshold: int = WAR
     ))
     entries = peak.unionByName(top).unionByName(overall).unionByName(by_year) \
         .unionByName(extreme).unionByName(meta)
-    # An empty summary produces no document at all: keep the entries only when
-    # the summary has a row (a one-row flag, joined on a constant).
-    flag = monthly.limit(1).select(F.lit(1).alias("doc"))
-    return entries.withColumn("doc", F.lit(1)).join(
-        F.broadcast(flag), "doc", "left_semi"
-    ).drop("doc")
+    # An empty summary produces no document at all.
+    return entries.where(monthly.exists())
