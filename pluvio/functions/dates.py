@@ -30,10 +30,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _checked(parsed: Column, month_text: Column, day_text: Column) -> Column:
+    """``parsed`` only if it kept the month and day of the text.
+
+    This keeps impossible dates NULL whatever time-parser policy the session
+    uses (a lenient parser would roll 2/30 over to March).
+    """
+    ok = (F.month(parsed) == month_text.cast("int")) & (F.dayofmonth(parsed) == day_text.cast("int"))
+    return F.when(ok, parsed)
+
+
 def strict_mdy(text: Column | str) -> Column:
     """``M/d/yyyy`` text to DATE; anything else, impossible dates included, is NULL."""
     t = _col(text)
-    return F.when(t.rlike(STRICT_MDY_PATTERN), F.try_to_date(t, "M/d/yyyy"))
+    parts = F.split(t, "/", 3)
+    parsed = _checked(F.try_to_date(t, "M/d/yyyy"), F.get(parts, 0), F.get(parts, 1))
+    return F.when(t.rlike(STRICT_MDY_PATTERN), parsed)
 
 
 def has_lenient_mdy(text: Column | str) -> Column:
@@ -71,8 +83,11 @@ def day_first(text: Column | str) -> Column:
     """Trimmed date text read day-first, else month-first, rendered ``dd/MM/yyyy``."""
     t = strip_whitespace(_col(text))
     shaped = t.rlike(STRICT_MDY_PATTERN)
+    parts = F.split(t, "/", 3)
+    first, second = F.get(parts, 0), F.get(parts, 1)
     parsed = F.coalesce(
-        F.try_to_date(t, "d/M/yyyy"), F.try_to_date(t, "M/d/yyyy")
+        _checked(F.try_to_date(t, "d/M/yyyy"), second, first),
+        _checked(F.try_to_date(t, "M/d/yyyy"), first, second),
     )
     return F.when(shaped, F.date_format(parsed, "dd/MM/yyyy"))
 

@@ -76,7 +76,7 @@ def export_dashboard_summary(report_lines: DataFrame, extreme_lines: DataFrame,
     ensure_checkpoint_dir(report_lines.sparkSession)
     monthly = lines.parse_monthly_report(report_lines).checkpoint()
     counts = lines.read_extreme_counts(extreme_lines)
-    doc = dashboard.summary_document(monthly, counts, generated_at=generated_at)
+    doc = dashboard.summary_document(monthly, counts, generated_at=generated_at).checkpoint()
     sinks.write_json(doc, output)
     return doc
 

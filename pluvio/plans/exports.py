@@ -13,30 +13,37 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.dates import day_first, with_calendar
 from pluvio.operators import deliveries, line_jobs, rankings
-from pluvio.session import fresh_folder, join_path
+from pluvio.session import ensure_checkpoint_dir, fresh_folder, join_path
 from pluvio.sources import sinks, tables
 
 # ----------------------------------------------------------------- jobs
 
 
+def _kept(small: DataFrame) -> DataFrame:
+    """A small result computed once: checkpointed (lineage cut, files in the
+    shared checkpoint folder) so the export and the returned frame read it."""
+    ensure_checkpoint_dir(small.sparkSession)
+    return small.checkpoint()
+
+
 def export_district_weather_report(observation_lines: DataFrame, location_lines: DataFrame,
                                    output: str) -> DataFrame:
     """Write one report sentence per district-month to a new text folder."""
-    report = line_jobs.district_weather_report(observation_lines, location_lines)
+    report = _kept(line_jobs.district_weather_report(observation_lines, location_lines))
     sinks.write_text_lines(report, "line", output)
     return report
 
 
 def export_wettest_month_report(observation_lines: DataFrame, output: str) -> DataFrame:
     """Write the wettest-month sentence to a new text folder."""
-    report = line_jobs.wettest_month_report(observation_lines)
+    report = _kept(line_jobs.wettest_month_report(observation_lines))
     sinks.write_text_lines(report, "line", output)
     return report
 
 
 def export_extreme_days(obs: DataFrame, loc: DataFrame, output: str) -> DataFrame:
     """Write extreme days per district and year as tab-separated text with a header."""
-    counts = rankings.extreme_days_by_city_year(obs, loc)
+    counts = _kept(rankings.extreme_days_by_city_year(obs, loc))
     sinks.write_delimited(counts, output, sep="\t")
     return counts
 
@@ -53,7 +60,7 @@ def quarantine_observation_lines(observation_lines: DataFrame, location_lines: D
     """Write accepted raw lines to a clean table and rejected ones, with reasons, to quarantine.
 
     The classification is computed once and kept (memory, spilling to disk)
-    for both writes.
+    for both writes; the returned statuses are read back from the two tables.
     """
     status = line_jobs.validate_observation_lines(observation_lines, location_lines)
     classified = observation_lines.join(status, "line_no", "inner").persist(
@@ -66,7 +73,12 @@ def quarantine_observation_lines(observation_lines: DataFrame, location_lines: D
             "status", "reason").write.mode("errorifexists").parquet(quarantine_output)
     finally:
         classified.unpersist()
-    return status
+    spark = observation_lines.sparkSession
+    clean = spark.read.parquet(clean_output).select(
+        "line_no", F.lit("accepted").alias("status"), "zero_filled")
+    rejected = spark.read.parquet(quarantine_output).select(
+        "line_no", F.col("reason").alias("status"), F.lit(None).cast("int").alias("zero_filled"))
+    return clean.unionByName(rejected)
 
 
 def register_tables(spark: SparkSession, observations_path: str, locations_path: str,

@@ -74,3 +74,14 @@ def test_scale_settings_size_partitions_from_input():
     assert small["spark.sql.shuffle.partitions"] == "32"
     big = scale_settings(100 * 1024 ** 4, 8000)
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (128 * 1024 * 1024)
+
+
+def test_strict_readings_do_not_depend_on_parser_policy(spark):
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+    try:
+        got = one_col(spark, ["2/30/2015", "13/1/2010", "1/5/2010"], strict_mdy)
+        assert got == [None, None, dt.date(2010, 1, 5)]
+        got = one_col(spark, ["2/30/2015", "1/13/2010", "31/2/2010"], day_first)
+        assert got == [None, "13/01/2010", None]
+    finally:
+        spark.conf.unset("spark.sql.legacy.timeParserPolicy")
