@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -41,6 +40,7 @@ from pluvio.functions.numbers import as_measure, is_present
 from pluvio.operators.statistics import describe_columns
 from pluvio.schema import FEATURES, LABEL
 from pluvio.session import checkpoint_root, join_path
+from pluvio.sources.sinks import file_signature, path_exists
 
 FEATURE_NAMES = [name for name, _ in FEATURES]
 LABEL_NAME = LABEL[0]
@@ -194,13 +194,11 @@ class FittedModels:
 
 
 def _fingerprint(spark: SparkSession, obs_path: str) -> str:
+    """A key for the input files (names, lengths, modification times) and settings."""
     parts = [obs_path, json.dumps([LINEAR_PARAMS, FOREST_PARAMS, BOOSTED_PARAMS, SPLIT_SEED])]
     for f in sorted(spark.read.parquet(obs_path).inputFiles()):
         parts.append(f)
-        local = f[len("file:"):] if f.startswith("file:") else f
-        if os.path.exists(local):
-            st = os.stat(local)
-            parts.append(f"{st.st_size}:{st.st_mtime_ns}")
+        parts.append(file_signature(spark, f))
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
 
 
@@ -219,7 +217,7 @@ def fit_models(spark: SparkSession, obs_path: str, store: str | None = None) ->
         return _LOADED[key]
     folder = join_path(store or checkpoint_root(spark), "et_models", key)
     done = join_path(folder, "_COMPLETE")
-    if _exists(spark, done):
+    if path_exists(spark, done):
         fitted = FittedModels(
             scaler=spark.read.parquet(join_path(folder, "scaler")),
             models={n: PipelineModel.load(join_path(folder, n)) for n in MODEL_NAMES},
@@ -260,13 +258,6 @@ def fit_models(spark: SparkSession, obs_path: str, store: str | None = None) ->
     return fitted
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
 def _regressor(pipe: PipelineModel):
     return pipe.stages[-1]
 

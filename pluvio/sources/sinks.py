@@ -36,6 +36,13 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def file_signature(spark: SparkSession, path: str) -> str:
+    """Length and modification time of a file, on any Hadoop file system."""
+    p, fs = _fs(spark, path)
+    st = fs.getFileStatus(p)
+    return f"{st.getLen()}:{st.getModificationTime()}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))
