@@ -35,6 +35,8 @@ from pluvio.schema import LOCATION_SCHEMA, OBSERVATION_SCHEMA
 # the end of the line; doubled quotes inside stand for one quote.
 _QUOTED_FIELD = r'(^|,)"(?:[^"]|"")*"(?=,|$)'
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A number followed by a Java type suffix (1d, 2.5F).
+_TYPE_SUFFIXED = r"^[+-]?[0-9.]+([eE][+-]?[0-9]+)?[dDfF]$"
 
 
 def _without_trailing_cr(line: Column) -> Column:
@@ -63,6 +65,11 @@ def _typed_from_csv(line: Column, schema: T.StructType) -> list[Column]:
         raw = parsed.getField(f.name)
         if isinstance(f.dataType, T.StringType):
             value = F.when(n_fields > i, F.coalesce(raw, F.lit("")))
+        elif isinstance(f.dataType, T.DoubleType):
+            # Decimal or exponent notation, NaN or infinity; a type suffix such
+            # as "1d" is not a number here.
+            text = F.trim(raw)
+            value = F.when(~text.rlike(_TYPE_SUFFIXED), text.try_cast(f.dataType))
         else:
             value = F.trim(raw).try_cast(f.dataType)
         cols.append(value.cast(f.dataType).alias(f.name))

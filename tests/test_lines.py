@@ -140,3 +140,17 @@ def test_typed_scan_matches_python_csv(spark, odd_dir):
     want = brute_force_scan(loc_texts, LOCATION_SCHEMA)
     got = [tuple(r) for r in L.read_location_file(lines_frame(spark, loc_texts)).collect()]
     assert canon(got) == canon(want)
+
+
+def test_typed_scan_rejects_type_suffixes_and_keeps_empty_text(spark):
+    # Made-up export lines for the test.
+    texts = ["location_id,date,weather_code", '7,"1/5/2010",3,1d,2.5,,NaN,inf', " 8 ,,x"]
+    rows = L.read_observation_file(lines_frame(spark, texts, with_file=True)).collect()
+    first = [r for r in rows if r.location_id == 7][0]
+    assert first.date_str == "1/5/2010" and first.weather_code == 3
+    assert first.temperature_2m_max is None and first.temperature_2m_min == 2.5
+    assert first.temperature_2m_mean is None
+    assert first.apparent_temperature_max != first.apparent_temperature_max
+    assert first.apparent_temperature_min == float("inf")
+    second = [r for r in rows if r.location_id == 8][0]
+    assert second.date_str == "" and second.weather_code is None and second.sunset is None
