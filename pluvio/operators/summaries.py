@@ -15,8 +15,9 @@ from pluvio.functions.numbers import (
 )
 from pluvio.operators.joins import rollup_by_district
 
-SEASON_DRY = "Season (Apr-Aug)"
-SEASON_WET = "Season (Sep-Mar)"
+# Agricultural season labels: months 4-8, and every other month.
+SEASON_APR_AUG = "Season (Apr-Aug)"
+SEASON_SEP_MAR = "Season (Sep-Mar)"
 
 
 def dated(obs: DataFrame, *cols: str, keep_undated: bool = False) -> DataFrame:
@@ -70,19 +71,19 @@ def monthly_precipitation(obs: DataFrame) -> DataFrame:
 
 
 def with_season(df: DataFrame, month_col: str = "month", first: int = 4, last: int = 8) -> DataFrame:
-    """Months ``first``..``last`` form the dry season; all else, NULL included, the wet one."""
+    """Months ``first``..``last`` form one season; every other month, NULL included, the other."""
     m = F.col(month_col)
     return df.withColumn(
         "agricultural_season",
-        F.when(m.between(first, last), F.lit(SEASON_DRY)).otherwise(F.lit(SEASON_WET)),
+        F.when(m.between(first, last), F.lit(SEASON_APR_AUG)).otherwise(F.lit(SEASON_SEP_MAR)),
     )
 
 
 def seasonal_evapotranspiration(obs: DataFrame, loc: DataFrame) -> DataFrame:
     """Mean reference evapotranspiration per district, season and calendar year.
 
-    Seasons do not cross years; rows with an unreadable day fall into the wet
-    season with a NULL year. NULL and NaN values are skipped; 4 decimals.
+    Seasons do not cross years; rows with an unreadable day fall into the
+    September-March season with a NULL year. NULL and NaN values are skipped; 4 decimals.
     """
     rows = with_season(dated(obs, "location_id", "et0_fao_evapotranspiration", keep_undated=True))
     rows = rows.select(
