@@ -92,11 +92,13 @@ def dataset_overview(obs: DataFrame, monthly: DataFrame) -> DataFrame:
     )
 
 
-def approx_dataset_overview(obs: DataFrame, loc: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """``dataset_overview`` with the distinct counts estimated by HyperLogLog++.
+def approx_dataset_overview(obs: DataFrame, loc: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """``dataset_overview`` with district and district-month counts estimated.
 
-    ``rsd`` 0.015 gives 8,192 registers (standard error about 1.15%), so a 5%
-    relative error bound holds at more than four standard errors.
+    Districts and district-months use HyperLogLog++ (``rsd`` 0.01: 16,384
+    registers, standard error about 0.8%, so a 5% bound holds at six standard
+    errors). Years are counted exactly: their set is bounded by the calendar,
+    so merging it in one task is safe and small counts carry no sketch error.
 
     One scan and no shuffle of observation rows when the station table can be
     broadcast: every row meets its listings in the map task, and only sketches
@@ -127,7 +129,7 @@ def approx_dataset_overview(obs: DataFrame, loc: DataFrame, rsd: float = 0.015)
         ).cast("bigint").alias("district_months"),
         F.approx_count_distinct(F.when(listed, F.col("city_name")), rsd)
         .cast("bigint").alias("districts"),
-        F.approx_count_distinct(F.when(listed, F.col("year")), rsd).cast("bigint").alias("years"),
+        F.size(F.collect_set(F.when(listed, F.col("year")))).cast("bigint").alias("years"),
     )
 
 

@@ -45,3 +45,15 @@ def test_partitioning_does_not_change_results(spark, odd_dir):
         assert rows_of(op(obs, loc)) == rows_of(op(obs.repartition(7), loc.repartition(3)))
     for op in (summaries.radiation_share, rankings.weekly_max_in_hottest_months, rankings.wettest_month):
         assert rows_of(op(obs)) == rows_of(op(obs.repartition(5)))
+
+
+def test_approximate_overview_stays_within_five_percent(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        obs = tables.observations(spark, f"{data_root}/{folder}")
+        loc = tables.locations(spark, f"{data_root}/{folder}")
+        exact = dashboard.dataset_overview(obs, summaries.district_monthly_summary(obs, loc)).first()
+        approx = dashboard.approx_dataset_overview(obs, loc).first()
+        assert approx.records == exact.records
+        assert approx.years == exact.years
+        for field in ("district_months", "districts"):
+            assert abs(approx[field] - exact[field]) <= 0.05 * exact[field]
