@@ -47,3 +47,33 @@ def test_stream_survives_restart_and_counts_late_rows(spark, scratch):
     assert want == [("Alder", 2010, 1, 13, 26), ("Birch", 2010, 1, 1, 0)]
     want_x = rows_of(rankings.extreme_days_by_city_year(everything, loc))
     assert rows_of(stream.read_extreme_days_by_city_year(spark, xtable)) == want_x == [("Alder", 2010, 2)]
+
+
+def test_delivery_merge_stream_restarts_without_loss(spark, scratch):
+    from pluvio.operators.deliveries import merge_deliveries
+    from pluvio.sources.sinks import read_latest
+    from pluvio.streaming.deliveries import start_delivery_merge
+
+    landing, table, quarantine, ckpt = (f"{scratch}/{n}" for n in ("landing", "table", "q", "ckpt"))
+    first = obs_frame(spark, [
+        dict(location_id=1, date_str="1/1/2010", weather_code=1, ingested_at=dt.datetime(2020, 1, 1)),
+        dict(location_id=2, date_str="1/1/2010", weather_code=1, ingested_at=dt.datetime(2020, 1, 1)),
+        dict(location_id=None, date_str="1/1/2010", ingested_at=dt.datetime(2020, 1, 1)),
+    ])
+    second = obs_frame(spark, [
+        dict(location_id=1, date_str="1/1/2010", weather_code=5, ingested_at=dt.datetime(2020, 3, 1)),
+        dict(location_id=3, date_str="bad", weather_code=5, ingested_at=dt.datetime(2020, 3, 1)),
+    ])
+
+    def run():
+        q = start_delivery_merge(spark, landing, table, quarantine, ckpt, files_per_batch=1)
+        q.processAllAvailable()
+        q.stop()
+
+    first.coalesce(1).write.mode("append").parquet(landing)
+    run()
+    second.coalesce(1).write.mode("append").parquet(landing)
+    run()
+    want = rows_of(merge_deliveries(None, first.unionByName(second)))
+    assert rows_of(read_latest(spark, table)) == want
+    assert spark.read.parquet(quarantine).count() == 2
