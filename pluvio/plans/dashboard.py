@@ -40,7 +40,9 @@ def extreme_days_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = rankings.extreme_days_by_city_year(
         tables.observations(spark, data_dir), tables.locations(spark, data_dir)
     )
-    return dashboard.extreme_days_matrix(counts)
+    # The small city-year table feeds both axes and the counts: compute it once.
+    ensure_checkpoint_dir(spark)
+    return dashboard.extreme_days_matrix(counts.checkpoint())
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +60,15 @@ def approx_dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_summary_from_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard document from the typed tables, as entries.
 
-    The district-month summary feeds five sections; it is computed once and
-    checkpointed (a small table in the shared checkpoint folder) so the
-    sections read it instead of recomputing it from the observations.
+    The district-month summary feeds five sections and the city-year counts
+    three references; each is computed once and checkpointed (small tables in
+    the shared checkpoint folder) so the sections read them instead of
+    recomputing them from the observations.
     """
     obs, loc = tables.observations(spark, data_dir), tables.locations(spark, data_dir)
     ensure_checkpoint_dir(spark)
     monthly = summaries.district_monthly_summary(obs, loc).checkpoint()
-    counts = rankings.extreme_days_by_city_year(obs, loc)
+    counts = rankings.extreme_days_by_city_year(obs, loc).checkpoint()
     return dashboard.summary_document(monthly, counts)
 
 
@@ -75,7 +78,7 @@ def export_dashboard_summary(report_lines: DataFrame, extreme_lines: DataFrame,
     export, written as JSON lines (one entry per line) to ``output``."""
     ensure_checkpoint_dir(report_lines.sparkSession)
     monthly = lines.parse_monthly_report(report_lines).checkpoint()
-    counts = lines.read_extreme_counts(extreme_lines)
+    counts = lines.read_extreme_counts(extreme_lines).checkpoint()
     doc = dashboard.summary_document(monthly, counts, generated_at=generated_at).checkpoint()
     sinks.write_json(doc, output)
     return doc
