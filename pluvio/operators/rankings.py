@@ -87,18 +87,28 @@ def extreme_days_by_city_year(obs: DataFrame, loc: DataFrame, rain_mm: float = 1
     )
 
 
-def extreme_city_ranking(obs: DataFrame, loc: DataFrame, rain_mm: float = 10.0,
+def extreme_days_by_city(obs: DataFrame, loc: DataFrame, rain_mm: float = 10.0,
                          gust_kmh: float = 40.0) -> DataFrame:
-    """Extreme rows per district, dense-ranked by count (highest first), no limit."""
+    """Extreme rows per district (rows, not distinct dates); districts without any are absent."""
     rows = obs.where(is_extreme(rain_mm, gust_kmh)).select("location_id")
     g = rollup_by_district(rows, loc, [], [("n", F.count(F.lit(1)), "sum")])
-    g = g.select("city_name", F.col("n").cast("bigint").alias("extreme_event_days"))
-    ranked = dense_rank_desc(g, "extreme_event_days")
+    return g.select("city_name", F.col("n").cast("bigint").alias("extreme_event_days"))
+
+
+def rank_extreme_cities(counts: DataFrame) -> DataFrame:
+    """Dense rank of districts by extreme-day count, highest first, no limit."""
+    ranked = dense_rank_desc(counts, "extreme_event_days")
     return ranked.select(
         F.col("rank").cast("int").alias("rank"), "city_name", "extreme_event_days"
     )
 
 
+def extreme_city_ranking(obs: DataFrame, loc: DataFrame, rain_mm: float = 10.0,
+                         gust_kmh: float = 40.0) -> DataFrame:
+    """Extreme rows per district, dense-ranked by count (highest first), no limit."""
+    return rank_extreme_cities(extreme_days_by_city(obs, loc, rain_mm, gust_kmh))
+
+
 def _monthly_max_temperature(obs: DataFrame) -> DataFrame:
     """One pass: per (year, month, ISO week) the maximum and the month-mean parts."""
     rows = dated(obs, "temperature_2m_max").select(

@@ -17,7 +17,11 @@ def test_station_join_is_broadcast_and_scan_is_pruned(spark, small_dir):
 
 
 def test_extreme_filter_is_pushed_to_the_scan(spark, small_dir):
-    text = rankings.extreme_city_ranking(spark, small_dir)._jdf.queryExecution().toString()
+    from pluvio.operators import rankings as ranking_ops
+    from pluvio.sources import tables
+    counts = ranking_ops.extreme_days_by_city(tables.observations(spark, small_dir),
+                                              tables.locations(spark, small_dir))
+    text = counts._jdf.queryExecution().toString()
     assert "PushedFilters" in text and "GreaterThan(precipitation_sum,10.0)" in text
 
 
