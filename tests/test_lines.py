@@ -154,3 +154,40 @@ def test_typed_scan_rejects_type_suffixes_and_keeps_empty_text(spark):
     assert first.apparent_temperature_min == float("inf")
     second = [r for r in rows if r.location_id == 8][0]
     assert second.date_str == "" and second.weather_code is None and second.sunset is None
+
+
+def test_station_file_scan_keeps_text_and_missing_fields(spark):
+    # Made-up station lines for the test.
+    texts = ["location_id,latitude,longitude,elevation,utc_offset_seconds,timezone,tz,city_name\r",
+             "1,6.5,80.1,12,19800,Asia/Colombo,+0530,Upper Alder \r",
+             "007,1,2,3,4,z,z,\r",
+             "8,1,2,3,4,z,z\r",
+             "x9,bad,2,3,4,z,z,Birch",
+             ""]
+    rows = {r.city_name: r for r in L.read_location_file(lines_frame(spark, texts)).collect()}
+    assert rows["Upper Alder "].location_id == 1 and rows["Upper Alder "].utc_offset_seconds == 19800
+    assert rows[""].location_id == 7
+    assert rows[None].location_id == 8
+    assert rows["Birch"].location_id is None and rows["Birch"].latitude is None
+
+
+def test_station_ids_compare_as_text(spark):
+    texts = ["location_id,a,b,c,d,e,f,city_name", "007,0,0,0,0,z,z,Alder", "7,0,0,0,0,z,z,Birch",
+             " 7 ,0,0,0,0,z,z,Cedar"]
+    got = sorted(tuple(r) for r in L.station_lookup(lines_frame(spark, texts)).collect())
+    assert got == [("007", "Alder"), ("7", "Cedar")]
+
+
+def test_inferred_reader_maps_unit_headers(spark, scratch):
+    from pluvio.sources.inferred import canonical_columns, read_inferred
+    path = f"{scratch}/export"
+    # Made-up export rows for the test, with unit-suffixed headers.
+    rows = [("1", "5/1/2010", "31.5", "30000.5", "2", "12.5", "20.1", "4.2")]
+    cols = ["location_id", "date", "temperature_2m_max (°C)", "sunshine_duration (s)",
+            "precipitation_hours (h)", "wind_speed_10m_max (km/h)",
+            "shortwave_radiation_sum (MJ/m²)", "et0_fao_evapotranspiration (mm)"]
+    spark.createDataFrame(rows, cols).coalesce(1).write.option("header", True).csv(path)
+    df = read_inferred(spark, path)
+    assert "date_str" in df.columns and "sunshine_duration" in df.columns
+    out = canonical_columns(df).first()
+    assert out.location_id == 1 and out.date_str == "5/1/2010" and out.sunshine_duration == 30000.5
