@@ -85,3 +85,28 @@ def test_strict_readings_do_not_depend_on_parser_policy(spark):
         assert got == [None, "13/01/2010", None]
     finally:
         spark.conf.unset("spark.sql.legacy.timeParserPolicy")
+
+
+def test_round_ratio_matches_decimal_rounding_on_random_inputs(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(7)
+    cases = []
+    for _ in range(400):
+        n = rng.randint(1, 5000)
+        units = rng.randint(-10**9, 10**9)
+        if rng.random() < 0.3:
+            # a total that lands exactly on a half at 0, 1 or 2 places
+            digits = rng.choice([0, 1, 2])
+            units = (2 * rng.randint(-10**5, 10**5) + 1) * n * 10**(4 - digits - 1) * 5 // 10
+        cases.append((str(Decimal(units) / Decimal(10**4)), n))
+    df = spark.createDataFrame(cases, "t string, n long").select(
+        F.col("t").cast("decimal(18,4)").alias("t"), "n")
+    got = df.select("t", "n", round_ratio("t", "n", 0).alias("r0"), round_ratio("t", "n", 1).alias("r1"),
+                    round_ratio("t", "n", 2).alias("r2")).collect()
+    for row in got:
+        exact = Decimal(row.t) / Decimal(row.n)
+        for digits, value in ((0, row.r0), (1, row.r1), (2, row.r2)):
+            want = exact.quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP)
+            assert Decimal(str(value)) == want, (row.t, row.n, digits, value, want)
