@@ -79,4 +79,5 @@ def number_or_zero(text: Column | str) -> Column:
 
 
 def is_number(text: Column | str) -> Column:
+    """True when the trimmed text reads as a number."""
     return F.trim(_col(text)).try_cast("double").isNotNull()
