@@ -11,6 +11,7 @@ merging everything at once, and re-merging an old delivery changes nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +72,12 @@ def apply_delivery(spark: SparkSession, batch: DataFrame, table_base: str, quara
     versions, so a restart after a stop neither loses nor doubles rows.
     Returns the new snapshot.
     """
-    write_version(quarantined(batch), quarantine_base, batch_id)
-    current = read_latest(spark, table_base, before=batch_id)
-    merged = merge_deliveries(current, batch)
-    path = write_version(merged, table_base, batch_id)
+    # The delivery feeds two writes; keep it (memory, spilling to disk) for both.
+    kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_version(quarantined(kept), quarantine_base, batch_id)
+        current = read_latest(spark, table_base, before=batch_id)
+        path = write_version(merge_deliveries(current, kept), table_base, batch_id)
+    finally:
+        kept.unpersist()
     return spark.read.parquet(path)
