@@ -38,17 +38,18 @@ def build_session(master: str | None = None, app_name: str = "pluvio",
 
 
 def scale_settings(input_bytes: int, total_cores: int,
-                   target_partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+                   target_partition_bytes: int = 128 * 1024 * 1024,
+                   shuffle_fraction: float = 0.05) -> dict[str, str]:
     """Partition sizing for a cluster reading ``input_bytes`` on ``total_cores``.
 
-    Scan splits of ``target_partition_bytes``; an initial shuffle width of at
-    least two tasks per core and one partition per target size of input, which
-    adaptive execution then coalesces to the advisory size. The aggregating
-    jobs combine map-side before they shuffle, so their shuffles carry far less
-    than the input and these partitions fit in executor memory.
+    Scans split at ``target_partition_bytes``. Shuffles carry only the pruned
+    columns, and the aggregating jobs combine map-side before they shuffle, so
+    the shuffle width is sized for ``shuffle_fraction`` of the input (at least
+    two tasks per core); adaptive execution then coalesces partitions to the
+    advisory size and splits skewed ones.
     """
-    by_size = -(-input_bytes // target_partition_bytes)
-    partitions = max(2 * total_cores, by_size)
+    shuffle_bytes = int(input_bytes * shuffle_fraction)
+    partitions = max(2 * total_cores, -(-shuffle_bytes // target_partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

@@ -73,7 +73,9 @@ def test_scale_settings_size_partitions_from_input():
     small = scale_settings(10 * 1024 * 1024, 16)
     assert small["spark.sql.shuffle.partitions"] == "32"
     big = scale_settings(100 * 1024 ** 4, 8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (128 * 1024 * 1024)
+    # 5% of 100 TiB in 128 MiB partitions
+    assert int(big["spark.sql.shuffle.partitions"]) == 40960
+    assert big["spark.sql.files.maxPartitionBytes"] == str(128 * 1024 * 1024)
 
 
 def test_strict_readings_do_not_depend_on_parser_policy(spark):
