@@ -1,4 +1,9 @@
-"""Plans over the raw line feeds: typed scans, line-oriented jobs and validation."""
+"""Plans over the raw line feeds: typed scans, line-oriented jobs and validation.
+
+These only compute. The jobs that also write their results (report text
+folders, clean and quarantine tables) are in ``pluvio.plans.exports`` under
+the same names.
+"""
 
 from __future__ import annotations
 
