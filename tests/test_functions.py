@@ -112,3 +112,20 @@ def test_round_ratio_matches_decimal_rounding_on_random_inputs(spark):
         for digits, value in ((0, row.r0), (1, row.r1), (2, row.r2)):
             want = exact.quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP)
             assert Decimal(str(value)) == want, (row.t, row.n, digits, value, want)
+
+
+def test_rolled_dates_match_a_lenient_java_parser(spark):
+    import random
+
+    jvm = spark.sparkContext._jvm
+    fmt = jvm.java.text.SimpleDateFormat("M/d/yyyy")
+    fmt.setLenient(True)
+    fmt.setTimeZone(jvm.java.util.TimeZone.getTimeZone("UTC"))
+    out = jvm.java.text.SimpleDateFormat("yyyy-MM-dd")
+    out.setTimeZone(jvm.java.util.TimeZone.getTimeZone("UTC"))
+    rng = random.Random(11)
+    texts = [f"{rng.randint(0, 40)}/{rng.randint(0, 400)}/{rng.randint(1900, 2100)}" for _ in range(300)]
+    texts += ["13/4/2012", "2/30/2015", "1/5/2010 10:00", "12/31/1999x"]
+    want = [out.format(fmt.parse(t)) for t in texts]
+    got = [d.isoformat() for d in one_col(spark, texts, rolled_mdy)]
+    assert got == want
