@@ -129,3 +129,21 @@ def test_rolled_dates_match_a_lenient_java_parser(spark):
     want = [out.format(fmt.parse(t)) for t in texts]
     got = [d.isoformat() for d in one_col(spark, texts, rolled_mdy)]
     assert got == want
+
+
+def test_day_first_matches_python_strptime(spark):
+    import random
+    from datetime import datetime
+
+    def python_reading(text):
+        for pattern in ("%d/%m/%Y", "%m/%d/%Y"):
+            try:
+                return datetime.strptime(text.strip(), pattern).strftime("%d/%m/%Y")
+            except ValueError:
+                pass
+        return None
+
+    rng = random.Random(5)
+    texts = [f"{rng.randint(0, 35)}/{rng.randint(0, 14)}/{rng.randint(1990, 2030)}" for _ in range(300)]
+    texts += [" 07/08/2011 ", "2/29/2012", "29/2/2013", "1/5/2010"]
+    assert one_col(spark, texts, day_first) == [python_reading(t) for t in texts]
