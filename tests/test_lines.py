@@ -191,3 +191,61 @@ def test_inferred_reader_maps_unit_headers(spark, scratch):
     assert "date_str" in df.columns and "sunshine_duration" in df.columns
     out = canonical_columns(df).first()
     assert out.location_id == 1 and out.date_str == "5/1/2010" and out.sunshine_duration == 30000.5
+
+
+def brute_force_report(spark, obs_texts, loc_rows):
+    """The monthly report computed line by line in Python, with the JVM's own
+    lenient date parser and number parser, and exact decimal rounding."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    jvm = spark.sparkContext._jvm
+    fmt = jvm.java.text.SimpleDateFormat("M/d/yyyy")
+    fmt.setTimeZone(jvm.java.util.TimeZone.getTimeZone("UTC"))
+    cal = jvm.java.util.Calendar.getInstance(jvm.java.util.TimeZone.getTimeZone("UTC"))
+    import re
+
+    def java_trim(s):
+        return re.sub(r"^[\x00-\x20]+|[\x00-\x20]+$", "", s)
+
+    def number(s):
+        try:
+            v = float(jvm.java.lang.Double.parseDouble(s.strip()))
+        except Exception:
+            return Decimal(0)
+        return Decimal(0) if v != v else Decimal(repr(v))
+
+    names = {}
+    for line_no, text in sorted(loc_rows):
+        t = java_trim(text)
+        f = t.split(",") if t else []
+        if any(w in t for w in ("location_id", "date", "temperature", "precipitation")) or len(f) < 8:
+            continue
+        names[f[0].strip()] = f[7].strip()
+    names = {k: v for k, v in names.items() if v != ""}
+    groups = {}
+    for text in obs_texts:
+        t = java_trim(text)
+        f = t.rstrip(",").split(",") if t.rstrip(",") else []
+        if any(w in t for w in ("location_id", "date", "temperature", "precipitation")) or len(f) < 14:
+            continue
+        if not re.match(r"^[0-9]+/[0-9]+/[0-9]+", f[1]):
+            continue
+        city = names.get(f[0].strip())
+        if city is None:
+            continue
+        cal.setTime(fmt.parse(f[1]))
+        key = (city, cal.get(1), cal.get(2) + 1)
+        p, tsum, n = groups.get(key, (Decimal(0), Decimal(0), 0))
+        groups[key] = (p + number(f[13]), tsum + number(f[5]), n + 1)
+    one = Decimal(1)
+    return sorted((k[0], k[1], k[2], int(p.quantize(one, ROUND_HALF_UP)),
+                   int((t / n).quantize(one, ROUND_HALF_UP))) for k, (p, t, n) in groups.items())
+
+
+def test_monthly_report_matches_line_by_line_brute_force(spark, odd_dir):
+    obs = spark.read.parquet(f"{odd_dir}/observation_lines.parquet")
+    loc = spark.read.parquet(f"{odd_dir}/location_lines.parquet")
+    want = brute_force_report(spark, [r.line for r in obs.collect()],
+                              [(r.line_no, r.line) for r in loc.collect()])
+    got = sorted(tuple(r)[:5] for r in line_jobs.district_weather_report(obs, loc).collect())
+    assert got == want
