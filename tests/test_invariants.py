@@ -57,3 +57,34 @@ def test_approximate_overview_stays_within_five_percent(spark, data_root):
         assert approx.years == exact.years
         for field in ("district_months", "districts"):
             assert abs(approx[field] - exact[field]) <= 0.05 * exact[field]
+
+
+def test_dashboard_sections_agree_with_the_standalone_metrics(spark, odd_dir):
+    import json
+
+    obs, loc = tables.observations(spark, odd_dir), tables.locations(spark, odd_dir)
+    monthly = summaries.district_monthly_summary(obs, loc)
+    counts = rankings.extreme_days_by_city_year(obs, loc)
+    doc = {}
+    for r in dashboard.summary_document(monthly, counts).collect():
+        doc.setdefault(r.section, {})[r.key] = json.loads(r.value)
+
+    peak = {r.district: r for r in rankings.peak_precipitation_month(monthly).collect()}
+    assert set(doc["peakSeasonality"]) == set(peak)
+    for district, entry in doc["peakSeasonality"].items():
+        assert entry["month"] == peak[district].month_name
+        assert entry["averagePrecipitation"] == peak[district].average_precipitation
+
+    top = rankings.wettest_districts(monthly).collect()
+    assert [doc["topDistricts"][str(i + 1)]["label"] for i in range(len(top))] == [r.district for r in top]
+
+    overall = dashboard.warm_month_share(monthly).first()
+    assert doc["temperatureAnalysis"]["overall"] == {
+        "aboveThreshold": overall.above_threshold, "belowThreshold": overall.below_threshold}
+    for r in dashboard.warm_month_share_by_year(monthly).collect():
+        assert doc["temperatureAnalysis"][str(r.year)]["aboveThreshold"] == r.above_threshold
+
+    grid = dashboard.extreme_days_matrix(counts).collect()
+    for r in grid:
+        assert doc["extremeWeather"][r.city_name]["years"][str(r.event_year)] == r.extreme_event_days
+    assert doc["meta"]["meta"]["totalRecords"] == monthly.count()
