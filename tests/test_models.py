@@ -115,3 +115,13 @@ def test_scenario_search_with_no_hits_returns_zero_and_null_means(spark, fitted)
     out = {r.model: r for r in et.scenario_search(fitted.score(cands), below=100.0).collect()}
     for r in out.values():
         assert r.hits == 200 and 20 <= r.avg_precip <= 24 and abs(r.avg_sun_hours - r.avg_sun / 3600) < 1e-12
+
+
+def test_scoring_laws(spark, model_dir, fitted):
+    rows = et.modelling_rows(spark.read.parquet(f"{model_dir}/observations.parquet"))
+    scored = fitted.score(rows)
+    assert scored.count() == 3 * rows.count()
+    twice = fitted.score(rows.unionByName(rows))
+    per_row = twice.groupBy("row_hash", "model").agg(
+        F.countDistinct("prediction").alias("k"), F.count(F.lit(1)).alias("n"))
+    assert per_row.where("k <> 1").count() == 0
