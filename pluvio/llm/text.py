@@ -95,13 +95,14 @@ def find_words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray) ->
     return Words(starts, np.flatnonzero(inside & ~after) + 1, np.searchsorted(starts, offsets))
 
 
-def shingles(hashes: np.ndarray) -> np.ndarray:
-    """Sorted distinct hashes of a text's runs of five words; fewer words make one run."""
+def shingles(hashes: np.ndarray, length: int = SHINGLE_WORDS) -> np.ndarray:
+    """Sorted distinct hashes of a text's runs of up to five words; fewer words make one run."""
     if not len(hashes):
         return hashes
-    runs = max(1, len(hashes) - SHINGLE_WORDS + 1)
+    length = min(length, len(hashes))
+    runs = len(hashes) - length + 1
     total = np.zeros(runs, np.uint64)
-    for k, factor in enumerate(WORD_FACTORS[: len(hashes)]):
+    for k, factor in enumerate(WORD_FACTORS[:length]):
         total += hashes[k : k + runs] * factor
     return np.unique(mix(total))
 
