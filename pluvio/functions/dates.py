@@ -24,6 +24,8 @@ from pluvio.functions.text import strip_whitespace
 STRICT_MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 # Leading digits/digits/digits; whatever follows is ignored.
 LENIENT_MDY_PATTERN = r"^([0-9]+)/([0-9]+)/([0-9]+)"
+# Days that a date can lie after year 0, less a margin for counting 366 days a year.
+LAST_DAY = 2_147_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -57,8 +59,8 @@ def rolled_mdy(text: Column | str) -> Column:
     """Lenient ``M/d/yyyy``: the leading three numbers, out-of-range parts rolled over.
 
     Month 13 is January of the next year, day 30 of February is 2 March, month 0
-    is December of the previous year. Numbers too large for a calendar date give
-    NULL.
+    is December of the previous year. Only numbers beyond any date that Spark can
+    hold, about five million years, give NULL.
     """
     t = _col(text)
     # The text starts with three digit runs, so splitting on non-digits gives
@@ -70,11 +72,7 @@ def rolled_mdy(text: Column | str) -> Column:
     months_from_zero = year.cast("bigint") * 12 + month - 1
     base_year = F.floor(months_from_zero / 12).cast("int")
     base_month = (months_from_zero - base_year.cast("bigint") * 12 + 1).cast("int")
-    in_range = (
-        has_lenient_mdy(t)
-        & base_year.between(1, 9999)
-        & day.between(-100000, 3000000)
-    )
+    in_range = has_lenient_mdy(t) & (base_year.cast("bigint") * 366 + day <= LAST_DAY)
     first_of_month = F.make_date(base_year, base_month, F.lit(1))
     return F.when(in_range, F.date_add(first_of_month, day - 1))
 

@@ -9,6 +9,9 @@ sum measures as decimals (exact and order-independent) and round a ratio
 
 with ``N`` first scaled to an integer. The same formula gives the same digits in
 any SQL engine.
+
+Values that the decimal type can't hold exactly (more than four decimals, very large,
+infinite) are added up beside it as doubles, so a total is a pair and nothing is lost.
 """
 
 from __future__ import annotations
@@ -39,18 +42,50 @@ def zero_if_missing(c: Column | str) -> Column:
     return F.when(is_present(v), v).otherwise(F.lit(0.0))
 
 
-def as_measure(c: Column | str) -> Column:
-    """Double to an exact decimal; NULL or NaN stay NULL, so aggregates skip them.
+def _exact(v: Column) -> Column:
+    """The value as a decimal, or NULL where that would change it."""
+    d = v.try_cast(MEASURE_TYPE)
+    return F.when(is_present(v) & (d.cast("double") == v), d)
+
 
-    Magnitudes beyond the decimal's range (1e14) are treated as missing too.
+def total_of(c: Column | str) -> Column:
+    """Aggregate: the sum of a double column as ``exact`` (decimal) and ``rest`` (double).
+
+    NULL and NaN add nothing.
     """
     v = _col(c)
-    return F.when(is_present(v), v.try_cast(MEASURE_TYPE))
+    rest = F.when(is_present(v) & _exact(v).isNull(), v).otherwise(F.lit(0.0))
+    zero = F.lit(0).cast(MEASURE_TYPE)
+    return F.struct(F.sum(F.coalesce(_exact(v), zero)).alias("exact"), F.sum(rest).alias("rest"))
+
+
+def add_totals(c: Column | str) -> Column:
+    """Aggregate: the sum of totals."""
+    t = _col(c)
+    return F.struct(F.sum(t.exact).cast("decimal(28,4)").alias("exact"), F.sum(t.rest).alias("rest"))
+
+
+def count_present(c: Column | str) -> Column:
+    """Aggregate: how many values are neither NULL nor NaN."""
+    return F.count(F.when(is_present(c), F.lit(1)))
+
 
+def total_value(total: Column | str) -> Column:
+    """A total as one double."""
+    t = _col(total)
+    return t.exact.cast("double") + t.rest
 
-def as_measure_or_zero(c: Column | str) -> Column:
-    """Double to an exact decimal with NULL or NaN counting as zero."""
-    return F.coalesce(as_measure(c), F.lit(0).cast(MEASURE_TYPE))
+
+def mean_key(total: Column | str, count: Column | str) -> Column:
+    """A mean to order and compare by: equal means have equal keys. NULL without values.
+
+    The quotient of doubles can differ for equal means, so exact totals are divided as
+    decimals first.
+    """
+    t, n = _col(total), _col(count)
+    quotient = F.when(t.rest == 0, t.exact.try_cast("decimal(38,18)") / n.cast("decimal(20,0)"))
+    mean = F.coalesce(quotient.cast("double"), total_value(t) / n)
+    return F.when(n > 0, F.struct(mean.alias("mean"), quotient.alias("exact")))
 
 
 def _scaled_integer(total: Column, scale: int) -> Column:
@@ -82,6 +117,20 @@ def round_ratio(total: Column | str, count: Column | str, digits: int,
     return F.when(_col(count) > 0, _finish(n < 0, _floor_div(num, den), digits))
 
 
+def round_total(total: Column | str, count: Column | str, digits: int) -> Column:
+    """``total / count`` of a pair from ``total_of``, rounded as ``round_ratio`` does.
+
+    With whole digits, a mean beyond the range of BIGINT is NULL.
+    """
+    t, n = _col(total), _col(count)
+    mean = total_value(t) / n
+    rounded = F.signum(mean) * F.floor(F.abs(mean) * 10**digits + 0.5).cast("double") / 10**digits
+    rounded = F.when(F.abs(mean) < 1e15 / 10**digits, rounded).otherwise(mean)
+    if digits == 0:
+        rounded = rounded.try_cast("bigint")
+    return F.when(t.rest == 0, round_ratio(t.exact, n, digits)).otherwise(F.when(n > 0, rounded))
+
+
 def round_quotient(numerator: Column | str, denominator: Column | str, digits: int,
                    scale: int = MEASURE_SCALE) -> Column:
     """``numerator / denominator`` of two exact decimals, rounded half away from zero.

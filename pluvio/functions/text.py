@@ -74,10 +74,10 @@ def ordinal(n: Column | str) -> Column:
 
 
 def number_or_zero(text: Column | str) -> Column:
-    """Text to double; anything that is not a number counts as 0.0."""
-    return F.coalesce(F.trim(_col(text)).try_cast("double"), F.lit(0.0))
+    """Text to double; anything that is not a number, ``NaN`` included, counts as 0.0."""
+    return F.when(is_number(text), F.trim(_col(text)).try_cast("double")).otherwise(F.lit(0.0))
 
 
 def is_number(text: Column | str) -> Column:
-    """True when the trimmed text reads as a number."""
-    return F.trim(_col(text)).try_cast("double").isNotNull()
+    """True when the trimmed text reads as a number; ``NaN`` does not."""
+    return F.coalesce(~F.isnan(F.trim(_col(text)).try_cast("double")) & F.trim(_col(text)).try_cast("double").isNotNull(), F.lit(False))

@@ -36,11 +36,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.dates import strict_mdy
-from pluvio.functions.numbers import as_measure, is_present
+from pluvio.functions.numbers import count_present, is_present, total_of, total_value
 from pluvio.operators.statistics import describe_columns
 from pluvio.schema import FEATURES, LABEL
 from pluvio.session import checkpoint_root, join_path
-from pluvio.sources.sinks import file_signature, path_exists
+from pluvio.sources.sinks import path_exists
 
 FEATURE_NAMES = [name for name, _ in FEATURES]
 LABEL_NAME = LABEL[0]
@@ -69,8 +69,8 @@ def modelling_rows(obs: DataFrame, month: int = 5) -> DataFrame:
     """May rows (any year) whose three features and label are neither NULL nor NaN.
 
     Keeps the key columns, the three features under their model names, the
-    label, and ``row_hash``: a hash of every column of the source row, so the
-    split below depends on the row's values only.
+    label, and ``row_hash``: a hash of the station, day, load time, features and
+    label, so the split below depends on the row's values only.
     """
     src = {name: col for name, col in FEATURES}
     src[LABEL_NAME] = LABEL[1]
@@ -84,7 +84,7 @@ def modelling_rows(obs: DataFrame, month: int = 5) -> DataFrame:
         "location_id",
         "date_str",
         *[F.col(col).alias(name) for name, col in src.items()],
-        F.xxhash64(*[F.col(c) for c in obs.columns]).alias("row_hash"),
+        F.xxhash64("location_id", "date_str", "ingested_at", *src.values()).alias("row_hash"),
     )
 
 
@@ -99,8 +99,8 @@ def low_target_profile(rows: DataFrame, below: float = LOW_ET_TARGET) -> DataFra
     low = rows.where(F.col(LABEL_NAME) < below)
 
     def exact_mean(name: str) -> Column:
-        v = as_measure(name)
-        return F.sum(v).cast("double") / F.count(v)
+        n = count_present(name)
+        return F.when(n > 0, total_value(total_of(name)) / n)
 
     return low.agg(
         F.count(F.lit(1)).alias("days"),
@@ -195,14 +195,15 @@ class FittedModels:
 
 def _fingerprint(spark: SparkSession, obs_path: str) -> str:
     """A key for the input files (names, lengths, modification times) and settings."""
-    parts = [obs_path, json.dumps([LINEAR_PARAMS, FOREST_PARAMS, BOOSTED_PARAMS, SPLIT_SEED])]
-    for f in sorted(spark.read.parquet(obs_path).inputFiles()):
-        parts.append(f)
-        parts.append(file_signature(spark, f))
+    # The executors list the files; their content is not read.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(obs_path)
+    seen = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")).agg(
+        F.count("h"), F.sum("h")).first()
+    parts = [obs_path, json.dumps([LINEAR_PARAMS, FOREST_PARAMS, BOOSTED_PARAMS, SPLIT_SEED]), str(tuple(seen))]
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
 
 
-_LOADED: dict[str, FittedModels] = {}
+_LOADED: dict[tuple[str, str], FittedModels] = {}
 
 
 def fit_models(spark: SparkSession, obs_path: str, store: str | None = None) -> FittedModels:
@@ -213,16 +214,17 @@ def fit_models(spark: SparkSession, obs_path: str, store: str | None = None) ->
     same input is loaded instead of fitted again.
     """
     key = _fingerprint(spark, obs_path)
-    if key in _LOADED:
-        return _LOADED[key]
     folder = join_path(store or checkpoint_root(spark), "et_models", key)
+    loaded = spark.sparkContext.applicationId, folder
+    if loaded in _LOADED:
+        return _LOADED[loaded]
     done = join_path(folder, "_COMPLETE")
     if path_exists(spark, done):
         fitted = FittedModels(
             scaler=spark.read.parquet(join_path(folder, "scaler")),
             models={n: PipelineModel.load(join_path(folder, n)) for n in MODEL_NAMES},
         )
-        _LOADED[key] = fitted
+        _LOADED[loaded] = fitted
         return fitted
 
     rows = modelling_rows(spark.read.parquet(obs_path))
@@ -254,7 +256,7 @@ def fit_models(spark: SparkSession, obs_path: str, store: str | None = None) ->
         train.unpersist()
     spark.createDataFrame([(key,)], "key string").write.mode("overwrite").text(done)
     fitted = FittedModels(scaler=scaler, models=models)
-    _LOADED[key] = fitted
+    _LOADED[loaded] = fitted
     return fitted
 
 

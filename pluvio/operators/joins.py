@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pluvio.functions.numbers import add_totals
+
 # Largest estimated size, in bytes, of a side that may be broadcast.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 BROADCAST_CONF = "pluvio.broadcast.maxBytes"
@@ -55,11 +57,6 @@ def station_names(loc: DataFrame, name_col: str = "city_name") -> DataFrame:
     return loc.select("location_id", name_col)
 
 
-def join_locations(obs: DataFrame, loc: DataFrame, name_col: str = "city_name") -> DataFrame:
-    """Inner equi-join on ``location_id``; unknown or NULL ids drop."""
-    return obs.join(broadcast_if_small(station_names(loc, name_col)), "location_id", "inner")
-
-
 def rollup_by_district(
     facts: DataFrame,
     loc: DataFrame,
@@ -70,14 +67,14 @@ def rollup_by_district(
     """Aggregate observation rows per (district, *keys).
 
     ``partials`` lists ``(name, aggregate, merge)`` where ``merge`` is ``sum``,
-    ``max`` or ``min`` and says how partial results combine (counts merge by
+    ``max``, ``min`` or ``total`` and says how partial results combine (counts merge by
     sum). ``facts`` must carry ``location_id`` and the ``keys``.
     """
     dim = station_names(loc, name_col)
     if fits_broadcast(dim):
         joined = facts.join(F.broadcast(dim), "location_id", "inner")
         return joined.groupBy(name_col, *keys).agg(*[agg.alias(n) for n, agg, _ in partials])
-    merges = {"sum": F.sum, "max": F.max, "min": F.min}
+    merges = {"sum": F.sum, "max": F.max, "min": F.min, "total": add_totals}
     per_station = facts.groupBy("location_id", *keys).agg(
         *[agg.alias(n) for n, agg, _ in partials]
     )

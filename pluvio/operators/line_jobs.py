@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions.numbers import as_measure_or_zero, round_ratio
+from pluvio.functions.numbers import round_total, total_of, total_value
 from pluvio.functions.text import ordinal
 from pluvio.operators.joins import broadcast_if_small, rollup_by_district
 from pluvio.sources.lines import (
@@ -22,24 +22,30 @@ from pluvio.sources.lines import (
 )
 
 
-def validate_observation_lines(observation_lines: DataFrame, location_lines: DataFrame) -> DataFrame:
+def validate_observation_lines(observation_lines: DataFrame, location_lines: DataFrame,
+                               keep_lines: bool = False) -> DataFrame:
     """Every raw observation line as accepted or rejected with a reason.
 
     Checks apply in order: ``header``, ``short``, ``bad_date``,
     ``unknown_station``, else ``accepted``. ``zero_filled`` counts, for accepted
     lines, how many of the temperature and precipitation-hours fields were not
-    numbers; it is NULL for rejected lines.
+    numbers; it is NULL for rejected lines. With ``keep_lines`` the input's columns
+    stay beside the verdict.
     """
     c = classify_observation_lines(observation_lines)
     known = station_lookup(location_lines).select("location_id", F.lit(True).alias("known"))
-    j = c.join(broadcast_if_small(known), "location_id", "left")
+    # Rejected lines have no station to look for. A NULL id would gather them in one
+    # task of a shuffled join, so each gets a text that no station has.
+    station = F.when(F.col("shape_status").isNull(), F.col("location_id")).otherwise(
+        F.concat(F.lit("\n"), F.col("line_no").cast("string")))
+    j = c.withColumn("location_id", station).join(broadcast_if_small(known), "location_id", "left")
     status = F.coalesce(
         F.col("shape_status"),
         F.when(F.col("known").isNull(), F.lit(REJECT_UNKNOWN_STATION)),
         F.lit(ACCEPTED),
     )
     return j.select(
-        "line_no",
+        *(observation_lines.columns if keep_lines else ["line_no"]),
         status.alias("status"),
         F.when(status == ACCEPTED, F.col("zero_filled")).cast("int").alias("zero_filled"),
     )
@@ -58,8 +64,8 @@ def district_weather_report(observation_lines: DataFrame, location_lines: DataFr
         "location_id",
         F.year("obs_date").alias("year"),
         F.month("obs_date").alias("month"),
-        as_measure_or_zero("precipitation_hours").alias("p"),
-        as_measure_or_zero("temperature_2m_mean").alias("t"),
+        "precipitation_hours",
+        "temperature_2m_mean",
     )
     # Lines whose rolled-over day is out of range form a NULL-year group, dropped
     # after aggregating: a filter on the parsed day itself would be pushed below
@@ -68,15 +74,16 @@ def district_weather_report(observation_lines: DataFrame, location_lines: DataFr
         rows,
         station_lookup(location_lines),
         ["year", "month"],
-        [("p", F.sum("p"), "sum"), ("t", F.sum("t"), "sum"), ("n", F.count(F.lit(1)), "sum"),
+        [("p", total_of("precipitation_hours"), "total"), ("t", total_of("temperature_2m_mean"), "total"),
+         ("n", F.count(F.lit(1)), "sum"),
          ("dated", F.count("year"), "sum")],
     ).where(F.col("dated") > 0)
     out = g.select(
         F.col("city_name").alias("district"),
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
-        round_ratio("p", F.lit(1), 0).alias("total_precipitation_hours"),
-        round_ratio("t", "n", 0).alias("mean_temperature"),
+        round_total("p", F.lit(1), 0).alias("total_precipitation_hours"),
+        round_total("t", "n", 0).alias("mean_temperature"),
     )
     return monthly_report(out)
 
@@ -111,16 +118,16 @@ def wettest_month_report(observation_lines: DataFrame) -> DataFrame:
     rows = read_dirty_observations(observation_lines).select(
         F.year("obs_date").alias("year"),
         F.month("obs_date").alias("month"),
-        as_measure_or_zero("precipitation_hours").alias("p"),
+        "precipitation_hours",
     )
-    g = rows.groupBy("year", "month").agg(F.sum("p").alias("total"), F.count("year").alias("dated"))
+    g = rows.groupBy("year", "month").agg(total_of("precipitation_hours").alias("total"), F.count("year").alias("dated"))
     g = g.where(F.col("dated") > 0)
     key = F.concat_ws("-", F.col("year").cast("string"), F.col("month").cast("string"))
-    top = g.where(F.col("total") > 0).orderBy(F.col("total").desc(), key.asc()).limit(1)
+    top = g.where(total_value("total") > 0).orderBy(total_value("total").desc(), key.asc()).limit(1)
     out = top.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
-        round_ratio("total", F.lit(1), 0).alias("total_precipitation_hours"),
+        round_total("total", F.lit(1), 0).alias("total_precipitation_hours"),
     )
     line = F.format_string(
         "%s month in %d had the highest total precipitation of %d hr",

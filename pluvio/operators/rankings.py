@@ -16,29 +16,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.dates import strict_mdy
-from pluvio.functions.numbers import as_measure, is_present, round_ratio
+from pluvio.functions.numbers import (
+    count_present,
+    is_present,
+    mean_key,
+    round_ratio,
+    round_total,
+    total_of,
+)
 from pluvio.operators.joins import broadcast_if_small, rollup_by_district
 from pluvio.operators.summaries import dated, monthly_precipitation
 
 
-def _exact_mean(total: str, count: str):
-    return F.col(total).cast("double") / F.col(count)
-
-
 def hottest_cities(obs: DataFrame, loc: DataFrame, n: int = 10) -> DataFrame:
     """Districts ranked by mean daily maximum temperature; the first ``n`` rows.
 
     The dense rank is by the unrounded mean, highest first, NULL means last;
     rows are ordered by rank then city (NULL first) and cut by rows, not ranks.
     """
-    rows = obs.select("location_id", as_measure("temperature_2m_max").alias("t"))
     g = rollup_by_district(
-        rows, loc, [], [("s", F.sum("t"), "sum"), ("c", F.count("t"), "sum")]
+        obs.select("location_id", "temperature_2m_max"), loc, [],
+        [("s", total_of("temperature_2m_max"), "total"), ("c", count_present("temperature_2m_max"), "sum")],
     )
     g = g.select(
         F.col("city_name").alias("city"),
-        F.when(F.col("c") > 0, _exact_mean("s", "c")).alias("mean"),
-        round_ratio("s", "c", 2).alias("avg_max_temp"),
+        mean_key("s", "c").alias("mean"),
+        round_total("s", "c", 2).alias("avg_max_temp"),
     )
     # Every row ranked above a top-n row is itself among the top n rows, so the
     # dense rank of the first n rows can be computed on those rows alone.
@@ -65,11 +68,6 @@ def is_extreme(rain_mm: float = 10.0, gust_kmh: float = 40.0):
     return is_present(p) & is_present(g) & (p > rain_mm) & (g > gust_kmh)
 
 
-def extreme_days(obs: DataFrame, rain_mm: float = 10.0, gust_kmh: float = 40.0) -> DataFrame:
-    """Observation rows with heavy rain and strong gusts (both thresholds strict)."""
-    return obs.where(is_extreme(rain_mm, gust_kmh))
-
-
 def extreme_days_by_city_year(obs: DataFrame, loc: DataFrame, rain_mm: float = 10.0,
                               gust_kmh: float = 40.0) -> DataFrame:
     """Extreme rows per district and calendar year (rows, not distinct dates).
@@ -112,11 +110,9 @@ def extreme_city_ranking(obs: DataFrame, loc: DataFrame, rain_mm: float = 10.0,
 def _monthly_max_temperature(obs: DataFrame) -> DataFrame:
     """One pass: per (year, month, ISO week) the maximum and the month-mean parts."""
     rows = dated(obs, "temperature_2m_max").select(
-        "year", "month", F.weekofyear("obs_date").alias("week"),
-        as_measure("temperature_2m_max").alias("t"),
-    )
+        "year", "month", F.weekofyear("obs_date").alias("week"), F.col("temperature_2m_max").alias("t"))
     return rows.groupBy("year", "month", "week").agg(
-        F.max("t").alias("max_t"), F.sum("t").alias("s"), F.count("t").alias("c")
+        F.max(F.when(is_present("t"), F.col("t"))).alias("max_t"), total_of("t").alias("s"), count_present("t").alias("c")
     )
 
 
@@ -124,7 +120,7 @@ def _hottest_months(monthly: DataFrame) -> DataFrame:
     """Per year, the month with the highest mean (``s / c``); ties to the lowest month."""
     monthly = monthly.where(F.col("c") > 0)
     best = monthly.groupBy("year").agg(
-        F.max(F.struct(_exact_mean("s", "c").alias("mean"), (-F.col("month")).alias("neg_month"),
+        F.max(F.struct(mean_key("s", "c").alias("mean"), (-F.col("month")).alias("neg_month"),
                        F.col("s"), F.col("c"))).alias("b")
     )
     return best.select(
@@ -141,13 +137,13 @@ def hottest_month_per_year(obs: DataFrame) -> DataFrame:
     Ties go to the lowest month; months with no value cannot win.
     """
     rows = dated(obs, "temperature_2m_max").select(
-        "year", "month", as_measure("temperature_2m_max").alias("t"))
-    monthly = rows.groupBy("year", "month").agg(F.sum("t").alias("s"), F.count("t").alias("c"))
+        "year", "month", F.col("temperature_2m_max").alias("t"))
+    monthly = rows.groupBy("year", "month").agg(total_of("t").alias("s"), count_present("t").alias("c"))
     best = _hottest_months(monthly)
     return best.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
-        round_ratio("s", "c", 2).alias("avg_temp"),
+        round_total("s", "c", 2).alias("avg_temp"),
     )
 
 
@@ -163,9 +159,10 @@ def weekly_max_in_hottest_months(obs: DataFrame) -> DataFrame:
     """
     weekly = _monthly_max_temperature(obs).repartition("year")
     by_month = Window.partitionBy("year", "month")
-    month_sum, month_count = F.sum("s").over(by_month), F.sum("c").over(by_month)
-    rank_key = F.when(month_count > 0, F.struct(
-        (month_sum.cast("double") / month_count).alias("mean"), (-F.col("month")).alias("neg_month")
+    month_total = F.struct(F.sum("s.exact").over(by_month).cast("decimal(28,4)").alias("exact"), F.sum("s.rest").over(by_month).alias("rest"))
+    weekly = weekly.withColumn("month_total", month_total).withColumn("month_count", F.sum("c").over(by_month))
+    rank_key = F.when(F.col("month_count") > 0, F.struct(
+        mean_key("month_total", "month_count").alias("mean"), (-F.col("month")).alias("neg_month")
     ))
     keyed = weekly.withColumn("k", rank_key)
     keyed = keyed.withColumn("best", F.max("k").over(Window.partitionBy("year")))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.dates import strict_mdy
 from pluvio.functions.numbers import (
-    as_measure,
-    as_measure_or_zero,
+    count_present,
     is_present,
     round_quotient,
-    round_ratio,
+    round_total,
+    total_of,
+    total_value,
 )
 from pluvio.operators.joins import rollup_by_district
 
@@ -36,25 +37,30 @@ def district_monthly_summary(obs: DataFrame, loc: DataFrame) -> DataFrame:
     the row still counts, which lowers the mean. Both figures are rounded half
     away from zero to whole numbers. Repeated rows count again.
     """
-    rows = dated(obs, "location_id", "precipitation_hours", "temperature_2m_mean").select(
-        "location_id",
-        "year",
-        "month",
-        as_measure_or_zero("precipitation_hours").alias("p"),
-        as_measure_or_zero("temperature_2m_mean").alias("t"),
-    )
-    g = rollup_by_district(
+    return finish_monthly(monthly_totals(
+        dated(obs, "location_id", "precipitation_hours", "temperature_2m_mean"), loc))
+
+
+def monthly_totals(rows: DataFrame, loc: DataFrame) -> DataFrame:
+    """Sums ``p`` and ``t`` of precipitation hours and mean temperature and the row count ``n``
+    per district, year and month."""
+    return rollup_by_district(
         rows,
         loc,
         ["year", "month"],
-        [("p", F.sum("p"), "sum"), ("t", F.sum("t"), "sum"), ("n", F.count(F.lit(1)), "sum")],
+        [("p", total_of("precipitation_hours"), "total"), ("t", total_of("temperature_2m_mean"), "total"),
+         ("n", F.count(F.lit(1)), "sum")],
     )
-    return g.select(
+
+
+def finish_monthly(totals: DataFrame) -> DataFrame:
+    """The district-month summary of ``monthly_totals``."""
+    return totals.select(
         F.col("city_name").alias("district"),
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
-        round_ratio("p", F.lit(1), 0).alias("total_precipitation_hours"),
-        round_ratio("t", "n", 0).alias("mean_temperature"),
+        round_total("p", F.lit(1), 0).alias("total_precipitation_hours"),
+        round_total("t", "n", 0).alias("mean_temperature"),
     )
 
 
@@ -64,10 +70,8 @@ def monthly_precipitation(obs: DataFrame) -> DataFrame:
     No station join, so unknown and NULL ids count. NULL or NaN hours count as 0.
     """
     rows = dated(obs, "precipitation_hours")
-    return rows.groupBy("year", "month").agg(
-        F.sum(as_measure_or_zero("precipitation_hours")).cast("double")
-        .alias("total_precipitation_hours")
-    )
+    return rows.groupBy("year", "month").agg(total_of("precipitation_hours").alias("p")).select(
+        "year", "month", total_value("p").alias("total_precipitation_hours"))
 
 
 def with_season(df: DataFrame, month_col: str = "month", first: int = 4, last: int = 8) -> DataFrame:
@@ -86,23 +90,18 @@ def seasonal_evapotranspiration(obs: DataFrame, loc: DataFrame) -> DataFrame:
     September-March season with a NULL year. NULL and NaN values are skipped; 4 decimals.
     """
     rows = with_season(dated(obs, "location_id", "et0_fao_evapotranspiration", keep_undated=True))
-    rows = rows.select(
-        "location_id",
-        "agricultural_season",
-        "year",
-        as_measure("et0_fao_evapotranspiration").alias("et"),
-    )
     g = rollup_by_district(
         rows,
         loc,
         ["agricultural_season", "year"],
-        [("s", F.sum("et"), "sum"), ("n", F.count("et"), "sum")],
+        [("s", total_of("et0_fao_evapotranspiration"), "total"),
+         ("n", count_present("et0_fao_evapotranspiration"), "sum")],
     )
     return g.select(
         F.col("city_name").alias("district"),
         "agricultural_season",
         F.col("year").cast("int").alias("year"),
-        round_ratio("s", "n", 4).alias("avg_evapotranspiration"),
+        round_total("s", "n", 4).alias("avg_evapotranspiration"),
     )
 
 
@@ -115,14 +114,16 @@ def radiation_share(obs: DataFrame, threshold: float = 15.0) -> DataFrame:
     r = F.col("shortwave_radiation_sum")
     rows = dated(obs, "shortwave_radiation_sum", keep_undated=True).where(is_present(r))
     g = rows.groupBy("year", "month").agg(
-        F.sum(as_measure(r)).alias("total"),
-        F.sum(F.when(r > threshold, as_measure(r)).otherwise(F.lit(0).cast("decimal(18,4)")))
-        .alias("high"),
+        total_of(r).alias("total"),
+        total_of(F.when(r > threshold, r)).alias("high"),
     )
+    total, high = total_value("total"), total_value("high")
+    exact = (F.col("total.rest") == 0) & (F.col("high.rest") == 0)
+    share = round_quotient(F.col("high.exact") * F.lit(100), "total.exact", 2)
     return g.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
-        F.col("total").cast("double").alias("total_radiation"),
-        F.col("high").cast("double").alias("high_radiation_sum"),
-        round_quotient(F.col("high") * F.lit(100), "total", 2).alias("percentage_above"),
+        total.alias("total_radiation"),
+        high.alias("high_radiation_sum"),
+        F.when(exact, share).otherwise(F.when(total != 0, F.round(high * 100 / total, 2))).alias("percentage_above"),
     )

@@ -25,10 +25,10 @@ classified AS (
            TRY_CAST(regexp_extract(f[2], '^([0-9]+)/([0-9]+)/([0-9]+)', 1) AS INTEGER) AS m,
            TRY_CAST(regexp_extract(f[2], '^([0-9]+)/([0-9]+)/([0-9]+)', 2) AS INTEGER) AS d,
            TRY_CAST(regexp_extract(f[2], '^([0-9]+)/([0-9]+)/([0-9]+)', 3) AS INTEGER) AS y,
-           coalesce(TRY_CAST(trim(f[6]) AS DOUBLE), 0.0) AS temperature_2m_mean,
-           coalesce(TRY_CAST(trim(f[14]) AS DOUBLE), 0.0) AS precipitation_hours,
-           CAST(TRY_CAST(trim(f[6]) AS DOUBLE) IS NULL AS INTEGER)
-             + CAST(TRY_CAST(trim(f[14]) AS DOUBLE) IS NULL AS INTEGER) AS zero_filled
+           coalesce(nullif(TRY_CAST(trim(f[6]) AS DOUBLE), 'NaN'::DOUBLE), 0.0) AS temperature_2m_mean,
+           coalesce(nullif(TRY_CAST(trim(f[14]) AS DOUBLE), 'NaN'::DOUBLE), 0.0) AS precipitation_hours,
+           CAST(nullif(TRY_CAST(trim(f[6]) AS DOUBLE), 'NaN'::DOUBLE) IS NULL AS INTEGER)
+             + CAST(nullif(TRY_CAST(trim(f[14]) AS DOUBLE), 'NaN'::DOUBLE) IS NULL AS INTEGER) AS zero_filled
     FROM fields
 ),
 rolled AS (

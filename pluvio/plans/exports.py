@@ -7,7 +7,6 @@ the result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,29 +55,24 @@ def export_normalized_dates(obs: DataFrame, output: str) -> DataFrame:
 
 
 def quarantine_observation_lines(observation_lines: DataFrame, location_lines: DataFrame,
-                                 clean_output: str, quarantine_output: str) -> DataFrame:
-    """Write accepted raw lines to a clean table and rejected ones, with reasons, to quarantine.
+                                 output: str) -> DataFrame:
+    """Write every raw line below ``output``, in one pass, in a folder for its status.
 
-    The classification is computed once and kept (memory, spilling to disk)
-    for both writes; the returned statuses are read back from the two tables.
+    ``status=accepted`` is the clean table; the other folders are the quarantine, one for
+    each reason. The returned verdicts are read back from there.
     """
-    status = line_jobs.validate_observation_lines(observation_lines, location_lines)
-    classified = observation_lines.join(status, "line_no", "inner").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        classified.where(F.col("status") == "accepted").drop("status").write.mode(
-            "errorifexists").parquet(clean_output)
-        classified.where(F.col("status") != "accepted").drop("zero_filled").withColumnRenamed(
-            "status", "reason").write.mode("errorifexists").parquet(quarantine_output)
-    finally:
-        classified.unpersist()
-    spark = observation_lines.sparkSession
-    clean = spark.read.parquet(clean_output).select(
-        "line_no", F.lit("accepted").alias("status"), "zero_filled")
-    rejected = spark.read.parquet(quarantine_output).select(
-        "line_no", F.col("reason").alias("status"), F.lit(None).cast("int").alias("zero_filled"))
-    return clean.unionByName(rejected)
+    classified = line_jobs.validate_observation_lines(observation_lines, location_lines, keep_lines=True)
+    classified.write.mode("errorifexists").partitionBy("status").parquet(output)
+    written = observation_lines.sparkSession.read.schema(classified.schema).parquet(output)
+    return written.select("line_no", "status", "zero_filled")
+
+
+def _drop_definition(spark: SparkSession, name: str) -> None:
+    """Drop whatever holds the name: a temporary view, a view or a table."""
+    spark.catalog.dropTempView(name)
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} IF EXISTS {name}")
 
 
 def register_tables(spark: SparkSession, observations_path: str, locations_path: str,
@@ -92,7 +86,7 @@ def register_tables(spark: SparkSession, observations_path: str, locations_path:
     """
     rows = []
     for name, path in ((observations_table, observations_path), (locations_table, locations_path)):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        _drop_definition(spark, name)
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
         for pos, field in enumerate(spark.table(name).schema.fields, start=1):
             rows.append((name, field.name, field.dataType.simpleString(), pos))
@@ -137,10 +131,9 @@ def normalize_observation_dates(spark: SparkSession, data_dir: str) -> DataFrame
 
 def validate_observation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw observation lines classified, with clean and quarantine tables written."""
-    base = fresh_folder(spark, "validate_observation_lines")
     return quarantine_observation_lines(
         tables.observation_lines(spark, data_dir), tables.location_lines(spark, data_dir),
-        join_path(base, "clean"), join_path(base, "quarantine"),
+        fresh_folder(spark, "validate_observation_lines"),
     )
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.operators import line_jobs
 from pluvio.sources import lines, tables
 
 
@@ -41,22 +40,3 @@ def parse_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_extreme_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """City-year extreme-day counts from the tab-separated export, later lines winning."""
     return lines.read_extreme_counts(tables.extreme_lines(spark, data_dir))
-
-
-def validate_observation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw observation line as accepted or rejected with its reason."""
-    return line_jobs.validate_observation_lines(
-        tables.observation_lines(spark, data_dir), tables.location_lines(spark, data_dir)
-    )
-
-
-def district_weather_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """District-month totals and means from the raw export, one sentence each."""
-    return line_jobs.district_weather_report(
-        tables.observation_lines(spark, data_dir), tables.location_lines(spark, data_dir)
-    )
-
-
-def wettest_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wettest year-month of the raw export, as one sentence."""
-    return line_jobs.wettest_month_report(tables.observation_lines(spark, data_dir))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators import rankings, spells, summaries
 from pluvio.operators.statistics import describe_columns
-from pluvio.session import ensure_checkpoint_dir
 from pluvio.sources import tables
+from pluvio.sources.sinks import stored
 
 
 def hottest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,20 +21,12 @@ def extreme_city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extreme days per district, dense-ranked by count.
 
     The per-district counts are read twice (their distinct values are ranked,
-    then joined back), so the small count table is checkpointed once.
+    then joined back), so the small count table is written once.
     """
     counts = rankings.extreme_days_by_city(
         tables.observations(spark, data_dir), tables.locations(spark, data_dir)
     )
-    ensure_checkpoint_dir(spark)
-    return rankings.rank_extreme_cities(counts.checkpoint())
-
-
-def extreme_days_by_city_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extreme days per district and year (the export job writes them as TSV)."""
-    return rankings.extreme_days_by_city_year(
-        tables.observations(spark, data_dir), tables.locations(spark, data_dir)
-    )
+    return rankings.rank_extreme_cities(stored(counts, "extreme-days-by-city"))
 
 
 def hottest_month_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,14 @@ from pluvio.functions.text import (
 )
 from pluvio.operators.joins import broadcast_if_small
 from pluvio.schema import LOCATION_SCHEMA, OBSERVATION_SCHEMA
+from pluvio.sources.sinks import stored
 
 # A quoted field: it opens at the start of a field and closes before a comma or
 # the end of the line; doubled quotes inside stand for one quote.
-_QUOTED_FIELD = r'(^|,)"(?:[^"]|"")*"(?=,|$)'
+_QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# Fields that the CSV parser takes in one line.
+_PARSER_FIELDS = 20_000
 # A number followed by a Java type suffix (1d, 2.5F).
 _TYPE_SUFFIXED = r"^[+-]?[0-9.]+([eE][+-]?[0-9]+)?[dDfF]$"
 
@@ -49,6 +52,20 @@ def _csv_field_count(line: Column) -> Column:
     return F.size(F.split(unquoted, ",", -1))
 
 
+def typed_value(raw: Column, kind: T.DataType) -> Column:
+    """A field's text as its column's type; what is not a valid number gives NULL.
+
+    Decimal or exponent notation, ``NaN`` and infinity are read; a type suffix such
+    as ``1d`` is not a number here.
+    """
+    if isinstance(kind, T.StringType):
+        return raw
+    text = F.trim(raw)
+    if isinstance(kind, T.DoubleType):
+        return F.when(~text.rlike(_TYPE_SUFFIXED), text.try_cast(kind))
+    return text.try_cast(kind)
+
+
 def _typed_from_csv(line: Column, schema: T.StructType) -> list[Column]:
     """Parse ``line`` by position into ``schema``.
 
@@ -58,21 +75,17 @@ def _typed_from_csv(line: Column, schema: T.StructType) -> list[Column]:
     empty string.
     """
     as_text = ", ".join(f"`{f.name}` string" for f in schema.fields)
-    parsed = F.from_csv(line, as_text, _CSV_OPTIONS)
     n_fields = _csv_field_count(line)
+    # Lines with more fields than the parser takes are cut behind the last one used.
+    used = r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)(?:,|$)){%d}' % len(schema.fields)
+    parsed = F.from_csv(F.when(n_fields > _PARSER_FIELDS, F.regexp_extract(line, used, 0)).otherwise(line), as_text, _CSV_OPTIONS)
     cols = []
     for i, f in enumerate(schema.fields):
         raw = parsed.getField(f.name)
+        value = typed_value(raw, f.dataType)
         if isinstance(f.dataType, T.StringType):
             value = F.when(n_fields > i, F.coalesce(raw, F.lit("")))
-        elif isinstance(f.dataType, T.DoubleType):
-            # Decimal or exponent notation, NaN or infinity; a type suffix such
-            # as "1d" is not a number here.
-            text = F.trim(raw)
-            value = F.when(~text.rlike(_TYPE_SUFFIXED), text.try_cast(f.dataType))
-        else:
-            value = F.trim(raw).try_cast(f.dataType)
-        cols.append(value.cast(f.dataType).alias(f.name))
+        cols.append(value.alias(f.name))
     return cols
 
 
@@ -83,8 +96,12 @@ def _first_line_per_file(lines: DataFrame, file_col: str | None) -> DataFrame:
 
 def _body_lines(lines: DataFrame, file_col: str | None) -> DataFrame:
     """Lines without the first line of each file and without blank lines."""
-    firsts = _first_line_per_file(lines, file_col).select("line_no")
-    body = lines.join(broadcast_if_small(firsts), "line_no", "left_anti")
+    if file_col:
+        # Written out, the list's real size is known: one number for each file.
+        firsts = stored(_first_line_per_file(lines, file_col).select("line_no"), "header-lines")
+        body = lines.join(broadcast_if_small(firsts), "line_no", "left_anti")
+    else:
+        body = lines.where(F.col("line_no") != lines.agg(F.min("line_no")).scalar())
     return body.where(F.trim(_without_trailing_cr(F.col("line"))) != "")
 
 
@@ -169,12 +186,12 @@ def classify_observation_lines(observation_lines: DataFrame) -> DataFrame:
         .when(~body.rlike(r"^[^,]*,[0-9]+/[0-9]+/[0-9]+"), F.lit(REJECT_BAD_DATE))
     )
     staged = observation_lines.select(
-        "line_no", status.alias("shape_status"), split_fields(body, ",", False).alias("fields")
+        "*", status.alias("shape_status"), split_fields(body, ",", False).alias("fields")
     )
     fields = F.col("fields")
     date_text = F.get(fields, 1)
     return staged.select(
-        "line_no",
+        *observation_lines.columns,
         "shape_status",
         F.trim(F.get(fields, 0)).alias("location_id"),
         F.when(F.col("shape_status").isNull(), rolled_mdy(date_text)).alias("obs_date"),
@@ -189,7 +206,7 @@ def read_dirty_observations(observation_lines: DataFrame) -> DataFrame:
     """The lines the monthly job keeps before its station lookup, parsed.
 
     ``location_id`` stays text; ``obs_date`` is the rolled-over day (NULL only
-    for a year beyond 9999); fields 5 and 13 become numbers with non-numbers as
+    beyond any date that Spark can hold); fields 5 and 13 become numbers with non-numbers as
     0.0. Repeated lines repeat.
     """
     c = classify_observation_lines(observation_lines)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.session import join_path
+from pluvio.session import fresh_folder, join_path
 
 
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
@@ -30,45 +30,41 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, written once to the cluster's shared folder and read back.
+
+    Later steps start from files that outlive any executor, and the planner knows
+    the table's real size.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def file_signature(spark: SparkSession, path: str) -> str:
-    """Length and modification time of a file, on any Hadoop file system."""
-    p, fs = _fs(spark, path)
-    st = fs.getFileStatus(p)
-    return f"{st.getLen()}:{st.getModificationTime()}"
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))
 
 
-def complete_versions(spark: SparkSession, base: str) -> list[int]:
-    """Versions under ``base`` whose snapshot was fully written."""
+def versions(spark: SparkSession, base: str) -> list[int]:
+    """Versions under ``base``, complete or not, newest first."""
     p, fs = _fs(spark, base)
     if not fs.exists(p):
         return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            try:
-                v = int(name.split("=", 1)[1])
-            except ValueError:
-                continue
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(v)
-    return sorted(out)
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return sorted((int(n[8:]) for n in names if n.startswith("version=") and n[8:].isdigit()), reverse=True)
 
 
 def latest_version(spark: SparkSession, base: str, before: int | None = None) -> int | None:
-    versions = [v for v in complete_versions(spark, base) if before is None or v < before]
-    return versions[-1] if versions else None
+    """The newest complete version, looked for from the top."""
+    return next((v for v in versions(spark, base) if (before is None or v < before)
+                 and path_exists(spark, join_path(version_path(base, v), "_SUCCESS"))), None)
 
 
 def version_path(base: str, version: int) -> str:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.schema import LOCATION_SCHEMA, OBSERVATION_SCHEMA
+from pluvio.schema import OBSERVATION_SCHEMA
 from pluvio.session import join_path
+from pluvio.sources.lines import typed_value
 
 TABLES = (
     "observations",
@@ -58,14 +59,9 @@ def extreme_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_observation_csv(spark: SparkSession, path: str) -> DataFrame:
     """Comma-separated observation files with one header line, by position.
 
-    The fixed 21-column schema is applied on read (no inference pass); cells
-    that do not parse as their column's type become NULL.
+    Values follow the rules of ``read_observation_file``, except that empty text is
+    NULL, as the writers leave NULL empty. Nothing is inferred.
     """
-    return (spark.read.schema(OBSERVATION_SCHEMA).option("header", True)
-            .option("mode", "PERMISSIVE").option("enforceSchema", True).csv(path))
-
-
-def read_location_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The comma-separated station file with one header line, by position."""
-    return (spark.read.schema(LOCATION_SCHEMA).option("header", True)
-            .option("mode", "PERMISSIVE").option("enforceSchema", True).csv(path))
+    as_text = ", ".join(f"`{f.name}` string" for f in OBSERVATION_SCHEMA.fields)
+    rows = spark.read.schema(as_text).option("header", True).option("enforceSchema", True).csv(path)
+    return rows.select(*[typed_value(rows[f.name], f.dataType).alias(f.name) for f in OBSERVATION_SCHEMA.fields])

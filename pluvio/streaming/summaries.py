@@ -1,32 +1,28 @@
 """Summaries kept current while observations arrive as a stream.
 
-Observations land as Parquet files in a folder; a Structured Streaming query
-reads them in arrival order, joins each micro-batch to the static station
-table, and keeps per-key running sums in the streaming state store. The
-aggregation runs in ``update`` mode without a watermark: a row arriving
-months after its day still updates its group, and the state holds one entry
-per group (district-month or district-year), which is bounded by the calendar
-and the districts, not by the rows.
-
-Every micro-batch rewrites the result table as a new snapshot
-``<table>/version=<batch id>`` built on the previous one (see
-``pluvio.sources.sinks``). The checkpoint records offsets and state; after a
-stop, the restarted query re-runs the unfinished batch, which rewrites the
-same version, so nothing is lost or counted twice.
+Observations land as Parquet files in a folder. A Structured Streaming query reads
+them in arrival order, reduces each micro-batch to one row per group with the batch
+operators, and adds those sums to the result table. A row that arrives months after
+its day still reaches its group, and the table holds one row per group, which is
+bounded by the calendar and the districts, not by the observations.
+
+Every micro-batch writes a new snapshot ``<table>/version=<batch id>`` built on the
+previous one (see ``pluvio.sources.sinks``). After a stop, the restarted query repeats
+the unfinished batch, which starts from the same snapshot and rewrites the same
+version, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pluvio.functions.dates import strict_mdy
-from pluvio.functions.numbers import as_measure_or_zero, round_ratio
-from pluvio.operators.joins import broadcast_if_small, station_names
-from pluvio.operators.rankings import is_extreme
+from pluvio.functions.numbers import add_totals
+from pluvio.operators.rankings import extreme_days_by_city_year
+from pluvio.operators.summaries import dated, finish_monthly, monthly_totals
 from pluvio.schema import TYPED_OBSERVATION_SCHEMA
 from pluvio.sources.sinks import read_latest, write_version
 
@@ -39,116 +35,58 @@ def observation_stream(spark: SparkSession, landing: str, files_per_batch: int |
     return reader.parquet(landing)
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+def _start(obs: DataFrame, table: str, checkpoint: str, name: str | None,
+           reduce: Callable[[DataFrame], DataFrame], add: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Run ``reduce`` on every micro-batch and ``add`` its rows to the newest snapshot."""
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fresh = reduce(batch)
+        current = read_latest(batch.sparkSession, table, before=batch_id)
+        write_version(fresh if current is None else add(current.unionByName(fresh)), table, batch_id)
 
-def _upsert_snapshot(table: str, keys: Sequence[str],
-                     finish: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function replacing updated groups in the snapshot table."""
+    writer = obs.writeStream.option("checkpointLocation", checkpoint)
+    return (writer.queryName(name) if name else writer).foreachBatch(apply).start()
 
-    def apply(updated: DataFrame, batch_id: int) -> None:
-        spark = updated.sparkSession
-        fresh = finish(updated)
-        current = read_latest(spark, table, before=batch_id)
-        if current is not None:
-            kept = current.join(fresh, _null_safe_keys(current, fresh, keys), "left_anti")
-            fresh = kept.unionByName(fresh)
-        write_version(fresh, table, batch_id)
 
-    return apply
-
-
-def _start(agg: DataFrame, table: str, checkpoint: str, keys: Sequence[str],
-           finish: Callable[[DataFrame], DataFrame], name: str | None) -> StreamingQuery:
-    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    if name:
-        w = w.queryName(name)
-    return w.foreachBatch(_upsert_snapshot(table, keys, finish)).start()
-
-
-MONTHLY_KEYS = ("district", "year", "month")
-
-
-def _finish_monthly(updated: DataFrame) -> DataFrame:
-    return updated.select(
-        "district", "year", "month", "p", "t", "n",
-        round_ratio("p", F.lit(1), 0).alias("total_precipitation_hours"),
-        round_ratio("t", "n", 0).alias("mean_temperature"),
-    )
+def _add_monthly(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("city_name", "year", "month").agg(
+        add_totals("p").alias("p"), add_totals("t").alias("t"), F.sum("n").alias("n"))
 
 
 def start_district_monthly_summary(spark: SparkSession, landing: str, loc: DataFrame, table: str,
                                    checkpoint: str, files_per_batch: int | None = None,
                                    name: str | None = None) -> StreamingQuery:
-    """Keep the district-month precipitation and temperature summary current.
-
-    Same rules as the batch summary: strict days, inner station join, NULL or
-    NaN measures counting as 0, repeated rows counting again, whole-number
-    rounding half away from zero.
-    """
-    obs = observation_stream(spark, landing, files_per_batch)
-    day = strict_mdy("date_str")
-    rows = obs.select(
-        "location_id",
-        F.year(day).alias("year"),
-        F.month(day).alias("month"),
-        as_measure_or_zero("precipitation_hours").alias("p"),
-        as_measure_or_zero("temperature_2m_mean").alias("t"),
-    ).where(F.col("year").isNotNull())
-    joined = rows.join(broadcast_if_small(station_names(loc)), "location_id", "inner")
-    agg = joined.groupBy(F.col("city_name").alias("district"), "year", "month").agg(
-        F.sum("p").alias("p"), F.sum("t").alias("t"), F.count(F.lit(1)).alias("n")
-    )
-    return _start(agg, table, checkpoint, MONTHLY_KEYS, _finish_monthly, name)
+    """Keep the sums behind the district-month summary current, under the batch summary's rules."""
+    def reduce(batch: DataFrame) -> DataFrame:
+        return monthly_totals(dated(batch, "location_id", "precipitation_hours", "temperature_2m_mean"), loc)
+
+    return _start(observation_stream(spark, landing, files_per_batch), table, checkpoint, name, reduce, _add_monthly)
 
 
 def read_district_monthly_summary(spark: SparkSession, table: str) -> DataFrame:
     """The current district-month summary kept by the stream."""
-    snap = read_latest(spark, table)
-    if snap is None:
+    totals = read_latest(spark, table)
+    if totals is None:
         return spark.createDataFrame([], "district string, year int, month int, "
                                          "total_precipitation_hours bigint, mean_temperature bigint")
-    return snap.select(
-        "district",
-        F.col("year").cast("int").alias("year"),
-        F.col("month").cast("int").alias("month"),
-        "total_precipitation_hours",
-        "mean_temperature",
-    )
-
-
-EXTREME_KEYS = ("city_name", "event_year")
+    return finish_monthly(totals)
 
 
-def _finish_extreme(updated: DataFrame) -> DataFrame:
-    return updated.select(
-        "city_name",
-        F.col("event_year").cast("int").alias("event_year"),
-        F.col("n").cast("bigint").alias("extreme_event_days"),
-    )
+def _add_extreme(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("city_name", "event_year").agg(F.sum("extreme_event_days").alias("extreme_event_days"))
 
 
 def start_extreme_days_by_city_year(spark: SparkSession, landing: str, loc: DataFrame, table: str,
                                     checkpoint: str, files_per_batch: int | None = None,
                                     name: str | None = None) -> StreamingQuery:
     """Keep extreme-day counts per district and year current (NULL day: NULL year)."""
-    obs = observation_stream(spark, landing, files_per_batch)
-    rows = obs.where(is_extreme()).select(
-        "location_id", F.year(strict_mdy("date_str")).alias("event_year")
-    )
-    joined = rows.join(broadcast_if_small(station_names(loc)), "location_id", "inner")
-    agg = joined.groupBy("city_name", "event_year").agg(F.count(F.lit(1)).alias("n"))
-    return _start(agg, table, checkpoint, EXTREME_KEYS, _finish_extreme, name)
+    return _start(observation_stream(spark, landing, files_per_batch), table, checkpoint, name,
+                  lambda batch: extreme_days_by_city_year(batch, loc), _add_extreme)
 
 
 def read_extreme_days_by_city_year(spark: SparkSession, table: str) -> DataFrame:
     """The current extreme-day counts kept by the stream."""
-    snap = read_latest(spark, table)
-    if snap is None:
+    counts = read_latest(spark, table)
+    if counts is None:
         return spark.createDataFrame([], "city_name string, event_year int, extreme_event_days bigint")
-    return snap.select("city_name", "event_year", "extreme_event_days")
+    return counts

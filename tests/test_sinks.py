@@ -42,15 +42,22 @@ def test_extreme_export_is_tab_separated_with_header(spark, small_dir, scratch):
 
 
 def test_quarantine_split_covers_every_line(spark, small_dir, scratch):
-    status = exports.quarantine_observation_lines(
-        tables.observation_lines(spark, small_dir), tables.location_lines(spark, small_dir),
-        f"{scratch}/clean", f"{scratch}/quarantine")
-    clean = spark.read.parquet(f"{scratch}/clean")
-    quarantine = spark.read.parquet(f"{scratch}/quarantine")
-    total = tables.observation_lines(spark, small_dir).count()
-    assert clean.count() + quarantine.count() == total == status.count()
-    assert set(r.reason for r in quarantine.select("reason").distinct().collect()) <= {
-        "header", "short", "bad_date", "unknown_station"}
+    lines = tables.observation_lines(spark, small_dir)
+    status = exports.quarantine_observation_lines(lines, tables.location_lines(spark, small_dir), f"{scratch}/lines")
+    written = spark.read.parquet(f"{scratch}/lines")
+    assert written.count() == lines.count() == status.count()
+    assert sorted(written.select("line_no", "line").collect()) == sorted(lines.select("line_no", "line").collect())
+    assert {r.status for r in written.select("status").distinct().collect()} <= {
+        "accepted", "header", "short", "bad_date", "unknown_station"}
+
+
+def test_tables_replace_views_of_the_same_name(spark, small_dir):
+    spark.range(1).createOrReplaceTempView("weather_observations")
+    spark.sql("DROP TABLE IF EXISTS weather_locations")
+    spark.sql("CREATE VIEW weather_locations AS SELECT 1 AS x")
+    exports.register_weather_tables(spark, small_dir)
+    assert spark.table("weather_observations").count() == tables.observations(spark, small_dir).count()
+    assert "city_name" in spark.table("weather_locations").columns
 
 
 def test_registered_tables_are_queryable(spark, small_dir):
