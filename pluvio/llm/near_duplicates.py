@@ -99,8 +99,6 @@ def group_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[t
     group, links = np.arange(len(ids)), []
     for i in range(len(ids)):
         if (group == group[i]).all():
-            if i == 0 and len(ids) > 1:
-                raise AssertionError("documents start apart")
             break
         own = codes[begins[i] : begins[i] + sizes[i]]
         seen[own] = True
@@ -133,7 +131,8 @@ def verified_links(docs: DataFrame, bands: DataFrame, percent: int) -> DataFrame
     leaders = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
     members = stored(bands.join(leaders, "band").select("leader", "doc_id", "n_shingles").distinct(), "members")
     blocks = members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    texts = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    # The list of candidates grows with the documents, so it is never broadcast.
+    texts = docs.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     sets = texts.select("doc_id", "text").mapInArrow(_shingle_sets, "doc_id long, shingles binary")
     own = F.pmod(F.xxhash64("doc_id"), "blocks")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
