@@ -9,6 +9,7 @@ shrinks to the smallest permitted length that holds its contents.
 from __future__ import annotations
 
 import base64
+import re
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
@@ -24,8 +25,8 @@ from pluvio.llm.frames import stored
 #: linear work, a fixed part for every sequence, and attention that grows with the square.
 COSTS = {length: 64 + length + length**2 / 65536 for length in (1024, 2048, 4096, 8192)}
 PART_TOKENS = 20_000_000
-#: Pieces whose token count a task remembers.
-KNOWN_PIECES = 200_000
+#: Words whose token count a task remembers.
+KNOWN_PIECES = 500_000
 #: Words, numbers, punctuation and spaces that the byte-pair vocabulary never merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -38,22 +39,27 @@ def with_token_count(docs: DataFrame, vocabulary: str) -> DataFrame:
         ranks = docs.sparkSession.sparkContext.broadcast(lines.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import regex
         import tiktoken
 
         pairs = map(bytes.split, ranks.value.splitlines())
         coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
-        split, known = regex.compile(SPLIT).findall, {}
+        known: dict[str, int] = {}
 
-        def tokens(piece: str) -> int:
-            if piece not in known:
+        def tokens(word: str) -> int:
+            if word not in known:
                 if len(known) >= KNOWN_PIECES:
                     known.clear()
-                known[piece] = len(coder.encode_ordinary(piece))
-            return known[piece]
+                known[word] = len(coder.encode_ordinary(" " + word))
+            return known[word]
+
+        def total(body: str) -> int:
+            # No piece of the split pattern goes on past a space before a word, so the
+            # words between such spaces can be counted one by one.
+            first, *words = re.split(r" (?=\S)", body) if "  " in body else body.split(" ")
+            return len(coder.encode_ordinary(first)) + sum(n * tokens(word) for word, n in Counter(words).items())
 
         for batch in batches:
-            counts = [sum(n * tokens(piece) for piece, n in Counter(split(t.as_py() or "")).items()) for t in batch.column(1)]
+            counts = [total(t.as_py() or "") for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(count, "doc_id long, n_tokens long")

@@ -89,6 +89,22 @@ def test_sequences_hold_every_token_once(spark, odd_docs, no_docs, vocabularies)
     assert packing.pack_documents(counted.filter("false")).count() == 0
 
 
+def test_token_counts_equal_the_tokenizer(spark, documents, vocabularies):
+    import base64
+
+    import tiktoken
+
+    path = os.path.join(vocabularies, "byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    coder = tiktoken.Encoding("plain", pat_str=packing.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    spaced = ["a  b   c", " a \n b\n\n  c ", "  ", " ", "it's  'll\t x ", "é\u00a0 b \u00a0c", "x \r\n  y<|endoftext|>"]
+    docs = documents.select("doc_id", "text").limit(200).union(spark.createDataFrame([(-1 - i, t) for i, t in enumerate(spaced)], "doc_id long, text string"))
+    docs = spark.createDataFrame(docs.collect(), docs.schema)
+    found = {r.doc_id: r.n_tokens for r in packing.with_token_count(docs, path).collect()}
+    assert found == {r.doc_id: len(coder.encode_ordinary(r.text or "")) for r in docs.collect()}
+
+
 def test_packing_fills_sequences():
     pick = random.Random(5)
     lengths = sorted((pick.randrange(1, 3000) for _ in range(5000)), reverse=True)
