@@ -1,24 +1,10 @@
-"""Small DataFrame helpers shared by the operators."""
+"""Rows of sorted Arrow batches, group by group."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from pluvio.session import fresh_folder
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """The same rows, written once to the cluster's shared folder and read back.
-
-    Later steps then start from files that outlive any executor, and the planner
-    knows the table's real size.
-    """
-    path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def merged_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

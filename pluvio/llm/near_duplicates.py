@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from pluvio.llm import text
 from pluvio.llm.components import connected_components
-from pluvio.llm.frames import merged_groups, stored
+from pluvio.llm.frames import merged_groups
+from pluvio.sources.sinks import stored
 
 BAND_VALUES = 7
 BANDS = 45
