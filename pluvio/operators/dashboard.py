@@ -8,13 +8,13 @@ reads the entries file and folds it into its page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.dates import strict_mdy
 from pluvio.functions.numbers import round_count_share
-from pluvio.operators.joins import broadcast_if_small, fits_broadcast
-from pluvio.operators.rankings import peak_precipitation_month, wettest_districts
+from pluvio.operators.joins import fits_broadcast
+from pluvio.operators.rankings import peak_precipitation_month, ranked_wettest_districts
 
 WARM_THRESHOLD = 25
 
@@ -115,11 +115,11 @@ def approx_dataset_overview(obs: DataFrame, loc: DataFrame, rsd: float = 0.01) -
     )
     day = strict_mdy("date_str")
     rows = obs.select("location_id", F.year(day).alias("year"), F.month(day).alias("month"))
-    if not fits_broadcast(loc.select("location_id", "city_name")):
-        rows = rows.groupBy("location_id", "year", "month").agg(F.count(F.lit(1)).alias("w"))
+    if fits_broadcast(loc.select("location_id", "city_name")):
+        rows, dim = rows.withColumn("w", F.lit(1).cast("bigint")), F.broadcast(dim)
     else:
-        rows = rows.withColumn("w", F.lit(1).cast("bigint"))
-    joined = rows.join(broadcast_if_small(dim), "location_id", "left")
+        rows = rows.groupBy("location_id", "year", "month").agg(F.count(F.lit(1)).alias("w"))
+    joined = rows.join(dim, "location_id", "left")
     listed = F.col("listed").isNotNull() & F.col("year").isNotNull()
     return joined.agg(
         F.sum(F.when(F.col("listed").isNull() | F.col("first_listing"), F.col("w")).otherwise(0))
@@ -133,58 +133,68 @@ def approx_dataset_overview(obs: DataFrame, loc: DataFrame, rsd: float = 0.01) -
     )
 
 
-def _entry(section: str, key, value) -> list:
-    return [F.lit(section).alias("section"), key.cast("string").alias("key"),
-            F.to_json(value).alias("value")]
+def _quoted(text: Column) -> Column:
+    """Text as a JSON string."""
+    in_array = F.to_json(F.array(text))
+    return F.substr(in_array, F.lit(2), F.length(in_array) - 2)
+
+
+def _plain_number(value: Column) -> Column:
+    """A number of at most two decimals, with at least one and no exponent."""
+    return F.regexp_replace(value.cast("decimal(38,2)").cast("string"), r"(\.\d)0$", "$1")
+
+
+def _object(**members: Column) -> Column:
+    """A JSON object of members that are JSON already."""
+    parts = [F.concat(F.lit(f'"{name}":'), value) for name, value in members.items()]
+    return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
+
+
+def _entry(section: str, key: Column, value: Column) -> list[Column]:
+    return [F.lit(section).alias("section"), key.cast("string").alias("key"), value.cast("string").alias("value")]
 
 
 def summary_document(monthly: DataFrame, counts: DataFrame, threshold: int = WARM_THRESHOLD,
-                     generated_at: str = "Today", top_n: int = 5) -> DataFrame:
-    """The dashboard document as entries ``(section, key, value)``.
+                     generated_at: str = "Today", top_n: int = 5, first_seen: Column | None = None) -> DataFrame:
+    """The dashboard document as entries ``(section, key, value)``; values are JSON.
 
     Sections: ``peakSeasonality`` (one entry per district), ``topDistricts``
     (one per rank), ``temperatureAnalysis`` (``overall`` and one per year),
     ``extremeWeather`` (one per district: its year -> count map over the dense
-    grid) and ``meta``. Produces no entry when ``monthly`` is empty.
+    grid) and ``meta`` (one per figure). Produces no entry when ``monthly`` is empty.
+    Ties between months or districts go to the lowest ``first_seen``, a column of ``monthly``.
     """
-    peak = peak_precipitation_month(monthly).select(*_entry(
+    peak = peak_precipitation_month(monthly, first_seen).select(*_entry(
         "peakSeasonality", F.col("district"),
-        F.struct(F.col("district"), F.col("month_name").alias("month"),
-                 F.col("average_precipitation").alias("averagePrecipitation")),
+        _object(district=_quoted(F.col("district")), month=_quoted(F.col("month_name")),
+                averagePrecipitation=_plain_number(F.col("average_precipitation"))),
     ))
-    top = wettest_districts(monthly, top_n)
-    top = top.select(
-        F.row_number().over(
-            Window.orderBy(F.col("total_precipitation_hours").desc(), F.col("district").asc())
-        ).alias("rank"),
-        "district",
-        "total_precipitation_hours",
-    ).select(*_entry(
+    top = ranked_wettest_districts(monthly, top_n, first_seen).select(*_entry(
         "topDistricts", F.col("rank"),
-        F.struct(F.col("district").alias("label"),
-                 F.col("total_precipitation_hours").cast("double").alias("data")),
+        _object(label=_quoted(F.col("district")), data=_plain_number(F.col("total_precipitation_hours"))),
     ))
     overall = warm_month_share(monthly, threshold).select(*_entry(
         "temperatureAnalysis", F.lit("overall"),
-        F.struct(F.col("above_threshold").alias("aboveThreshold"),
-                 F.col("below_threshold").alias("belowThreshold")),
+        _object(aboveThreshold=_plain_number(F.col("above_threshold")),
+                belowThreshold=_plain_number(F.col("below_threshold"))),
     ))
     by_year = warm_month_share_by_year(monthly, threshold).select(*_entry(
-        "temperatureAnalysis", F.col("year"), F.struct(F.col("above_threshold").alias("aboveThreshold")),
-    ))
-    grid = extreme_days_matrix(counts)
-    extreme = grid.groupBy("city_name").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct(
-            F.col("event_year").cast("string"), F.col("extreme_event_days")
-        )))).alias("years")
-    ).select(*_entry("extremeWeather", F.col("city_name"), F.struct(F.col("years"))))
-    meta = monthly.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0).select(*_entry(
-        "meta", F.lit("meta"),
-        F.struct(F.col("n").cast("bigint").alias("totalRecords"),
-                 F.lit(threshold).cast("int").alias("tempThreshold"),
-                 F.lit(generated_at).alias("generatedAt")),
-    ))
+        "temperatureAnalysis", F.col("year"), _plain_number(F.col("above_threshold"))))
+    years = F.array_sort(F.collect_list(F.struct("event_year", "extreme_event_days")))
+    extreme = extreme_days_matrix(counts).groupBy("city_name").agg(F.to_json(F.map_from_entries(years)).alias("years"))
+    extreme = extreme.select(*_entry("extremeWeather", F.col("city_name"), F.col("years")))
+    figures = F.create_map(
+        F.lit("totalRecords"), F.col("n").cast("string"), F.lit("tempThreshold"), F.lit(str(threshold)),
+        F.lit("generatedAt"), _quoted(F.lit(generated_at)))
+    meta = monthly.agg(F.count(F.lit(1)).alias("n")).select(F.explode(figures).alias("key", "value"))
+    meta = meta.select(*_entry("meta", F.col("key"), F.col("value")))
     entries = peak.unionByName(top).unionByName(overall).unionByName(by_year) \
         .unionByName(extreme).unionByName(meta)
     # An empty summary produces no document at all.
     return entries.where(monthly.exists())
+
+
+def document_lines(entries: DataFrame) -> DataFrame:
+    """Each entry as one line of JSON, its value a JSON value and not text."""
+    return entries.select(_object(
+        section=_quoted(F.col("section")), key=_quoted(F.col("key")), value=F.col("value")).alias("line"))

@@ -12,7 +12,7 @@ None of these sorts or ranks the full table in one partition:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.dates import strict_mdy
@@ -195,30 +195,27 @@ def month_name(month_col: str = "month"):
     return F.date_format(F.make_date(F.lit(2000), F.col(month_col), F.lit(1)), "MMMM")
 
 
-def peak_precipitation_month(monthly: DataFrame) -> DataFrame:
+def peak_precipitation_month(monthly: DataFrame, first_seen: Column | None = None) -> DataFrame:
     """Per district, the calendar month with the highest average monthly total.
 
     Input is the district-month summary (rounded totals); NULL districts are left
-    out. Ties go to the month whose earliest district-month comes first by year,
-    then by month compared as text. The average is shown to 2 decimals.
+    out. Ties go to the month with the lowest ``first_seen``: by default its earliest
+    year, then the month compared as text. The average is shown to 2 decimals.
     """
+    if first_seen is None:
+        first_seen = F.struct("year", F.col("month").cast("string"))
     per_month = (
         monthly.where(F.col("district").isNotNull())
         .groupBy("district", "month")
         .agg(
             F.sum("total_precipitation_hours").alias("s"),
             F.count(F.lit(1)).alias("c"),
-            F.min("year").alias("first_year"),
+            F.min(first_seen).alias("first_seen"),
         )
     )
     best = per_month.groupBy("district").agg(
         F.min(F.struct(
-            (-(F.col("s").cast("double") / F.col("c"))).alias("neg_mean"),
-            F.col("first_year"),
-            F.col("month").cast("string").alias("month_text"),
-            F.col("month"),
-            F.col("s"),
-            F.col("c"),
+            (-(F.col("s").cast("double") / F.col("c"))).alias("neg_mean"), "first_seen", "month", "s", "c",
         )).alias("b")
     )
     return best.select(
@@ -228,11 +225,23 @@ def peak_precipitation_month(monthly: DataFrame) -> DataFrame:
     )
 
 
-def wettest_districts(monthly: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` districts with the most precipitation hours (sum of rounded monthly totals)."""
+def ranked_wettest_districts(monthly: DataFrame, n: int = 5, first_seen: Column | None = None) -> DataFrame:
+    """The ``n`` districts with the most precipitation hours (sum of rounded monthly totals), by rank.
+
+    Ties go to the district with the lowest ``first_seen``, by default its name.
+    """
+    first_seen = F.col("district") if first_seen is None else first_seen
     totals = (
         monthly.where(F.col("district").isNotNull())
         .groupBy("district")
-        .agg(F.sum("total_precipitation_hours").cast("bigint").alias("total_precipitation_hours"))
+        .agg(F.sum("total_precipitation_hours").cast("bigint").alias("total_precipitation_hours"),
+             F.min(first_seen).alias("first_seen"))
     )
-    return totals.orderBy(F.col("total_precipitation_hours").desc(), F.col("district").asc()).limit(n)
+    order = [F.col("total_precipitation_hours").desc(), F.col("first_seen").asc()]
+    top = totals.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "district", "total_precipitation_hours")
+
+
+def wettest_districts(monthly: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` districts with the most precipitation hours, without their ranks."""
+    return ranked_wettest_districts(monthly, n).drop("rank")

@@ -23,7 +23,7 @@ def dry_runs(obs: DataFrame) -> DataFrame:
 
     A dry day has ``precipitation_hours`` equal to 0 (NULL or NaN is not dry).
     """
-    current = merge_deliveries(None, obs)
+    current = merge_deliveries(None, obs, ["precipitation_hours"])
     dry = current.where(is_present("precipitation_hours") & (F.col("precipitation_hours") == 0))
     dry = dry.select("location_id", "obs_date", F.year("obs_date").alias("year"))
     w = Window.partitionBy("location_id", "year").orderBy("obs_date")

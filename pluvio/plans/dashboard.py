@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pluvio.operators import dashboard, rankings, summaries
 from pluvio.session import ensure_checkpoint_dir, fresh_folder
@@ -75,12 +76,17 @@ def dashboard_summary_from_observations(spark: SparkSession, data_dir: str) -> D
 def export_dashboard_summary(report_lines: DataFrame, extreme_lines: DataFrame, output: str,
                              generated_at: str = "Today") -> DataFrame:
     """Dashboard job: the summary document from the report sentences and the extreme-day
-    export, written as JSON lines (one entry per line) to ``output``."""
+    export, written as JSON lines (one entry per line) to ``output`` in place of earlier output.
+
+    Report rows with an impossible month are left out. Ties go to what the report names first.
+    """
     ensure_checkpoint_dir(report_lines.sparkSession)
-    monthly = lines.parse_monthly_report(report_lines).checkpoint()
+    report = lines.parse_monthly_report(report_lines, keep_position=True)
+    monthly = report.where(F.col("month").between(1, 12)).checkpoint()
     counts = lines.read_extreme_counts(extreme_lines).checkpoint()
-    doc = dashboard.summary_document(monthly, counts, generated_at=generated_at).checkpoint()
-    sinks.write_json(doc, output)
+    doc = dashboard.summary_document(
+        monthly, counts, generated_at=generated_at, first_seen=F.col("line_no")).checkpoint()
+    sinks.write_text_lines(dashboard.document_lines(doc), "line", output, mode="overwrite")
     return doc
 
 

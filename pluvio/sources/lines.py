@@ -15,7 +15,7 @@ Two families of parsing exist, because the jobs that consume the feeds differ:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,7 +124,25 @@ def read_location_file(location_lines: DataFrame) -> DataFrame:
     return body.select(*_typed_from_csv(line, LOCATION_SCHEMA))
 
 
-def line_fields(lines: DataFrame, drop_trailing_empty: bool = True) -> DataFrame:
+def _exported_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Whole lines of delimited files, without each file's header line and blank lines."""
+    reader = spark.read.schema("line string").option("header", True).option("enforceSchema", True)
+    # Neither this separator nor a quote takes a line apart here.
+    whole = reader.option("sep", "\u0001").option("quote", "").option("lineSep", "\n").option("maxCharsPerColumn", -1)
+    return whole.csv(path).select(_without_trailing_cr(F.col("line")).alias("line"))
+
+
+def scan_observation_files(spark: SparkSession, path: str) -> DataFrame:
+    """``read_observation_file`` over the comma-separated files themselves."""
+    return _exported_lines(spark, path).select(*_typed_from_csv(F.col("line"), OBSERVATION_SCHEMA))
+
+
+def scan_location_files(spark: SparkSession, path: str) -> DataFrame:
+    """``read_location_file`` over the comma-separated files themselves."""
+    return _exported_lines(spark, path).select(*_typed_from_csv(F.col("line"), LOCATION_SCHEMA))
+
+
+def line_fields(lines: DataFrame) -> DataFrame:
     """Trimmed line, header flag and plain comma fields, as the line jobs read them."""
     trimmed = trim_control("line")
     # Trimming only removes spaces and control characters, so the header words
@@ -132,7 +150,7 @@ def line_fields(lines: DataFrame, drop_trailing_empty: bool = True) -> DataFrame
     return lines.select(
         "*",
         is_header_like("line").alias("is_header"),
-        split_fields(trimmed, ",", drop_trailing_empty).alias("fields"),
+        split_fields(trimmed, ",").alias("fields"),
     )
 
 
@@ -140,11 +158,11 @@ def station_lookup(location_lines: DataFrame) -> DataFrame:
     """Station id text to district name, as the line-oriented jobs use it.
 
     Lines are trimmed; header-like lines and lines with fewer than 8 comma
-    fields are skipped. The id is field 0 trimmed, kept as text (``007`` and
+    fields, empty ones at the end not counted, are skipped. The id is field 0 trimmed, kept as text (``007`` and
     ``7`` differ); the name is field 7 trimmed. For an id on several lines the
     highest ``line_no`` wins; if that line's name is empty the id is absent.
     """
-    f = line_fields(location_lines, drop_trailing_empty=False)
+    f = line_fields(location_lines)
     f = f.where(~F.col("is_header") & (F.size("fields") >= 8))
     rows = f.select(
         F.trim(F.get(F.col("fields"), 0)).alias("location_id"),
@@ -222,13 +240,13 @@ REPORT_PATTERN = (
 )
 
 
-def parse_monthly_report(report_lines: DataFrame) -> DataFrame:
+def parse_monthly_report(report_lines: DataFrame, keep_position: bool = False) -> DataFrame:
     """Monthly district sentences back into typed district-month rows.
 
     A line counts when the sentence appears anywhere in it with single spaces;
     the district is all text before it, trimmed (multi-word names stay whole).
     Other lines, such as truncated sentences or log lines, are skipped.
-    Repeated lines give repeated rows.
+    Repeated lines give repeated rows. ``keep_position`` adds each sentence's ``line_no``.
     """
     line = F.col("line")
 
@@ -242,6 +260,7 @@ def parse_monthly_report(report_lines: DataFrame) -> DataFrame:
         part(3).try_cast("double").alias("mean_temperature"),
         part(4).try_cast("int").alias("month"),
         part(5).try_cast("int").alias("year"),
+        *(["line_no"] if keep_position else []),
     )
 
 

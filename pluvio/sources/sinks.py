@@ -1,4 +1,4 @@
-"""Writers: report text, delimited exports, JSON documents and versioned tables.
+"""Writers: report text, delimited exports and versioned tables.
 
 A *versioned table* is a folder of complete snapshots, ``<base>/version=<n>``,
 each written by one Spark job and marked complete by the job's ``_SUCCESS``
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pluvio.session import fresh_folder, join_path
 
 
-def write_text_lines(df: DataFrame, column: str, path: str) -> None:
-    """One value per line, no key; fails if ``path`` already exists."""
-    df.select(column).write.mode("errorifexists").text(path)
+def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
+    """One value per line, no key; fails if ``path`` already exists, unless ``mode`` says otherwise."""
+    df.select(column).write.mode(mode).text(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True,
@@ -25,11 +25,6 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Tru
     df.write.mode(mode).option("header", header).option("sep", sep).csv(path)
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    """JSON lines, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").json(path)
-
-
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """The same rows, written once to the cluster's shared folder and read back.
 

@@ -1,10 +1,10 @@
 """Merging deliveries: latest load wins, ties by table order, batches equal one load."""
 
 import datetime as dt
+from pathlib import Path
 
 from helpers import obs_frame
 from pluvio.operators import deliveries
-from pluvio.sources.sinks import read_latest
 
 NAN = float("nan")
 T1, T2 = dt.datetime(2020, 1, 1), dt.datetime(2020, 2, 1)
@@ -51,5 +51,27 @@ def test_batches_and_reloads_give_the_same_table(spark, scratch):
     # A restart re-runs batch 2, and an old delivery arrives again as batch 3.
     deliveries.apply_delivery(spark, first, table, quarantine, batch_id=2)
     deliveries.apply_delivery(spark, second, table, quarantine, batch_id=3)
-    assert merged_rows(read_latest(spark, table)) == once
+    assert merged_rows(deliveries.read_merged(spark, table)) == once
     assert spark.read.parquet(f"{quarantine}/version=2").count() == 2
+
+
+def test_a_delivery_rewrites_only_its_own_months(spark, scratch):
+    def day(text, code):
+        return dict(location_id=1, date_str=text, weather_code=code, ingested_at=T1)
+
+    table, quarantine = f"{scratch}/table", f"{scratch}/quarantine"
+    deliveries.apply_delivery(spark, obs_frame(spark, [day("1/5/2010", 1), day("2/5/2010", 2)]), table, quarantine, 0)
+    second = deliveries.apply_delivery(spark, obs_frame(spark, [day("2/6/2010", 3)]), table, quarantine, 1)
+    written = sorted(p.name for p in Path(table, "rows", "version=1").glob("part_month=*"))
+    assert written == ["part_month=201002"]
+    assert [r[2] for r in merged_rows(second)] == [1, 2, 3]
+    # A delivery without a usable row leaves the table as it is.
+    third = deliveries.apply_delivery(spark, obs_frame(spark, [day("none", 4)]), table, quarantine, 2)
+    assert merged_rows(third) == merged_rows(second) == merged_rows(deliveries.read_merged(spark, table))
+
+
+def test_fewer_columns_give_the_same_winners(spark):
+    rows = sample(spark)
+    whole = deliveries.merge_deliveries(None, rows).select("location_id", "obs_date", "weather_code")
+    part = deliveries.merge_deliveries(None, rows, ["weather_code"])
+    assert sorted(map(tuple, part.collect())) == sorted(map(tuple, whole.collect()))

@@ -82,9 +82,9 @@ def test_dashboard_sections_agree_with_the_standalone_metrics(spark, odd_dir):
     assert doc["temperatureAnalysis"]["overall"] == {
         "aboveThreshold": overall.above_threshold, "belowThreshold": overall.below_threshold}
     for r in dashboard.warm_month_share_by_year(monthly).collect():
-        assert doc["temperatureAnalysis"][str(r.year)]["aboveThreshold"] == r.above_threshold
+        assert doc["temperatureAnalysis"][str(r.year)] == r.above_threshold
 
     grid = dashboard.extreme_days_matrix(counts).collect()
     for r in grid:
-        assert doc["extremeWeather"][r.city_name]["years"][str(r.event_year)] == r.extreme_event_days
-    assert doc["meta"]["meta"]["totalRecords"] == monthly.count()
+        assert doc["extremeWeather"][r.city_name][str(r.event_year)] == r.extreme_event_days
+    assert doc["meta"]["totalRecords"] == monthly.count()

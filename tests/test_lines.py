@@ -178,6 +178,11 @@ def test_station_ids_compare_as_text(spark):
     assert got == [("007", "Alder"), ("7", "Cedar")]
 
 
+def test_a_line_ending_in_an_empty_name_leaves_the_earlier_name(spark):
+    texts = ["location_id,a,b,c,d,e,f,city_name", "1,0,0,0,0,z,z,Alder", "1,0,0,0,0,z,z,", "2,0,0,0,0,z,z,Birch", "2,0,0,0,0,z,z, ,x"]
+    assert [tuple(r) for r in L.station_lookup(lines_frame(spark, texts)).collect()] == [("1", "Alder")]
+
+
 def test_inferred_reader_maps_unit_headers(spark, scratch):
     from pluvio.sources.inferred import canonical_columns, read_inferred
     path = f"{scratch}/export"
@@ -217,7 +222,7 @@ def brute_force_report(spark, obs_texts, loc_rows):
     names = {}
     for line_no, text in sorted(loc_rows):
         t = java_trim(text)
-        f = t.split(",") if t else []
+        f = t.rstrip(",").split(",") if t.rstrip(",") else []
         if any(w in t for w in ("location_id", "date", "temperature", "precipitation")) or len(f) < 8:
             continue
         names[f[0].strip()] = f[7].strip()

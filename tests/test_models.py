@@ -125,3 +125,19 @@ def test_scoring_laws(spark, model_dir, fitted):
     per_row = twice.groupBy("row_hash", "model").agg(
         F.countDistinct("prediction").alias("k"), F.count(F.lit(1)).alias("n"))
     assert per_row.where("k <> 1").count() == 0
+
+
+def test_modelling_rows_and_low_profile_by_hand(spark):
+    def row(text, et, hours=2.0, sunshine=100.0, wind=10.0):
+        return dict(location_id=1, date_str=text, et0_fao_evapotranspiration=et, precipitation_hours=hours,
+                    sunshine_duration=sunshine, wind_speed_10m_max=wind)
+
+    rows = et.modelling_rows(obs_frame(spark, [
+        row("5/1/2010", 1.0), row("5/31/2011", 1.4, hours=4.0, wind=20.0), row("5/2/2010", 1.5),
+        row("4/30/2010", 1.0), row("6/1/2010", 1.0), row("5/3/2010", None), row("5/4/2010", 1.0, hours=float("nan")),
+        row("5/32/2010", 1.0),
+    ]))
+    assert sorted(r.date_str for r in rows.collect()) == ["5/1/2010", "5/2/2010", "5/31/2011"]
+    assert tuple(et.low_target_profile(rows).first()) == (2, 3.0, 100.0, 15.0)
+    hours = et.feature_statistics(rows).where("column_name = 'precipitation_hours'").first()
+    assert (hours["count"], round(hours["mean"], 9), round(hours["stddev"], 9)) == (3, 2.666666667, 1.154700538)

@@ -5,10 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.errors import AnalysisException
 
-from helpers import obs_frame
-from pluvio.plans import exports
+from helpers import obs_frame, rows_of
+from pluvio.plans import dashboard, exports
 from pluvio.schema import OBSERVATION_SCHEMA
-from pluvio.sources import sinks, tables
+from pluvio.sources import lines, sinks, tables
 
 
 def test_observation_csv_round_trip(spark, scratch):
@@ -80,3 +80,41 @@ def test_day_first_export_has_header_and_all_columns(spark, scratch):
     back = spark.read.option("header", True).csv(out)
     assert back.columns == [f.name for f in obs.schema.fields] + ["date_DMY"]
     assert back.first().date_DMY == "01/05/2010"
+
+
+def test_dashboard_document_file_is_plain_json(spark, scratch):
+    import json
+
+    report = spark.createDataFrame([
+        (1, 'The "Old" Town had a total precipitation of 12 hours with a mean temperature of 26 for 2nd month (Year: 2010)'),
+        (2, "Alder had a total precipitation of 12 hours with a mean temperature of -1 for 1st month (Year: 2010)"),
+        (3, "Alder had a total precipitation of 99 hours with a mean temperature of 20 for 13th month (Year: 2010)"),
+    ], "line_no bigint, line string")
+    extreme = spark.createDataFrame(
+        [(1, "city\tyear\tdays"), (2, "Alder\t2009\t3"), (3, "Birch\t2010\t1")], "line_no bigint, line string")
+    for _ in range(2):  # the second run replaces the first one's output
+        dashboard.export_dashboard_summary(report, extreme, f"{scratch}/document")
+    entries = [json.loads(r.value) for r in spark.read.text(f"{scratch}/document").collect()]
+    got = {(e["section"], e["key"]): e["value"] for e in entries}
+    assert len(entries) == len(got) == 11
+    assert got["topDistricts", "1"] == {"label": 'The "Old" Town', "data": 12.0}  # named first in the report
+    assert got["peakSeasonality", "Alder"] == {"district": "Alder", "month": "January", "averagePrecipitation": 12.0}
+    assert got["temperatureAnalysis", "2010"] == 50.0
+    assert got["extremeWeather", "Birch"] == {"2009": 0, "2010": 1}
+    assert got["meta", "totalRecords"] == 2
+
+
+def test_tables_over_delimited_files_hold_the_scanned_rows(spark, scratch):
+    station = "id,lat,lon,h,utc,tz,abbr,name"
+    texts = [station, "1, 7.5 ,80,3,19800,Asia/Somewhere,+05,Alder\r", "", 'x,,1d,4.5,1.5,"a, b",,', "2,NaN", station]
+    scratch_lines = spark.createDataFrame(list(enumerate(texts)), "line_no bigint, line string")
+    scratch_lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.text(f"{scratch}/stations")
+    observations = spark.createDataFrame([("id,date",), ("7,1/2/2010,3",)], "line string")
+    observations.coalesce(1).write.text(f"{scratch}/observations")
+    for _ in range(2):
+        report = exports.register_delimited_tables(spark, f"{scratch}/observations", f"{scratch}/stations")
+        filled = {(r.table_name, r.col_name): (r.position, r.data_type, r.row_count, r.filled) for r in report.collect()}
+    assert rows_of(spark.table("weather_locations_text")) == rows_of(lines.read_location_file(scratch_lines))
+    assert filled["weather_locations_text", "latitude"] == (2, "double", 4, 2)
+    assert filled["weather_observations_text", "weather_code"] == (3, "int", 1, 1)
+    assert len(filled) == 29

@@ -50,8 +50,7 @@ def test_stream_survives_restart_and_counts_late_rows(spark, scratch):
 
 
 def test_delivery_merge_stream_restarts_without_loss(spark, scratch):
-    from pluvio.operators.deliveries import merge_deliveries
-    from pluvio.sources.sinks import read_latest
+    from pluvio.operators.deliveries import merge_deliveries, read_merged
     from pluvio.streaming.deliveries import start_delivery_merge
 
     landing, table, quarantine, ckpt = (f"{scratch}/{n}" for n in ("landing", "table", "q", "ckpt"))
@@ -75,5 +74,5 @@ def test_delivery_merge_stream_restarts_without_loss(spark, scratch):
     second.coalesce(1).write.mode("append").parquet(landing)
     run()
     want = rows_of(merge_deliveries(None, first.unionByName(second)))
-    assert rows_of(read_latest(spark, table)) == want
+    assert rows_of(read_merged(spark, table)) == want
     assert spark.read.parquet(quarantine).count() == 2

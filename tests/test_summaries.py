@@ -202,8 +202,9 @@ def test_summary_document_sections(spark):
     doc = {(r.section, r.key): r.value for r in dashboard.summary_document(m, counts).collect()}
     assert doc[("temperatureAnalysis", "overall")] == '{"aboveThreshold":50.0,"belowThreshold":50.0}'
     assert doc[("topDistricts", "1")] == '{"label":"A","data":10.0}'
-    assert doc[("extremeWeather", "A")] == '{"years":{"2010":2,"2011":0}}'
-    assert doc[("meta", "meta")] == '{"totalRecords":2,"tempThreshold":25,"generatedAt":"Today"}'
+    assert doc[("extremeWeather", "A")] == '{"2010":2,"2011":0}'
+    assert {k: v for (section, k), v in doc.items() if section == "meta"} == {
+        "totalRecords": "2", "tempThreshold": "25", "generatedAt": '"Today"'}
     assert dashboard.summary_document(monthly_frame(spark, []), counts).count() == 0
 
 
