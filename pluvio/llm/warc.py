@@ -25,6 +25,8 @@ from pluvio.sources.sinks import stored
 MAGIC = b"\x1f\x8b\x08"
 #: An empty gzip member. It stands between records, where Spark's text writer wants a separator.
 EMPTY_MEMBER = MAGIC + bytes([0, 0, 0, 0, 0, 0, 3, 3, 0, 0, 0, 0, 0, 0, 0, 0, 0])
+#: Much faster than the usual level 6, for archives about 3 % larger.
+COMPRESSION = 3
 #: Shorter payloads are always written whole.
 REVISIT_BYTES = 1000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -46,7 +48,7 @@ def _member(page_id: int, url: str | None, payload: bytes, sha1: str, refers_to:
         ("WARC-Payload-Digest", "sha1:" + base64.b32encode(bytes.fromhex(sha1)).decode()),
         ("Content-Type", "application/http;msgtype=response"), ("Content-Length", str(len(content)))]
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers) + "\r\n"
-    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(COMPRESSION, zlib.DEFLATED, 31)
     return packer.compress(head.encode() + content + b"\r\n\r\n") + packer.flush()
 
 
