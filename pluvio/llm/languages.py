@@ -24,6 +24,8 @@ NOT_LETTERS = text.separators((0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 #: Longest piece considered, and longest run of bytes taken as one word.
 PIECE_BYTES, WORD_BYTES = 8, 48
+#: Bytes after which a word's sums are scaled up again, long before they are too small for a float.
+RESCALED_BYTES = 16
 #: Labelled texts that the piece probabilities are learned from, for each language.
 TRAINING_TEXTS = 1000
 SMOOTHING = 0.1
@@ -107,13 +109,20 @@ def word_scores(model: Model, data: np.ndarray, starts: np.ndarray, lengths: np.
         size, begin = lengths[chunk], starts[chunk]
         ways = np.zeros((int(size[0]) + 1, len(chunk), len(model.languages)))
         ways[0] = 1
+        scale = np.zeros((len(chunk), len(model.languages)))
         for begun in range(int(size[0])):
+            if begun and begun % RESCALED_BYTES == 0:
+                n = int(np.searchsorted(-size, -begun))
+                reached = ways[begun : begun + PIECE_BYTES, :n]
+                largest = reached.max(0)
+                reached /= largest
+                scale[:n] += np.log(largest)
             hashes = np.full(len(chunk), START_SEED if begun == 0 else 0, np.uint64)
             for end in range(begun + 1, min(begun + PIECE_BYTES, int(size[0])) + 1):
                 n = int(np.searchsorted(-size, -end, side="right"))
                 hashes = _extend(hashes[:n], text.BYTE_VALUES[data[begin[:n] + end - 1]])
                 ways[end, :n] += ways[begun, :n] * model.chances[_find(model, hashes)]
-        scores[chunk] = np.log(ways[size, np.arange(len(chunk))])
+        scores[chunk] = np.log(ways[size, np.arange(len(chunk))]) + scale
     return scores
 
 

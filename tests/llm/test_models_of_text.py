@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pluvio.llm import languages, quality
@@ -26,6 +27,16 @@ def test_word_chance_sums_all_segmentations():
         assert all(math.isclose(row[lang], math.log(total(word, lang))) for lang in (0, 1))
 
 
+def test_long_runs_without_pieces_leave_every_score_finite():
+    """Made-up texts: a long run of an emoji that no piece holds, before texts of known words."""
+    start = "\N{LOWER ONE EIGHTH BLOCK}"
+    model = languages.build_model([f"{start}one", f"{start}uno"], {"en": Counter({0: 1_000_000}), "es": Counter({1: 1_000_000})})
+    texts = ["\N{SMILING FACE WITH TEAR}" * 12, "uno uno", "one one", "\N{SMILING FACE WITH TEAR}" * 500 + " uno", "uno"]
+    found = list(languages.text_languages(model, pa.array(texts)))
+    assert [lang for lang, _ in found][1:] == ["es", "en", "es", "es"]
+    assert all(0 < score <= 1 for _, score in found)
+
+
 def test_languages_of_held_out_texts(documents, odd_docs, no_docs, vocabularies):
     path = os.path.join(vocabularies, "piece_bpe_32k.model")
     held_out = F.pmod("doc_id", F.lit(4)) == 2
