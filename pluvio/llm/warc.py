@@ -27,6 +27,12 @@ MAGIC = b"\x1f\x8b\x08"
 EMPTY_MEMBER = MAGIC + bytes([0, 0, 0, 0, 0, 0, 3, 3, 0, 0, 0, 0, 0, 0, 0, 0, 0])
 #: Much faster than the usual level 6, for archives about 3 % larger.
 COMPRESSION = 3
+#: Has Spark read files named .gz as they are, and in ranges. Hadoop takes a file's codec from
+#: the registered suffix that sorts last before the reversed file name. This one sorts between
+#: .gz and every longer name that ends in it, and fits none, so such files get no codec.
+#: The setting's name differs between Hadoop's own libraries and the shaded ones.
+UNDECODED = {"io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec"} | {
+    f"{prefix}io.compress.passthrough.extension": ".\x01.gz" for prefix in ("", "org.apache.hadoop.shaded.")}
 #: Shorter payloads are always written whole.
 REVISIT_BYTES = 1000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -154,7 +160,7 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
     that it refers to. Without `with_payload`, that column is NULL and nothing large is kept.
     """
     pieces = (
-        spark.read.option("encoding", "ISO-8859-1").option("lineSep", MAGIC.decode("latin-1")).text(folder)
+        spark.read.options(**UNDECODED).option("encoding", "ISO-8859-1").option("lineSep", MAGIC.decode("latin-1")).text(folder)
         .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("range_start"), F.col("value").cast("binary")))
     schema = pa.schema([(c.split()[0], {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}[c.split()[1]])
                         for c in PIECES.split(", ")])

@@ -6,6 +6,8 @@ import random
 import zlib
 from collections import defaultdict
 
+import pytest
+
 from pluvio.llm import chat, packing, warc
 
 
@@ -25,12 +27,13 @@ def test_archives_return_every_page(spark, scratch):
         assert bytes(row.payload) == (b"" if revisit else payload)
 
 
-def test_small_ranges_and_chance_magic_split_no_record(spark, scratch):
+@pytest.mark.parametrize("name", ["a.warc.bin", "a.warc.gz"])
+def test_small_ranges_and_chance_magic_split_no_record(spark, scratch, name):
     """Stored (uncompressed) members hold made-up payloads full of gzip's first bytes."""
     folder = os.path.join(scratch, "archive")
     os.makedirs(folder)
     sizes = [random.Random(k).randrange(10, 9000) for k in range(60)]
-    with open(os.path.join(folder, "a.warc.bin"), "wb") as file:
+    with open(os.path.join(folder, name), "wb") as file:
         for k, size in enumerate(sizes):
             body = (warc.MAGIC + bytes([0, k])) * size
             packer = zlib.compressobj(0, zlib.DEFLATED, 31)
