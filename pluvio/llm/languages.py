@@ -22,8 +22,8 @@ from pluvio.llm import text
 #: Words are runs of ASCII letters and of bytes of other characters.
 NOT_LETTERS = text.separators((0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
-#: Longest piece considered, and longest run of bytes taken as one word.
-PIECE_BYTES, WORD_BYTES = 8, 48
+#: Longest run of bytes taken as one word.
+WORD_BYTES = 48
 #: Bytes after which a word's sums are scaled up again, long before they are too small for a float.
 RESCALED_BYTES = 16
 #: Labelled texts that the piece probabilities are learned from, for each language.
@@ -39,7 +39,8 @@ START_SEED = 0x5851F42D4C957F2D
 class Model:
     """Languages, piece hashes, two tables from hash bits to piece, and a probability row per piece.
 
-    The last row is zero and stands for spans that are no piece.
+    The last row is zero and stands for spans that are no piece. `longest` is the bytes of the
+    longest piece, not counting those of white space.
     """
 
     languages: list[str]
@@ -47,6 +48,7 @@ class Model:
     tables: tuple[np.ndarray, np.ndarray]
     shifts: tuple[int, int]
     chances: np.ndarray
+    longest: int
 
 
 def _extend(hashes: np.ndarray | int, values: np.ndarray | int) -> np.ndarray | int:
@@ -67,7 +69,7 @@ def build_model(pieces: list[str], counts: dict[str, Counter]) -> Model:
     spans: dict[tuple[bool, bytes], int] = {(start, bytes([b])): -1 for start in (False, True) for b in range(256)}
     for number, piece in enumerate(pieces):
         body = piece.removeprefix(WORD_START).encode()
-        if 0 < len(body) <= PIECE_BYTES:
+        if body:
             spans[piece.startswith(WORD_START), body] = number
     hashes, unique = np.unique(np.array([_piece_hash(*span) for span in spans], np.uint64), return_index=True)
     languages = sorted(counts)
@@ -87,7 +89,8 @@ def build_model(pieces: list[str], counts: dict[str, Counter]) -> Model:
         raise ValueError("the vocabulary is too large for the piece table")
     second = np.full(1 << TABLE_BITS, none, np.int32)
     second[slots] = rest
-    return Model(languages, np.append(hashes, np.uint64(0)), (first, second), (64 - TABLE_BITS, shift), chances)
+    return Model(languages, np.append(hashes, np.uint64(0)), (first, second), (64 - TABLE_BITS, shift), chances,
+                 max(len(body) for _, body in spans if WORD_START.encode() not in body))
 
 
 def _find(model: Model, hashes: np.ndarray) -> np.ndarray:
@@ -113,12 +116,12 @@ def word_scores(model: Model, data: np.ndarray, starts: np.ndarray, lengths: np.
         for begun in range(int(size[0])):
             if begun and begun % RESCALED_BYTES == 0:
                 n = int(np.searchsorted(-size, -begun))
-                reached = ways[begun : begun + PIECE_BYTES, :n]
+                reached = ways[begun : begun + model.longest, :n]
                 largest = reached.max(0)
                 reached /= largest
                 scale[:n] += np.log(largest)
             hashes = np.full(len(chunk), START_SEED if begun == 0 else 0, np.uint64)
-            for end in range(begun + 1, min(begun + PIECE_BYTES, int(size[0])) + 1):
+            for end in range(begun + 1, min(begun + model.longest, int(size[0])) + 1):
                 n = int(np.searchsorted(-size, -end, side="right"))
                 hashes = _extend(hashes[:n], text.BYTE_VALUES[data[begin[:n] + end - 1]])
                 ways[end, :n] += ways[begun, :n] * model.chances[_find(model, hashes)]

@@ -37,6 +37,13 @@ def test_long_runs_without_pieces_leave_every_score_finite():
     assert all(0 < score <= 1 for _, score in found)
 
 
+def test_pieces_of_any_length_count():
+    start = "\N{LOWER ONE EIGHTH BLOCK}"
+    model = languages.build_model([f"{start}university", f"{start}университе"], {"a": Counter({0: 10}), "b": Counter({1: 10})})
+    assert [lang for lang, _ in languages.text_languages(model, pa.array(["university", "университет"]))] == ["a", "b"]
+    assert all(score > 0.99 for _, score in languages.text_languages(model, pa.array(["university", "университет"])))
+
+
 def test_languages_of_held_out_texts(documents, odd_docs, no_docs, vocabularies):
     path = os.path.join(vocabularies, "piece_bpe_32k.model")
     held_out = F.pmod("doc_id", F.lit(4)) == 2
