@@ -5,7 +5,8 @@ score 1. Every document is cut into overlapping passages, long enough that any i
 whole into one, and each passage is a query that must return all items above a threshold.
 As in block-max WAND, a passage is dropped when the largest weights of its words can't
 reach the threshold, then single blocks of items by the largest weights within the block;
-only what is left is scored. Retrieved items count if both question and answer occur.
+only what is left is scored. Retrieved items count if both question and answer occur, whole
+or with a few words edited.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pluvio.llm import text
 
 K1, B = 1.2, 0.75
 THRESHOLD = 0.6
-#: Least share of the question's and of the answer's word runs that a passage must hold.
+#: Least share of the question and of the answer that a passage must hold.
 OVERLAP = 0.6
 BLOCK_ITEMS = 16
 #: Characters of items in one index; more items are searched index by index.
@@ -32,10 +33,34 @@ RUN_WORDS = 5
 FOUND = "doc_id long, item_id long, first_word long, score double, question_overlap double, answer_overlap double"
 
 
+def word_edits(part: np.ndarray, words: np.ndarray) -> int:
+    """Fewest words to replace, insert or delete until the part is a stretch of `words`."""
+    place = np.arange(len(words) + 1)
+    edits = np.zeros_like(place)
+    for word in part:
+        replaced = edits[:-1] + (words != word)
+        edits = edits + 1
+        np.minimum(edits[1:], replaced, out=edits[1:])
+        edits = np.minimum.accumulate(edits - place) + place
+    return int(edits.min())
+
+
 def held_share(part: np.ndarray, words: np.ndarray) -> float:
-    """Share of a part's runs of five words (or all of a shorter part) that occur among `words`."""
+    """Share of a part that occurs among `words`: of its runs of five words, or of its words in one stretch if that is more.
+
+    An edited word breaks up to five runs, which are most or all of a short part's.
+    """
     length = min(len(part), text.SHINGLE_WORDS)
-    return float(np.isin(text.shingles(part, length), text.shingles(words, length)).mean())
+    runs = float(np.isin(text.shingles(part, length), text.shingles(words, length)).mean())
+    return runs if runs == 1 else max(runs, 1 - word_edits(part, words) / len(part))
+
+
+def holds_item(parts: tuple[np.ndarray, np.ndarray], shares: list[float], words: np.ndarray, overlap: float) -> bool:
+    """Whether enough of question and answer occurs, or the whole item but for one edited word.
+
+    An answer of a single word must occur: with another word there, only the question does.
+    """
+    return min(shares) >= overlap or min(shares) > 0 and word_edits(np.concatenate(parts), words) <= 1
 
 
 @dataclass
@@ -146,7 +171,7 @@ def contained_items(index: Index, hashes: np.ndarray, first: np.ndarray, thresho
         words = hashes[begin[p] : end[p]]
         shares = [held_share(part, words) for part in index.parts[item]]
         key = int(owner[p]), int(index.ids[item])
-        if min(shares) >= overlap and (key not in best or best[key][1] < score):
+        if (key not in best or best[key][1] < score) and holds_item(index.parts[item], shares, words, overlap):
             best[key] = int(begin[p] - first[owner[p]]), score, *shares
     return [(*key, *value) for key, value in sorted(best.items())]
 
@@ -156,8 +181,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = THRE
 
     `docs` has doc_id and text, `items` item_id and text; other columns are ignored. Case
     and punctuation don't count. Returns doc_id, item_id, the first word of the passage,
-    its score (1 if all the item's words occur) and the shares of the question's and the
-    answer's word runs in it. Texts and items that are NULL or have no words match nothing.
+    its score (1 if all the item's words occur) and the shares of the question and the
+    answer in it. Texts and items that are NULL or have no words match nothing.
     """
     items = items.filter("item_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text"))
