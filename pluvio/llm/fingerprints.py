@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from pluvio.llm import text
 from pluvio.llm.components import connected_components
-from pluvio.llm.near_duplicates import text_shingles, verified_links
+from pluvio.llm.near_duplicates import set_sums, text_shingles, verified_links
 from pluvio.sources.sinks import stored
 
 PERMUTATIONS = 128
@@ -27,6 +27,8 @@ DIGITS = 4
 #: Positions of a fingerprint that make one band.
 BAND_VALUES = 4
 
+SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, fingerprint string"
+
 
 def fingerprint(shingles: np.ndarray) -> str:
     """The fingerprint of a shingle set in hexadecimal digits, four for each permutation."""
@@ -57,28 +59,37 @@ def likeness(one: Column, other: Column) -> Column:
     return F.size(F.filter(positions, lambda k: value(one, k) == value(other, k))) / F.lit(float(PERMUTATIONS))
 
 
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [(len(s), *set_sums(s), fingerprint(s)) for s in text_shingles(batch.column(1))]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), *(pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds))],
+            [c.split()[0] for c in SIGNATURE.split(", ")])
+
+
 def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Documents of which another text is a near copy, with the smallest doc_id of their group.
 
-    Fingerprints that agree in a whole band are joined, and the documents' full shingle
-    sets must then share `percent` hundredths of their union. `docs` has a unique integer
+    Equal shingle sets count once. Fingerprints that agree in a whole band are joined, and
+    the documents' full shingle sets must then share `percent` hundredths of their union. `docs` has a unique integer
     doc_id and a text. Returns doc_id and group_id for documents in groups of two or more.
     Texts without words are nobody's copy; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    known = stored(
-        with_fingerprint(docs).select("doc_id", "fingerprint", F.size(F.split(F.trim("text"), r"\s+")).cast("long").alias("n_shingles"))
-        .filter(F.col("fingerprint") != fingerprint(np.zeros(0, np.uint64))), "fingerprints")
-    first = known.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     width = BAND_VALUES * DIGITS
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND_VALUES - 1)),
         lambda k: F.xxhash64(k, F.substring("fingerprint", k * width + 1, F.lit(width))))
+    known = stored(
+        docs.mapInArrow(_signatures, SIGNATURE).filter("n_shingles > 0")
+        .select("doc_id", "n_shingles", "set_a", "set_b", bands.alias("bands")), "signatures")
+    first = stored(known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")), "first-of-equals")
     banded = known.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
-        "doc_id", "n_shingles", F.explode(bands).alias("band"))
+        "doc_id", "n_shingles", F.explode("bands").alias("band"))
     found = connected_components(verified_links(docs, banded, percent))
     group = F.coalesce("component", "first_id")
-    grouped = known.join(first, "fingerprint").join(found, F.col("first_id") == F.col("node"), "left").select(
+    grouped = known.drop("bands").join(first, ["set_a", "set_b"]).join(found, F.col("first_id") == F.col("node"), "left").select(
         "doc_id", group.alias("group_id"))
     large = grouped.groupBy("group_id").count().filter("count > 1").select("group_id")
     return grouped.join(large, "group_id", "left_semi").select("doc_id", "group_id")

@@ -46,6 +46,11 @@ def text_shingles(column: pa.Array) -> Iterator[np.ndarray]:
             yield text.shingles(hashes[words.first[i] : words.first[i + 1]])
 
 
+def set_sums(shingles: np.ndarray) -> tuple[int, int]:
+    """Two 64-bit sums that together tell whether two shingle sets are equal."""
+    return int(shingles.sum().astype(np.int64)), int(text.mix(shingles).sum().astype(np.int64))
+
+
 def min_max(shingles: np.ndarray) -> np.ndarray:
     """The smallest and the largest value of a shingle set under each permutation."""
     low = np.full(PERMUTATIONS, np.iinfo(np.uint64).max, np.uint64)
@@ -68,8 +73,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count, one, two, keys = [], [], [], []
         for shingles in text_shingles(batch.column(1)):
             count.append(len(shingles))
-            one.append(int(shingles.sum().astype(np.int64)))
-            two.append(int(text.mix(shingles).sum().astype(np.int64)))
+            a, b = set_sums(shingles)
+            one.append(a)
+            two.append(b)
             keys.append(band_keys(min_max(shingles)).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
         ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
         bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))

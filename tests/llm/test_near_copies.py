@@ -99,3 +99,12 @@ def test_near_copies_are_the_groups_of_two_or_more(spark, odd_docs):
     found = fingerprints.near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: r.group_id for r in found.collect()} == {i: c for i, c in expected.items() if sizes.count(c) > 1}
     assert {(r.doc_id, r.group_id) for r in fingerprints.near_copies(odd_docs).collect()} == {(8, 8), (9, 8)}
+
+
+def test_near_copies_compare_every_text_of_a_fingerprint(spark):
+    """The first two texts share a fingerprint; only the second is close enough to the third."""
+    words = [f"w{i}" for i in range(2005)]
+    docs = spark.createDataFrame([(k, " ".join(words[:n])) for k, n in enumerate((2005, 2004, 1604))], "doc_id long, text string")
+    marks = {r.doc_id: r.fingerprint for r in fingerprints.with_fingerprint(docs).collect()}
+    assert marks[0] == marks[1] != marks[2]
+    assert {(r.doc_id, r.group_id) for r in fingerprints.near_copies(docs).collect()} == {(0, 0), (1, 0), (2, 0)}
