@@ -22,8 +22,10 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents in no language: those without text or letters."""
     model = languages.learn_languages(docs, vocabulary("piece_bpe_32k.model"))
+    if not model:
+        return docs.filter(languages.has_letters("text"))
     found = languages.identify_languages(docs, model)
-    return without(docs, found.filter(F.col("lang_pred") == languages.UNDETERMINED)) if model else docs
+    return without(docs, found.filter(F.col("lang_pred") == languages.UNDETERMINED))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -178,14 +178,18 @@ def learn_languages(labelled: DataFrame, vocabulary: str, texts: int = TRAINING_
     return build_model(pieces, counts) if counts else None
 
 
+def has_letters(column: str) -> Column:
+    """Whether a text holds a letter; false for NULL."""
+    return F.coalesce(F.regexp_like(column, F.lit(r"\p{L}")), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: Model | None) -> DataFrame:
     """Language of every whole text: doc_id, lang_pred and score, the language's probability.
 
     Texts that are NULL or hold no letter are `und` with score 0, and so is every text if
     there is no model. Only text decides; other columns are ignored.
     """
-    readable = F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False))
-    docs = docs.select("doc_id", F.when(readable, F.lower("text")).alias("text"))
+    docs = docs.select("doc_id", F.when(has_letters("text"), F.lower("text")).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

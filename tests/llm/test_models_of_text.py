@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pluvio.llm import languages, quality
 
 
@@ -57,6 +58,10 @@ def test_languages_of_held_out_texts(documents, odd_docs, no_docs, vocabularies)
     assert {r.lang_pred for r in languages.identify_languages(odd_docs, None).collect()} == {"und"}
 
 
+def test_texts_without_letters_are_dropped_without_labels(spark, odd_docs):
+    assert sorted(r.doc_id for r in corpus_pipeline.identify_language(spark, odd_docs, "").collect()) == [4, 5, 6, 7, 8, 9]
+
+
 def test_quality_of_held_out_texts(spark, documents, odd_docs, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
