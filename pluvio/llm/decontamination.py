@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.llm import text
+from pluvio.sources.sinks import stored
 
 K1, B = 1.2, 0.75
 THRESHOLD = 0.6
@@ -83,16 +84,32 @@ class Index:
     longest: int
 
 
-def build_index(ids: list[int], texts: list[str]) -> Index | None:
-    """Indexes items by their words; the last sentence of an item is its answer."""
+@dataclass
+class Benchmark:
+    """Number of items, their mean length, and how many items hold each word (`words` in order)."""
+
+    items: int
+    mean_words: float
+    words: np.ndarray
+    held: np.ndarray
+
+
+def item_words(body: str) -> list[np.ndarray]:
+    """Word hashes of an item's question and of its answer, the last sentence."""
+    stem, _, answer = body.strip().rstrip(".!?").rpartition(". ")
+    halves = []
+    for half in (stem, answer):
+        data = np.frombuffer(half.encode(), np.uint8)
+        found = text.find_words(data, np.array([0, len(data)]), text.PUNCTUATION)
+        halves.append(text.hash_spans(data, found.starts, found.ends))
+    return halves
+
+
+def build_index(ids: list[int], texts: list[str], whole: Benchmark | None = None) -> Index | None:
+    """Indexes items by their words. `whole` describes all items if these are only some of them."""
     entries, parts = [], []
     for body in texts:
-        stem, _, answer = body.strip().rstrip(".!?").rpartition(". ")
-        halves = []
-        for half in (stem, answer):
-            data = np.frombuffer(half.encode(), np.uint8)
-            found = text.find_words(data, np.array([0, len(data)]), text.PUNCTUATION)
-            halves.append(text.hash_spans(data, found.starts, found.ends))
+        halves = item_words(body)
         entries.append(np.concatenate(halves))
         parts.append(tuple(half if len(half) else entries[-1] for half in halves))
     order = sorted((i for i, e in enumerate(entries) if len(e)), key=lambda i: len(entries[i]))
@@ -104,8 +121,10 @@ def build_index(ids: list[int], texts: list[str]) -> Index | None:
     pairs, count = np.unique(code * len(order) + item, return_counts=True)
     code, item = pairs // len(order), pairs % len(order)
     held = np.bincount(code, minlength=len(words))
-    rarity = np.log1p((len(order) - held + 0.5) / (held + 0.5))
-    weight = rarity[code] * count * (K1 + 1) / (count + K1 * (1 - B + B * (sizes / sizes.mean())[item]))
+    whole = whole or Benchmark(len(order), sizes.mean(), words, held)
+    held = whole.held[np.searchsorted(whole.words, words)]
+    rarity = np.log1p((whole.items - held + 0.5) / (held + 0.5))
+    weight = rarity[code] * count * (K1 + 1) / (count + K1 * (1 - B + B * (sizes / whole.mean_words)[item]))
     weight /= np.bincount(item, weight)[item]
     block_pairs, to = np.unique(code * len(order) + item // BLOCK_ITEMS, return_inverse=True)
     block_weight = np.zeros(len(block_pairs))
@@ -176,6 +195,18 @@ def contained_items(index: Index, hashes: np.ndarray, first: np.ndarray, thresho
     return [(*key, *value) for key, value in sorted(best.items())]
 
 
+def _listed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's distinct words; the first row of an item also tells its length."""
+    for batch in batches:
+        for shard, body in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            words = np.concatenate(item_words(body))
+            once = np.unique(words)
+            sizes = np.where(np.arange(len(once)) == 0, len(words), 0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(once), shard, np.int64)), pa.array(once.view(np.int64)), pa.array(sizes, pa.int64())],
+                ["shard", "word", "n_words"])
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, overlap: float = OVERLAP) -> DataFrame:
     """Documents that hold a benchmark item, one row per document and item.
 
@@ -188,10 +219,20 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = THRE
         F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text"))
     shards = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // INDEX_CHARS
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
+    items = items.distinct().withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
+    if shards > 1:
+        listed = stored(items.select("shard", "text").mapInArrow(_listed_words, "shard long, word long, n_words long"), "item-words")
+        held = stored(listed.groupBy("word").agg(F.count("*").alias("held")), "word-counts")
+        count, total = listed.agg(F.count_if(F.col("n_words") > 0), F.sum("n_words")).first()
     found = docs.sparkSession.createDataFrame([], FOUND)
     for shard in range(shards):
-        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).distinct().collect()
-        index = build_index([r.item_id for r in rows], [r.text for r in rows])
+        own, whole = F.col("shard") == shard, None
+        if shards > 1 and count:
+            known = held.join(listed.filter(own).select("word").distinct(), "word", "left_semi").collect()
+            words, order = np.unique(np.array([r.word for r in known], np.int64).view(np.uint64), return_index=True)
+            whole = Benchmark(count, total / count, words, np.array([r.held for r in known], np.int64)[order])
+        rows = items.filter(own).collect()
+        index = build_index([r.item_id for r in rows], [r.text for r in rows], whole)
         if index:
             found = found.union(_search_documents(docs, index, threshold, overlap))
     return found
