@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm import decontamination, languages, licenses, near_duplicates, packing, personal_data, quality, warc
+from pluvio.llm import decontamination, filter_audit, languages, licenses, near_duplicates, packing, personal_data, quality, token_counts, warc
 from pluvio.session import fresh_folder, join_path
 
 
@@ -91,3 +91,20 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, personal_data.BASE_KINDS), F.sha2(told(base), 256).alias("base_sha256"),
         told(F.col("personal_data")).alias("spans"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than 512 tokens."""
+    counted = token_counts.with_token_counts(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in every order; the documents' files are read in four portions."""
+    docs = table(spark, folder, "documents")
+    files = -(-len(docs.inputFiles()) // 4)
+    # As a pattern, the path may name a folder or a single file.
+    stream = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", max(files, 1)).parquet(join_path(folder, "documents.parque[t]"))
+    counters = fresh_folder(spark, "filter-counters")
+    filter_audit.start_audit(stream, table(spark, folder, "labels"), counters, fresh_folder(spark, "filter-audit")).awaitTermination()
+    return filter_audit.audit_orders(spark.read.schema(filter_audit.COUNTERS).parquet(counters))
