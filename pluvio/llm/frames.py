@@ -1,10 +1,16 @@
-"""Rows of sorted Arrow batches, group by group."""
+"""Groups of rows: those of sorted Arrow batches, and the first few of each group."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+#: Parts of a group that are ranked by themselves before the group is.
+BUCKETS = 64
 
 
 def merged_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -24,3 +30,14 @@ def merged_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
             last = values[-1]
     if held:
         yield pa.Table.from_batches(held)
+
+
+def first_of_groups(df: DataFrame, keys: list[str], order: list[Column], n: int, name: str) -> DataFrame:
+    """The first `n` rows of each group, numbered from 1 in the column `name`.
+
+    Each group is ranked in parts first, so that one task never ranks a whole large group.
+    """
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(BUCKETS))
+    for parts in ([part], []):
+        df = df.withColumn(name, F.row_number().over(Window.partitionBy(*keys, *parts).orderBy(*order))).filter(F.col(name) <= n)
+    return df

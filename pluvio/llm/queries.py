@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm import decontamination, filter_audit, languages, licenses, near_duplicates, packing, personal_data, quality, token_counts, warc
+from pluvio.llm import decontamination, filter_audit, languages, licenses, near_duplicates, packing, personal_data, phrases, quality, token_counts, warc
 from pluvio.session import fresh_folder, join_path
 
 
@@ -108,3 +108,8 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     counters = fresh_folder(spark, "filter-counters")
     filter_audit.start_audit(stream, table(spark, folder, "labels"), counters, fresh_folder(spark, "filter-audit")).awaitTermination()
     return filter_audit.audit_orders(spark.read.schema(filter_audit.COUNTERS).parquet(counters))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most telling phrases of each language, with the counts of their parts."""
+    return phrases.collocations(table(spark, folder, "documents"))
