@@ -1,7 +1,7 @@
 """Phrases of two and three words that occur together more often than their parts suggest.
 
-Each task turns its share of the texts into count automata, one for each range of two-word
-prefixes. The automata of a range meet in one task, which unites them and keeps the frequent
+Words are counted first, since no phrase can hold a rare one. Each task then turns its share of
+the texts into count automata, one for each range of two-word prefixes. The automata of a range meet in one task, which unites them and keeps the frequent
 sequences. The counts of a phrase's parts then come from composing the phrases with the
 automaton of the range that their last two words belong to, and from the counts of single words.
 """
@@ -13,6 +13,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,13 @@ from pluvio.sources.sinks import stored
 PIECE_ENDS = text.separators(*((ord(c), ord(c)) for c in ".,;:!?"), (0x0A, 0x0D))
 WORD_ENDS = PIECE_ENDS | text.separators((0x20, 0x20), (0x09, 0x09))
 #: Words that a task counts in memory before it passes its automata on.
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 22
+#: Bytes of text whose words are counted at once.
+COUNTED_BYTES = 1 << 23
+#: Bits that tell frequent words from rare ones, which no phrase can hold.
+SLOTS = 1 << 26
+#: Bits of one bitmap that Spark's bitmap functions build.
+BITMAP_BITS = 1 << 15
 #: Prefix ranges for each shuffle partition. A range's automata must fit in a task's memory.
 RANGES = 4
 MIN_COUNT = 10
@@ -32,70 +39,91 @@ MIN_COUNT = 10
 INSIDE_PERCENT = 50
 UNDETERMINED = "und"
 
-SHARD = "lang string, place int, automaton binary, labels array<long>, words array<binary>, counts array<long>"
+WORDS = "lang string, label long, word binary, n long"
 AUTOMATON = "lang string, place int, automaton binary"
 ASKED = "lang string, place int, w1 long, w2 long, w3 long, a long, l long"
 FOUND = "lang string, w1 long, w2 long, w3 long, a long, l long, r long"
 
 
-class _Shard:
-    """Words of several slices of text, with whether the next word follows in the same piece."""
-
-    def __init__(self) -> None:
-        self.size, self.bytes, self.parts = 0, 0, []
-
-    def add(self, data: np.ndarray, offsets: np.ndarray, langs: list[str]) -> None:
-        words = text.find_words(data, offsets, WORD_ENDS)
-        row = np.repeat(np.arange(len(langs)), np.diff(words.first))
-        piece = np.cumsum(PIECE_ENDS[data])[words.starts]
-        follows = np.zeros(len(row), bool)
-        follows[:-1] = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1])
-        labels = np.maximum(text.hash_spans(data, words.starts, words.ends), np.uint64(1))
-        self.parts.append((labels, follows, np.array(langs, object)[row], words.starts + self.bytes, words.ends + self.bytes, data))
-        self.size += len(row)
-        self.bytes += len(data)
-
-    def rows(self, ranges: int) -> Iterator[tuple]:
-        """One row with an automaton for each language and prefix range, and one with each language's words."""
-        labels, follows, langs, starts, ends, data = map(np.concatenate, zip(*self.parts, strict=True))
-        labels, one, first = np.unique(labels, return_index=True, return_inverse=True)
-        labels, first, body = np.concatenate([[transducers.END], labels]), first + 1, data.tobytes()
-        second, third = np.zeros_like(first), np.zeros_like(first)
-        second[:-1] = np.where(follows[:-1], first[1:], 0)
-        third[:-1] = np.where(follows[:-1], second[1:], 0)
-        names, lang = np.unique(langs.astype(str), return_inverse=True)
-        for k, name in enumerate(names.tolist()):
-            own = np.flatnonzero(lang == k)
-            counts = np.bincount(first[own], minlength=len(labels))
-            used = np.flatnonzero(counts)
-            words = [body[starts[i] : ends[i]].lower() for i in one[used - 1].tolist()]
-            yield name, None, None, labels[used].view(np.int64), words, counts[used]
-            for place, automaton in transducers.build(labels, first[own], second[own], third[own], np.ones(len(own), np.int64), ranges):
-                yield name, place, transducers.dump(automaton), None, None, None
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[text.Words, np.ndarray, np.ndarray]:
+    """Words of several texts, their labels, and the number of the text that each is in."""
+    words = text.find_words(data, offsets, WORD_ENDS)
+    labels = np.maximum(text.hash_spans(data, words.starts, words.ends), np.uint64(1))
+    return words, labels, np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
 
 
 def _names(schema: str) -> list[str]:
     return [c.split()[0] for c in schema.split(", ")]
 
 
-def _shards(ranges: int):
-    kinds = [pa.string(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.int64())]
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each few megabytes of text, with their counts by language."""
+    for batch in batches:
+        names, lang = np.unique(batch.column("lang").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
+        for begin, end, data, offsets in text.slices(batch.column("text"), COUNTED_BYTES):
+            words, labels, row = _words(data, offsets)
+            body = data.tobytes()
+            for k in np.unique(lang[begin:end]).tolist():
+                own = np.flatnonzero(lang[begin:end][row] == k)
+                found, one, n = np.unique(labels[own], return_index=True, return_counts=True)
+                spans = zip(words.starts[own[one]].tolist(), words.ends[own[one]].tolist(), strict=True)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([str(names[k])] * len(found), pa.string()), pa.array(found.view(np.int64)),
+                    pa.array([body[i:j].lower() for i, j in spans], pa.binary()), pa.array(n)], _names(WORDS))
+
+
+def _frequent_labels(words: DataFrame, least: int) -> np.ndarray:
+    """A bitmap of fixed size that marks the slot of every label with at least `least` occurrences.
+
+    Rare words may share a slot with a frequent one; they then cost time, but change nothing.
+    """
+    slot = F.pmod("label", F.lit(SLOTS))
+    slots = words.filter(F.col("f") >= least).groupBy((slot / BITMAP_BITS).cast("int").alias("bucket")).agg(
+        F.bitmap_construct_agg(slot % BITMAP_BITS).alias("bits"))
+    bitmap = np.zeros((SLOTS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for row in slots.collect():
+        bitmap[row.bucket] = np.frombuffer(row.bits, np.uint8)
+    return bitmap.ravel()
+
+
+def _shards(frequent: Broadcast, ranges: int):
+    """Turns texts into count automata, one for each language and prefix range of some million words."""
+    def automata(labels: np.ndarray, follows: np.ndarray, langs: np.ndarray) -> Iterator[pa.RecordBatch]:
+        labels, first = np.unique(np.concatenate([[transducers.END], labels]), return_inverse=True)
+        first = first[1:]
+        second, third = np.zeros_like(first), np.zeros_like(first)
+        second[:-1] = np.where(follows[:-1], first[1:], 0)
+        third[:-1] = np.where(second[:-1] > 0, second[1:], 0)
+        for lang in np.unique(langs).tolist():
+            own = np.flatnonzero((langs == lang) & (first > 0) & (second > 0))
+            built = transducers.build(labels, first[own], second[own], third[own], np.ones(len(own), np.int64), ranges)
+            for some in batched(built, 64):
+                yield lang, [place for place, _ in some], [transducers.dump(x) for _, x in some]
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(shard: _Shard) -> Iterator[pa.RecordBatch]:
-            for some in batched(shard.rows(ranges), 16):
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*some, strict=True), kinds, strict=True)], _names(SHARD))
+        numbers: dict[str, int] = {}
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            names = list(numbers)
+            for lang, places, bodies in automata(*map(np.concatenate, zip(*held, strict=True))):
+                yield pa.RecordBatch.from_arrays([pa.array([names[lang]] * len(places)), pa.array(places, pa.int32()), pa.array(bodies, pa.binary())], _names(AUTOMATON))
+            held.clear()
 
-        shard = _Shard()
         for batch in batches:
-            langs = batch.column("lang").to_pylist()
+            langs = np.array([numbers.setdefault(x, len(numbers)) for x in batch.column("lang").to_pylist()], np.int32)
             for begin, end, data, offsets in text.slices(batch.column("text")):
-                shard.add(data, offsets, langs[begin:end])
-                if shard.size >= SHARD_WORDS:
-                    yield from rows(shard)
-                    shard = _Shard()
-        if shard.size:
-            yield from rows(shard)
+                words, labels, row = _words(data, offsets)
+                slots = labels.view(np.int64) % SLOTS
+                labels[frequent.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 0] = transducers.END
+                piece = np.cumsum(PIECE_ENDS[data])[words.starts]
+                follows = np.zeros(len(row), bool)
+                follows[:-1] = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1])
+                held.append((labels, follows, langs[begin:end][row]))
+                if sum(len(x[0]) for x in held) >= SHARD_WORDS:
+                    yield from passed_on()
+        if held:
+            yield from passed_on()
     return shards
 
 
@@ -160,13 +188,14 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = MIN_COUNT) -> Da
     of the language) and score; ties go to the larger a, then to the first phrase in byte order.
     """
     ranges = RANGES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = stored(docs.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), "text").mapInArrow(_shards(ranges), SHARD), "shards")
-    words = shards.filter("automaton IS NULL").select("lang", F.explode(F.arrays_zip("labels", "words", "counts")).alias("x")).groupBy(
-        "lang", F.col("x.labels").alias("label")).agg(F.min("x.words").cast("string").alias("word"), F.sum("x.counts").alias("f"))
-    words = stored(words, "words")
+    docs = docs.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), "text")
+    words = stored(
+        docs.mapInArrow(_count_words, WORDS).groupBy("lang", "label", "word").agg(F.sum("n").alias("f"))
+        .withColumn("word", F.col("word").cast("string")), "words")
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_labels(words, least))
     automata = stored(
-        shards.filter("automaton IS NOT NULL").select("lang", "place", "automaton")
-        .groupBy("lang", "place").applyInArrow(_frequent(least), AUTOMATON).filter("automaton IS NOT NULL"), "automata")
+        docs.mapInArrow(_shards(frequent, ranges), AUTOMATON).groupBy("lang", "place")
+        .applyInArrow(_frequent(least), AUTOMATON).filter("automaton IS NOT NULL"), "automata")
     asked = automata.mapInArrow(_asked(ranges), ASKED)
     found = asked.groupBy("lang", "place").cogroup(automata.groupBy("lang", "place")).applyInArrow(_composed, FOUND)
     for k in (1, 2, 3):
