@@ -24,10 +24,11 @@ PERMUTATIONS = 128
 FACTORS = text.mix(np.arange(PERMUTATIONS, dtype=np.uint64) + np.uint64(1 << 40)) | np.uint64(1)
 OFFSETS = text.mix(np.arange(PERMUTATIONS, dtype=np.uint64) + np.uint64(1 << 41))
 DIGITS = 4
-#: Positions of a fingerprint that make one band.
-BAND_VALUES = 4
+#: Positions of a fingerprint that make one band. The 25 bands miss two texts that share 80 % of
+#: their shingles once in some 20,000 times, and bring 6 % of those that share 30 % together.
+BAND_VALUES = 5
 
-SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, fingerprint string"
+SIGNATURE = "n_shingles long, set_a long, set_b long, fingerprint string"
 
 
 def fingerprint(shingles: np.ndarray) -> str:
@@ -38,16 +39,26 @@ def fingerprint(shingles: np.ndarray) -> str:
     return (text.mix(low) if len(shingles) else low).astype(">u2").tobytes().hex()
 
 
-def with_fingerprint(df: DataFrame, column: str = "text", name: str = "fingerprint") -> DataFrame:
-    """Adds the fingerprint of a text column; NULL, empty and blank texts share one fingerprint."""
-    schema = T.StructType([*df.schema.fields, T.StructField(name, T.StringType())])
+def with_signatures(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replaces text columns by their signatures, all in one pass.
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A signature holds n_shingles, set_a and set_b, which tell whether two shingle sets are
+    equal, and the fingerprint. NULL, empty and blank texts share one signature.
+    """
+    kind = T.StructType.fromDDL(SIGNATURE)
+    schema = T.StructType([T.StructField(f.name, kind) if f.name in columns else f for f in df.schema.fields])
+
+    def signatures(column: pa.Array) -> pa.Array:
+        rows = [(len(s), *set_sums(s), fingerprint(s)) for s in text_shingles(column)]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
+        return pa.StructArray.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], kind.names)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = pa.array([fingerprint(s) for s in text_shingles(batch.column(column))], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, name])
+            yield pa.RecordBatch.from_arrays(
+                [signatures(x) if name in columns else x for name, x in zip(batch.schema.names, batch.columns, strict=True)], batch.schema.names)
 
-    return df.mapInArrow(add, schema)
+    return df.mapInArrow(sign, schema)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -59,37 +70,29 @@ def likeness(one: Column, other: Column) -> Column:
     return F.size(F.filter(positions, lambda k: value(one, k) == value(other, k))) / F.lit(float(PERMUTATIONS))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [(len(s), *set_sums(s), fingerprint(s)) for s in text_shingles(batch.column(1))]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *(pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds))],
-            [c.split()[0] for c in SIGNATURE.split(", ")])
-
-
-def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
+def near_copies(docs: DataFrame, signatures: DataFrame | None = None, percent: int = 80) -> DataFrame:
     """Documents of which another text is a near copy, with the smallest doc_id of their group.
 
     Equal shingle sets count once. Fingerprints that agree in a whole band are joined, and
     the documents' full shingle sets must then share `percent` hundredths of their union. `docs` has a unique integer
-    doc_id and a text. Returns doc_id and group_id for documents in groups of two or more.
-    Texts without words are nobody's copy; other columns are ignored.
+    doc_id and a text; `signatures` has doc_id and the fields of the texts' signatures, if
+    these are known already. Returns doc_id and group_id for documents in groups of two or
+    more. Texts without words are nobody's copy; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if signatures is None:
+        signatures = stored(with_signatures(docs, ["text"]).select("doc_id", "text.*"), "signatures")
     width = BAND_VALUES * DIGITS
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND_VALUES - 1)),
         lambda k: F.xxhash64(k, F.substring("fingerprint", k * width + 1, F.lit(width))))
-    known = stored(
-        docs.mapInArrow(_signatures, SIGNATURE).filter("n_shingles > 0")
-        .select("doc_id", "n_shingles", "set_a", "set_b", bands.alias("bands")), "signatures")
+    known = signatures.filter("n_shingles > 0")
     first = stored(known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")), "first-of-equals")
     banded = known.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
-        "doc_id", "n_shingles", F.explode("bands").alias("band"))
+        "doc_id", "n_shingles", F.explode(bands).alias("band"))
     found = connected_components(verified_links(docs, banded, percent))
     group = F.coalesce("component", "first_id")
-    grouped = known.drop("bands").join(first, ["set_a", "set_b"]).join(found, F.col("first_id") == F.col("node"), "left").select(
-        "doc_id", group.alias("group_id"))
+    grouped = known.select("doc_id", "set_a", "set_b").join(first, ["set_a", "set_b"]).join(
+        found, F.col("first_id") == F.col("node"), "left").select("doc_id", group.alias("group_id"))
     large = grouped.groupBy("group_id").count().filter("count > 1").select("group_id")
     return grouped.join(large, "group_id", "left_semi").select("doc_id", "group_id")

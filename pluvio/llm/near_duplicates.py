@@ -8,7 +8,8 @@ shingle. Seven values make a band; documents that share a band are candidates.
 Groups of copies may be very large, so candidates are never listed pair by pair:
 equal sets are first reduced to one, every band names its smallest document as leader,
 and the members of a leader are compared with each other inside a task, which passes on
-only the links that hold them together.
+only the links that hold them together. Large groups are cut into blocks that each hold the
+leader; a document then goes to the other blocks only if its own didn't connect it to the leader.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.llm import text
+from pluvio.llm.bitmaps import marked, shared_bitmap
 from pluvio.llm.components import connected_components
 from pluvio.llm.frames import merged_groups
 from pluvio.sources.sinks import stored
@@ -84,17 +87,21 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingle sets as bytes, a few documents at a time."""
-    for batch in batches:
-        for begin in range(0, batch.num_rows, 200):
-            part = batch.slice(begin, 200)
-            sets = pa.array([s.tobytes() for s in text_shingles(part.column(1))], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column(0), sets], ["doc_id", "shingles"])
+def _shingle_sets(wanted: Broadcast):
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Shingle sets of the wanted documents as bytes, a few documents at a time."""
+        for batch in batches:
+            batch = batch.filter(pa.array(marked(wanted.value, batch.column(0).to_numpy())))
+            for begin in range(0, batch.num_rows, 200):
+                part = batch.slice(begin, 200)
+                found = pa.array([s.tobytes() for s in text_shingles(part.column(1))], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(0), found], ["doc_id", "shingles"])
+    return sets
 
 
-def group_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect the documents of a group exactly as all its links would.
+def group_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect the documents of a group exactly as all its links would, and which
+    documents they connect to the first.
 
     Two documents link if 100 * intersection >= percent * union. A document is compared
     only with those that it isn't connected to yet.
@@ -116,16 +123,19 @@ def group_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[t
             if group[j] != group[i]:
                 links.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
                 group[group == group[j]] = group[i]
-    return links
+    return links, group == group[0]
 
 
 def _links(percent: int):
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links within each block, and its documents that are not connected to the leader."""
         for table in merged_groups(batches, ["leader", "block"]):
-            sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]]
-            found = group_links(table["doc_id"].to_numpy(), sets, percent)
+            ids, leader = table["doc_id"].to_numpy(), table["leader"][0].as_py()
+            found, near = group_links(ids, [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]], percent)
+            apart = [(i, None) for i in ids[~near].tolist()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["low", "high"])
+                [pa.array([leader] * len(found + apart), pa.int64()), *(pa.array([x[k] for x in found + apart], pa.int64()) for k in (0, 1))],
+                ["leader", "low", "high"])
     return links
 
 
@@ -137,20 +147,27 @@ def verified_links(docs: DataFrame, bands: DataFrame, percent: int) -> DataFrame
     """
     leaders = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
     members = stored(bands.join(leaders, "band").select("leader", "doc_id", "n_shingles").distinct(), "members")
+    sets = docs.select("doc_id", "text").mapInArrow(_shingle_sets(shared_bitmap(members, "doc_id")), "doc_id long, shingles binary")
     blocks = members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    # The list of candidates grows with the documents, so it is never broadcast.
-    texts = docs.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
-    sets = texts.select("doc_id", "text").mapInArrow(_shingle_sets, "doc_id long, shingles binary")
-    own = F.pmod(F.xxhash64("doc_id"), "blocks")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (
-        members.join(blocks, "leader").withColumn("own", own).withColumn("other", other)
-        .select("leader", "doc_id", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("block"))
-        .join(sets, "doc_id")
-        .repartition("leader", "block").sortWithinPartitions("leader", "block", "doc_id")
-        .select("leader", "block", "doc_id", "shingles")
-        .mapInArrow(_links(percent), "low long, high long")
-    )
+    members = members.join(blocks, "leader").select("leader", "doc_id", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
+
+    def in_all_blocks(rows: DataFrame) -> DataFrame:
+        return rows.select("leader", "doc_id", "blocks", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+
+    def compared(rows: DataFrame) -> DataFrame:
+        return (
+            rows.join(sets, "doc_id").repartition("leader", "block").sortWithinPartitions("leader", "block", "doc_id")
+            .select("leader", "block", "doc_id", "shingles").mapInArrow(_links(percent), "leader long, low long, high long")
+        )
+
+    # The leader has the smallest doc_id of its group, so it comes first in every block.
+    placed = members.filter("doc_id != leader").unionByName(in_all_blocks(members.filter("doc_id = leader")))
+    found = stored(compared(placed), "compared")
+    apart = found.filter("high IS NULL").select("leader", F.col("low").alias("doc_id")).join(blocks.filter("blocks > 1"), "leader")
+    if not apart.isEmpty():
+        rest = placed.join(apart.select("leader").distinct(), "leader", "left_semi").unionByName(in_all_blocks(apart)).distinct()
+        found = found.unionByName(compared(rest))
+    return found.filter("high IS NOT NULL").select("low", "high")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.llm import text, transducers
+from pluvio.llm.bitmaps import marked, shared_bitmap
 from pluvio.llm.frames import first_of_groups
 from pluvio.sources.sinks import stored
 
@@ -28,10 +29,6 @@ WORD_ENDS = PIECE_ENDS | text.separators((0x20, 0x20), (0x09, 0x09))
 SHARD_WORDS = 1 << 22
 #: Bytes of text whose words are counted at once.
 COUNTED_BYTES = 1 << 23
-#: Bits that tell frequent words from rare ones, which no phrase can hold.
-SLOTS = 1 << 26
-#: Bits of one bitmap that Spark's bitmap functions build.
-BITMAP_BITS = 1 << 15
 #: Prefix ranges for each shuffle partition. A range's automata must fit in a task's memory.
 RANGES = 4
 MIN_COUNT = 10
@@ -72,20 +69,6 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array([body[i:j].lower() for i, j in spans], pa.binary()), pa.array(n)], _names(WORDS))
 
 
-def _frequent_labels(words: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of fixed size that marks the slot of every label with at least `least` occurrences.
-
-    Rare words may share a slot with a frequent one; they then cost time, but change nothing.
-    """
-    slot = F.pmod("label", F.lit(SLOTS))
-    slots = words.filter(F.col("f") >= least).groupBy((slot / BITMAP_BITS).cast("int").alias("bucket")).agg(
-        F.bitmap_construct_agg(slot % BITMAP_BITS).alias("bits"))
-    bitmap = np.zeros((SLOTS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
-    for row in slots.collect():
-        bitmap[row.bucket] = np.frombuffer(row.bits, np.uint8)
-    return bitmap.ravel()
-
-
 def _shards(frequent: Broadcast, ranges: int):
     """Turns texts into count automata, one for each language and prefix range of some million words."""
     def automata(labels: np.ndarray, follows: np.ndarray, langs: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -114,8 +97,7 @@ def _shards(frequent: Broadcast, ranges: int):
             langs = np.array([numbers.setdefault(x, len(numbers)) for x in batch.column("lang").to_pylist()], np.int32)
             for begin, end, data, offsets in text.slices(batch.column("text")):
                 words, labels, row = _words(data, offsets)
-                slots = labels.view(np.int64) % SLOTS
-                labels[frequent.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 0] = transducers.END
+                labels[~marked(frequent.value, labels)] = transducers.END
                 piece = np.cumsum(PIECE_ENDS[data])[words.starts]
                 follows = np.zeros(len(row), bool)
                 follows[:-1] = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1])
@@ -192,7 +174,7 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = MIN_COUNT) -> Da
     words = stored(
         docs.mapInArrow(_count_words, WORDS).groupBy("lang", "label", "word").agg(F.sum("n").alias("f"))
         .withColumn("word", F.col("word").cast("string")), "words")
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_labels(words, least))
+    frequent = shared_bitmap(words.filter(F.col("f") >= least), "label")
     automata = stored(
         docs.mapInArrow(_shards(frequent, ranges), AUTOMATON).groupBy("lang", "place")
         .applyInArrow(_frequent(least), AUTOMATON).filter("automaton IS NOT NULL"), "automata")
