@@ -25,15 +25,24 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Tru
     df.write.mode(mode).option("header", header).option("sep", sep).csv(path)
 
 
+#: Makes Spark delete a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """The same rows, written once to the cluster's shared folder and read back.
 
     Later steps start from files that outlive any executor, and the planner knows
-    the table's real size.
+    the table's real size. The shuffle files behind the table are deleted at once.
     """
-    path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = fresh_folder(spark, purpose), spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
