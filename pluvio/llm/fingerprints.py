@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pluvio.llm import text
 from pluvio.llm.components import connected_components
@@ -39,26 +38,23 @@ def fingerprint(shingles: np.ndarray) -> str:
     return (text.mix(low) if len(shingles) else low).astype(">u2").tobytes().hex()
 
 
-def with_signatures(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Replaces text columns by their signatures, all in one pass.
+def signatures(column: pa.Array) -> pa.StructArray:
+    """The signature of each text: n_shingles, set_a and set_b, which tell whether two shingle
+    sets are equal, and the fingerprint. NULL, empty and blank texts share one signature."""
+    rows = [(len(s), *set_sums(s), fingerprint(s)) for s in text_shingles(column)]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
+    return pa.StructArray.from_arrays(
+        [pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], [c.split()[0] for c in SIGNATURE.split(", ")])
 
-    A signature holds n_shingles, set_a and set_b, which tell whether two shingle sets are
-    equal, and the fingerprint. NULL, empty and blank texts share one signature.
-    """
-    kind = T.StructType.fromDDL(SIGNATURE)
-    schema = T.StructType([T.StructField(f.name, kind) if f.name in columns else f for f in df.schema.fields])
-
-    def signatures(column: pa.Array) -> pa.Array:
-        rows = [(len(s), *set_sums(s), fingerprint(s)) for s in text_shingles(column)]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
-        return pa.StructArray.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], kind.names)
 
+def with_signature(docs: DataFrame) -> DataFrame:
+    """doc_id and the fields of each text's signature."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [signatures(x) if name in columns else x for name, x in zip(batch.schema.names, batch.columns, strict=True)], batch.schema.names)
+            signed = signatures(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *signed.flatten()], ["doc_id", *(f.name for f in signed.type)])
 
-    return df.mapInArrow(sign, schema)
+    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {SIGNATURE}")
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -70,23 +66,23 @@ def likeness(one: Column, other: Column) -> Column:
     return F.size(F.filter(positions, lambda k: value(one, k) == value(other, k))) / F.lit(float(PERMUTATIONS))
 
 
-def near_copies(docs: DataFrame, signatures: DataFrame | None = None, percent: int = 80) -> DataFrame:
+def near_copies(docs: DataFrame, signed: DataFrame | None = None, percent: int = 80) -> DataFrame:
     """Documents of which another text is a near copy, with the smallest doc_id of their group.
 
     Equal shingle sets count once. Fingerprints that agree in a whole band are joined, and
     the documents' full shingle sets must then share `percent` hundredths of their union. `docs` has a unique integer
-    doc_id and a text; `signatures` has doc_id and the fields of the texts' signatures, if
-    these are known already. Returns doc_id and group_id for documents in groups of two or
+    doc_id and a text; `signed` has doc_id and the fields of the texts' signatures, if these
+    are known already. Returns doc_id and group_id for documents in groups of two or
     more. Texts without words are nobody's copy; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    if signatures is None:
-        signatures = stored(with_signatures(docs, ["text"]).select("doc_id", "text.*"), "signatures")
+    if signed is None:
+        signed = stored(with_signature(docs), "signatures")
     width = BAND_VALUES * DIGITS
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND_VALUES - 1)),
         lambda k: F.xxhash64(k, F.substring("fingerprint", k * width + 1, F.lit(width))))
-    known = signatures.filter("n_shingles > 0")
+    known = signed.filter("n_shingles > 0")
     first = stored(known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")), "first-of-equals")
     banded = known.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
         "doc_id", "n_shingles", F.explode(bands).alias("band"))

@@ -84,7 +84,7 @@ def test_fingerprints_estimate_overlap(spark):
     words = [f"w{i}" for i in range(900)]
     bodies = [" ".join(words[:600]), " ".join(words[200:800]), " ".join(words[:600]).upper(), None, ""]
     df = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, text string")
-    df = fingerprints.with_signatures(df, ["text"]).select("doc_id", "text.fingerprint")
+    df = fingerprints.with_signature(df)
     found = {r.doc_id: r.fingerprint for r in df.collect()}
     assert found[0] == found[2] and found[3] == found[4] != found[0]
     one, other = (np.array(re.findall("....", found[i])) for i in (0, 1))
@@ -106,6 +106,6 @@ def test_near_copies_compare_every_text_of_a_fingerprint(spark):
     """The first two texts share a fingerprint; only the second is close enough to the third."""
     words = [f"w{i}" for i in range(2005)]
     docs = spark.createDataFrame([(k, " ".join(words[:n])) for k, n in enumerate((2005, 2004, 1604))], "doc_id long, text string")
-    marks = {r.doc_id: r.text.fingerprint for r in fingerprints.with_signatures(docs, ["text"]).collect()}
+    marks = {r.doc_id: r.fingerprint for r in fingerprints.with_signature(docs).collect()}
     assert marks[0] == marks[1] != marks[2]
     assert {(r.doc_id, r.group_id) for r in fingerprints.near_copies(docs).collect()} == {(0, 0), (1, 0), (2, 0)}
