@@ -15,15 +15,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pluvio.llm import text
+from pluvio.llm.frames import first_of_groups
 
 #: Words are runs of ASCII letters and of bytes of other characters.
 NOT_LETTERS = text.separators((0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
-#: Longest run of bytes taken as one word.
-WORD_BYTES = 48
+#: Longest word, in bytes, that is scored together with others; longer runs are scored one by one.
+SHARED_BYTES = 4096
 #: Bytes after which a word's sums are scaled up again, long before they are too small for a float.
 RESCALED_BYTES = 16
 #: Labelled texts that the piece probabilities are learned from, for each language.
@@ -31,7 +31,9 @@ TRAINING_TEXTS = 1000
 SMOOTHING = 0.1
 UNDETERMINED = "und"
 TABLE_BITS = 20
+#: Words that are scored together, and how many sums they may hold for each language.
 CHUNK_WORDS = 1 << 13
+CHUNK_SUMS = 1 << 19
 START_SEED = 0x5851F42D4C957F2D
 
 
@@ -103,12 +105,47 @@ def _find(model: Model, hashes: np.ndarray) -> np.ndarray:
     return first
 
 
+def long_word_score(model: Model, word: np.ndarray) -> np.ndarray:
+    """Log probability of one very long word in each language, over all segmentations.
+
+    Only the sums that a piece can still start from are kept, so memory doesn't grow with the word.
+    """
+    reach, languages = model.longest, len(model.languages)
+    values = text.BYTE_VALUES[word]
+    sums = np.zeros((reach, languages))
+    sums[-1] = 1
+    scale = np.zeros(languages)
+    for begin in range(0, len(word), SHARED_BYTES):
+        end = min(begin + SHARED_BYTES, len(word))
+        # chances[i, k] belongs to the piece of reach - k bytes that ends with byte begin + i.
+        chances = np.zeros((end - begin, reach, languages))
+        first = max(0, begin - reach + 1)
+        hashes = np.zeros(end - first, np.uint64)
+        if first == 0:
+            hashes[0] = START_SEED
+        for size in range(1, min(reach, end - first) + 1):
+            hashes = _extend(hashes[: end - first - size + 1], values[first + size - 1 : end])
+            skipped = max(0, begin - first - size + 1)
+            chances[first + skipped + size - 1 - begin :, reach - size] = model.chances[_find(model, hashes[skipped:])]
+        for i in range(end - begin):
+            sums = np.concatenate([sums[1:], (sums * chances[i]).sum(0, keepdims=True)])
+            if i % RESCALED_BYTES == 0:
+                largest = sums.max(0)
+                sums /= largest
+                scale += np.log(largest)
+    return np.log(sums[-1]) + scale
+
+
 def word_scores(model: Model, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Log probability of each word in each language, over all segmentations."""
     scores = np.empty((len(starts), len(model.languages)))
     order = np.argsort(-lengths, kind="stable")
-    for at in range(0, len(order), CHUNK_WORDS):
-        chunk = order[at : at + CHUNK_WORDS]
+    at = int((lengths > SHARED_BYTES).sum())
+    for word in order[:at]:
+        scores[word] = long_word_score(model, data[starts[word] : starts[word] + lengths[word]])
+    while at < len(order):
+        chunk = order[at : at + min(CHUNK_WORDS, CHUNK_SUMS // int(lengths[order[at]]))]
+        at += len(chunk)
         size, begin = lengths[chunk], starts[chunk]
         ways = np.zeros((int(size[0]) + 1, len(chunk), len(model.languages)))
         ways[0] = 1
@@ -133,15 +170,10 @@ def text_languages(model: Model, column: pa.Array) -> Iterator[tuple[str, float]
     """The likeliest language of each text and its probability among the model's languages."""
     for begin, end, data, offsets in text.slices(column):
         words = text.find_words(data, offsets, NOT_LETTERS)
-        cuts = -(-(words.ends - words.starts) // WORD_BYTES)
-        nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
-        starts = np.repeat(words.starts, cuts) + nth * WORD_BYTES
-        ends = np.minimum(starts + WORD_BYTES, np.repeat(words.ends, cuts))
-        _, one, word = np.unique(text.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        scores = word_scores(model, data, starts[one], (ends - starts)[one])
+        _, one, word = np.unique(text.hash_spans(data, words.starts, words.ends), return_index=True, return_inverse=True)
+        scores = word_scores(model, data, words.starts[one], (words.ends - words.starts)[one])
         sums = np.concatenate([np.zeros((1, len(model.languages))), np.cumsum(scores[word], axis=0)])
-        first = np.searchsorted(starts, offsets)
-        for total in sums[first[1:]] - sums[first[:-1]]:
+        for total in sums[words.first[1:]] - sums[words.first[:-1]]:
             best = int(total.argmax())
             yield model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -169,8 +201,7 @@ def learn_languages(labelled: DataFrame, vocabulary: str, texts: int = TRAINING_
         yield from rows.to_batches()
 
     usable = labelled.filter("lang IS NOT NULL AND trim(text) != ''")
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang").withColumn("nth", nth).filter(F.col("nth") <= texts).select("doc_id", "lang").distinct()
+    chosen = first_of_groups(usable.select("doc_id", "lang"), ["lang"], [F.xxhash64("doc_id"), F.col("doc_id")], texts, "nth").select("doc_id", "lang").distinct()
     sample = usable.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", F.lower("text").alias("text"))
     counts: dict[str, Counter] = {}
     for row in sample.mapInArrow(count, "lang string, piece int, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n")).collect():

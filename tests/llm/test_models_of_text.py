@@ -28,6 +28,22 @@ def test_word_chance_sums_all_segmentations():
         assert all(math.isclose(row[lang], math.log(total(word, lang))) for lang in (0, 1))
 
 
+def test_long_runs_sum_all_segmentations(monkeypatch):
+    start = "\N{LOWER ONE EIGHTH BLOCK}"
+    model = languages.build_model([f"{start}ab", "ba", "abba", "b"], {"x": Counter({0: 5, 1: 300, 2: 2}), "y": Counter({3: 400})})
+    word = ("abbabba" * 72)[:500].encode()
+    sums = [np.ones(2)] + [np.zeros(2)] * len(word)
+    for end in range(1, len(word) + 1):
+        for begin in range(max(0, end - model.longest), end):
+            at = languages._find(model, np.array([languages._piece_hash(begin == 0, word[begin:end])], np.uint64))[0]
+            sums[end] = sums[end] + sums[begin] * model.chances[at] * 4.0 ** (end - begin)
+    expected = np.log(sums[-1]) - len(word) * math.log(4)
+    data, places = np.frombuffer(word, np.uint8), (np.array([0]), np.array([len(word)]))
+    assert np.allclose(languages.word_scores(model, data, *places), expected)
+    monkeypatch.setattr(languages, "SHARED_BYTES", 90)
+    assert np.allclose(languages.word_scores(model, data, *places), expected)
+
+
 def test_long_runs_without_pieces_leave_every_score_finite():
     """Made-up texts: a long run of an emoji that no piece holds, before texts of known words."""
     start = "\N{LOWER ONE EIGHTH BLOCK}"
