@@ -84,8 +84,9 @@ def near_copies(docs: DataFrame, signed: DataFrame | None = None, percent: int =
         lambda k: F.xxhash64(k, F.substring("fingerprint", k * width + 1, F.lit(width))))
     known = signed.filter("n_shingles > 0")
     first = stored(known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")), "first-of-equals")
-    banded = known.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
-        "doc_id", "n_shingles", F.explode(bands).alias("band"))
+    banded = known.select("doc_id", "n_shingles", bands.alias("bands")).join(
+        first.select(F.col("first_id").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
+    banded = stored(banded, "bands").select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     found = connected_components(verified_links(docs, banded, percent))
     group = F.coalesce("component", "first_id")
     grouped = known.select("doc_id", "set_a", "set_b").join(first, ["set_a", "set_b"]).join(
