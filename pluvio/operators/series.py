@@ -47,11 +47,15 @@ def _in_cubes(rows: DataFrame, side: float) -> DataFrame:
     return rows.withColumns({c: F.floor(F.col(a) / side) for c, a in zip(_CUBE, _AXES)})
 
 
-def _haversine() -> Column:
-    """Grows with the great-circle distance between a station and a donor."""
+def _angle() -> Column:
+    """The great-circle distance between a station and a donor in radians.
+
+    It is rounded to nine decimals, some six millimetres, so that equal distances on a regular
+    grid of stations stay equal.
+    """
     across = F.pow(F.sin((F.col("lat") - F.col("donor_lat")) / 2), 2)
     along = F.pow(F.sin((F.col("lon") - F.col("donor_lon")) / 2), 2)
-    return across + F.cos("lat") * F.cos("donor_lat") * along
+    return F.round(2 * F.asin(F.sqrt(F.least(across + F.cos("lat") * F.cos("donor_lat") * along, F.lit(1.0)))), 9)
 
 
 def _nearest_donors(missing: DataFrame, own: DataFrame, side: float) -> DataFrame:
@@ -62,7 +66,7 @@ def _nearest_donors(missing: DataFrame, own: DataFrame, side: float) -> DataFram
     asking = _in_cubes(missing.drop("value"), side)
     for cube in _CUBE:
         asking = asking.withColumn(cube, F.explode(F.sequence(F.col(cube) - 1, F.col(cube) + 1)))
-    candidate = F.struct(_haversine().alias("distance"), F.col("donor").alias("source"), F.col("donor_value").alias("value"))
+    candidate = F.struct(_angle().alias("distance"), F.col("donor").alias("source"), F.col("donor_value").alias("value"))
     best = asking.join(donors, [*_DAY, *_CUBE]).groupBy(*_DAY, "location_id").agg(F.min(candidate).alias("best"))
     return missing.join(best, [*_DAY, "location_id"], "left")
 
@@ -87,8 +91,8 @@ def complete_daily_series(obs: DataFrame, loc: DataFrame) -> DataFrame:
     done = [own.select(*_DAY, "location_id", F.col("location_id").alias("source"), "value")]
     while True:
         answered = stored(_nearest_donors(missing, own, side), "nearest-donors")
-        # The straight line between two points of the unit sphere is twice the haversine's root.
-        sure = F.coalesce(2 * F.sqrt("best.distance") < side * (1 - 1e-9), F.lit(False)) if side <= widest else F.lit(True)
+        # The straight line between two points of the unit sphere is twice the sine of half their angle.
+        sure = F.coalesce(2 * F.sin(F.col("best.distance") / 2) < side - 2e-9, F.lit(False)) if side <= widest else F.lit(True)
         done.append(answered.where(sure).select(*_DAY, "location_id", "best.source", "best.value"))
         missing = answered.where(~sure).drop("best")
         if side > widest or missing.isEmpty():

@@ -4,6 +4,7 @@ the RFC 4180 scan against Python's csv module."""
 import csv
 import datetime as dt
 import io
+import os
 
 from pluvio.schema import LOCATION_SCHEMA, OBSERVATION_SCHEMA
 from pluvio.sources import lines as L
@@ -254,3 +255,11 @@ def test_monthly_report_matches_line_by_line_brute_force(spark, odd_dir):
                               [(r.line_no, r.line) for r in loc.collect()])
     got = sorted(tuple(r)[:5] for r in line_jobs.district_weather_report(obs, loc).collect())
     assert got == want
+
+
+def test_files_keep_text_behind_control_characters(spark, scratch):
+    """A made-up station file with control characters inside names."""
+    path = os.path.join(scratch, "stations.csv")
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        file.write("id,latitude,longitude,elevation,offset,zone,short,name\n1,2,3,4,5,z,s,Ka\u0001ndy\r\n\n2,2,3,4,5,z,s,\u0002\n")
+    assert [r.city_name for r in L.scan_location_files(spark, path).collect()] == ["Ka\u0001ndy", "\u0002"]

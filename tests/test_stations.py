@@ -123,5 +123,14 @@ def test_series_takes_missing_values_from_the_nearest_station(spark):
     assert got == {(r[0], r[1]): r[2:] for r in want}
 
 
+def test_stations_at_equal_distance_give_way_to_the_lowest_id(spark):
+    """Stations on a regular grid: each that reports nothing lies between two that do."""
+    places = {i: (0.0, 4.0 + i) for i in range(1, 8)}
+    obs = obs_frame(spark, [day(i, "1/2/2010", temperature_2m_mean=float(i) if i % 2 else None) for i in places])
+    loc = spark.createDataFrame([(i, *p, None, None, None, None, "x") for i, p in places.items()], LOCATION_SCHEMA)
+    found = {r.location_id: r.temperature_source for r in series.complete_daily_series(obs, loc).collect()}
+    assert found == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 5, 7: 7}
+
+
 def test_series_of_nothing(spark):
     assert series.complete_daily_series(obs_frame(spark, []), loc_frame(spark, [])).count() == 0
