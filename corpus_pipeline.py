@@ -1,6 +1,7 @@
 """From raw documents to training sequences, in five stages.
 
-Each stage reads all that the one before kept. Between stages the documents are written as
+Each stage reads all that the one before kept, with any further columns. Rows that repeat a
+document are kept or dropped together, and an empty table gives an empty table. Between stages the documents are written as
 Parquet to the cluster's shared folder, so a stage that fails can start again from there.
 """
 
@@ -40,7 +41,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces personal data and secrets by their kind."""
-    clean = personal_data.redact(personal_data.with_spans(docs, personal_data.learn_labelers(docs)))
+    # Other columns wait in a struct, so their names can't clash with those of the spans.
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    found = personal_data.with_spans(docs.select("text", others), personal_data.learn_labelers(docs))
+    clean = personal_data.redact(found).select("others.*", "text")
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
