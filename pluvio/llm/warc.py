@@ -33,6 +33,8 @@ COMPRESSION = 3
 #: The setting's name differs between Hadoop's own libraries and the shaded ones.
 UNDECODED = {"io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec"} | {
     f"{prefix}io.compress.passthrough.extension": ".\x01.gz" for prefix in ("", "org.apache.hadoop.shaded.")}
+#: A gzip header with its longest extra field and a file name ends within these bytes.
+HEADER_BYTES = 1 << 17
 #: Shorter payloads are always written whole.
 REVISIT_BYTES = 1000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -82,28 +84,57 @@ def write_archives(pages: DataFrame, folder: str) -> None:
      .write.option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("latin-1")).text(folder))
 
 
-def _unpack(piece: bytes) -> tuple[bytes, bool]:
-    """What a member holds, and whether it is whole."""
+def _unpack(piece: bytes) -> tuple[bytes | None, bytes]:
+    """What the member at the start of `piece` holds, None if it isn't whole, and the bytes behind it."""
     unpacker = zlib.decompressobj(31)
     try:
-        return unpacker.decompress(piece), unpacker.eof
+        data = unpacker.decompress(piece)
     except zlib.error:
-        return b"", False
+        return None, b""
+    return (data, unpacker.unused_data) if unpacker.eof else (None, b"")
 
 
-def begins_record(piece: bytes) -> bool:
-    """Whether a piece that starts with gzip's first bytes is a member of the archive."""
+def begins_record(piece: bytes) -> bool | None:
+    """Whether a piece that starts with gzip's first bytes is a member of the archive.
+
+    None if it ends before that shows, as when the member's own header (its time stamp or
+    file name) holds those bytes too.
+    """
     unpacker = zlib.decompressobj(31)
     try:
-        start = unpacker.decompress(piece[:4096], 5)
+        start = unpacker.decompress(piece[:HEADER_BYTES], 5)
     except zlib.error:
         return False
-    return start == b"WARC/" or not start and unpacker.eof
+    if start == b"WARC/" or unpacker.eof:
+        return start in (b"WARC/", b"")
+    return None if len(piece) < HEADER_BYTES and b"WARC/".startswith(start) else False
+
+
+def _told_apart(rows: Iterator[tuple[str, int, bytes]]) -> Iterator[tuple[tuple[str, int], bytes, bool | None]]:
+    """Each piece with its range and whether it begins a record.
+
+    Pieces too short to tell are joined with those that follow; None is left at a range's end only.
+    """
+    at, open_pieces = None, []
+    for path, start, piece in rows:
+        first = (path, start) != at
+        if first:
+            yield from ((at, p, None) for p in open_pieces)
+            at, open_pieces = (path, start), []
+        open_pieces.append(b"" if first and start == 0 and not piece else MAGIC + piece)
+        while open_pieces:
+            joined = b"".join(open_pieces)
+            begins = begins_record(joined)
+            if begins is None:
+                break
+            yield at, joined if begins else open_pieces[0], begins
+            open_pieces = [] if begins else open_pieces[1:]
+    yield from ((at, p, None) for p in open_pieces)
 
 
 def parse_record(data: bytes, with_payload: bool) -> dict | None:
-    """The fields of an uncompressed record, in the order of RECORD; None for an empty member."""
-    if not data:
+    """The fields of an uncompressed record, in the order of RECORD; None for a member without one."""
+    if not data.startswith(b"WARC/"):
         return None
     head, _, rest = data.partition(b"\r\n\r\n")
     named = dict(line.partition(":")[::2] for line in head.decode("utf-8", "replace").split("\r\n")[1:])
@@ -132,24 +163,24 @@ def range_records(rows: Iterator[tuple[str, int, bytes]], with_payload: bool) ->
     """
     at, held, begins = None, b"", False
 
-    def done() -> Iterator[dict]:
-        data, whole = _unpack(held) if begins else (b"", False)
-        if whole:
+    def done(last: bool) -> Iterator[dict]:
+        data, rest = _unpack(held) if begins else (None, b"")
+        if data is not None:
             record = parse_record(data, with_payload)
             if record:
                 yield record
-        elif held:
+            if last and rest and begins_record(rest) is None:
+                yield {"path": at[0], "range_start": at[1], "begins": True, "piece": rest}
+        elif held and (last or not begins):
             yield {"path": at[0], "range_start": at[1], "begins": begins, "piece": held}
 
-    for path, start, piece in rows:
-        first = (path, start) != at
-        piece = b"" if first and start == 0 and not piece else MAGIC + piece
-        if first or begins_record(piece):
-            yield from done()
-            at, held, begins = (path, start), piece, begins_record(piece)
+    for place, piece, starts in _told_apart(rows):
+        if place != at or starts:
+            yield from done(place != at)
+            at, held, begins = place, piece, bool(starts)
         else:
             held += piece
-    yield from done()
+    yield from done(True)
 
 
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
@@ -179,9 +210,10 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
         records, held = [], b""
         for row in part.sort_values(["range_start", "begins"]).itertuples():
             held = row.piece if row.begins else held + row.piece
-            data, whole = _unpack(held)
-            if whole:
+            data, rest = _unpack(held)
+            if data is not None:
                 records.append(parse_record(data, with_payload))
+                held = rest
         return pd.DataFrame([r for r in records if r], columns=[c.split()[0] for c in RECORD.split(", ")])
 
     found = stored(pieces.mapInArrow(read, PIECES), "archive-records")

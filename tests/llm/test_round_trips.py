@@ -48,6 +48,28 @@ def test_small_ranges_and_chance_magic_split_no_record(spark, scratch, name):
     assert found == {f"urn:x:{k}": 5 * size for k, size in enumerate(sizes)}
 
 
+@pytest.mark.parametrize("range_bytes", ["97", "1000", "100000"])
+def test_records_stamped_with_the_magic_bytes_are_found(spark, scratch, range_bytes):
+    """Gzip headers of made-up records: time stamps and file names that hold gzip's first bytes."""
+    folder = os.path.join(scratch, "archive")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.warc.gz"), "wb") as file:
+        for k in range(40):
+            packer = zlib.compressobj(9, zlib.DEFLATED, -15)
+            data = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:{k}>\r\nContent-Length: 2\r\n\r\nok\r\n\r\n".encode()
+            stamp = warc.MAGIC + b"h" if k % 3 else bytes(4)
+            name = b"x" + warc.MAGIC * (k % 4) + b"\0" if k % 2 else b""
+            file.write(warc.MAGIC + bytes([8 if name else 0]) + stamp + b"\0\3" + name + packer.compress(data) + packer.flush()
+                       + zlib.crc32(data).to_bytes(4, "little") + len(data).to_bytes(4, "little"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", range_bytes)
+        found = sorted(r.record_id for r in warc.read_archives(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == sorted(f"urn:x:{k}" for k in range(40))
+
+
 def test_log_events_fold_into_final_messages(spark):
     """A made-up log with streamed text, an edit and a regenerated answer."""
     log = [(1, 0, "a", "message", "user", "Hi"), (1, 1, "b", "message", "assistant", ""), (1, 2, "b", "delta", None, "He"),
