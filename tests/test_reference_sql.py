@@ -13,9 +13,10 @@ from pluvio.plans import (
     rankings,
     reference_sql,
     reference_sql_names,
+    stations,
 )
 
-MODULES = (monthly, rankings, dashboard, lines, exports, modelling)
+MODULES = (monthly, rankings, dashboard, lines, exports, modelling, stations)
 
 
 def plan(name):
