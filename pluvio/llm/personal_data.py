@@ -10,7 +10,7 @@ far each labeler can be trusted, and its verdicts train the weights that decide
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -72,36 +72,66 @@ def _holds(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """`then` of a value that is computed once, however often `then` names it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+#: Long arrays are worked through in blocks, so that time grows little faster than their length.
+BLOCK = 64
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0), lambda total, v: total + v)
+
+
+def _before_each(values: Column, total: Callable[[Column], Column]) -> Column:
+    """For each value, the total (a sum or a maximum) of all values before it."""
+    def in_blocks(values: Column) -> Column:
+        last = F.floor((F.size(values) - 1) / BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(values, k * BLOCK + 1, BLOCK))
+
+    def totals(blocks: Column) -> Column:
+        return _let(F.transform(blocks, lambda block: total(block)), lambda sums: F.flatten(F.transform(
+            blocks, lambda block, i: _let(total(F.slice(sums, F.lit(1), i)), lambda start: F.transform(
+                block, lambda _, j: total(F.concat(F.array(start), F.slice(block, F.lit(1), j))))))))
+
+    return _let(values, lambda known: F.when(F.size(known) > 0, _let(in_blocks(known), totals)))
+
+
 def _spans(text: Column, kind: str) -> Column:
     """Spans of a kind, leftmost first: rank, start, end (exclusive, in characters) and votes."""
     pattern = PATTERNS[kind]
-    matches = F.arrays_zip(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"), F.split(text, pattern, -1).alias("gap"))
-
-    def place(state: Column, match: Column) -> Column:
-        start = state.at + F.length(match.gap)
-        end = start + F.length(match.value)
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), match.value.alias("value"))
-        return F.struct(end.alias("at"), F.concat(state.spans, F.array(span)).alias("spans"))
-
-    empty = F.expr("cast(array() AS array<struct<start: int, rank: int, end: int, value: string>>)")
-    placed = F.aggregate(F.filter(matches, lambda m: m.value.isNotNull()), F.struct(F.lit(0).alias("at"), empty.alias("spans")), place, lambda s: s.spans)
-
-    def judged(span: Column) -> Column:
-        votes = F.lit(0)
-        if kind in NAMES:
-            begin = F.greatest(span.start - CONTEXT, F.lit(0))
-            before = F.substring(text, begin + 1, span.start - begin)
-            signs = [
-                F.regexp_like(span.value, F.lit(SHAPES[kind])),
-                F.regexp_like(before, F.lit(rf"(?i)\b(?:{NAMES[kind]})\b\W*$")) | F.regexp_like(span.value, F.lit(KNOWN_KEYS)),
-                F.regexp_like(before, F.lit(SURROUNDINGS[kind])),
-                F.length(span.value) >= LONG_SPAN[kind],
-            ]
-            votes = sum((F.when(sign, 1 << k).otherwise(0) for k, sign in enumerate(signs)), votes)
-        return F.struct(span.start.alias("start"), span["rank"].alias("rank"), span.end.alias("end"), votes.alias("votes"))
-
-    return F.transform(F.filter(placed, lambda span: _holds(kind, span.value)), judged)
+    matches = F.filter(F.arrays_zip(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"), F.split(text, pattern, -1).alias("gap")),
+        lambda m: m.value.isNotNull())
+
+    def votes(matches: Column, match: Column, i: Column) -> Column:
+        if kind not in NAMES:
+            return F.lit(0)
+        # Matches have ten characters or more, so three of them and the gap fill the context.
+        earlier = [F.get(matches, i - k) for k in (3, 2, 1)]
+        texts = [F.coalesce(F.right(F.concat(m.gap, m.value), F.lit(CONTEXT)), F.lit("")) for m in earlier]
+        before = F.right(F.concat(*texts, F.right(match.gap, F.lit(CONTEXT))), F.lit(CONTEXT))
+        signs = [
+            F.regexp_like(match.value, F.lit(SHAPES[kind])),
+            F.regexp_like(before, F.lit(rf"(?i)\b(?:{NAMES[kind]})\b\W*$")) | F.regexp_like(match.value, F.lit(KNOWN_KEYS)),
+            F.regexp_like(before, F.lit(SURROUNDINGS[kind])),
+            F.length(match.value) >= LONG_SPAN[kind],
+        ]
+        return sum((F.when(sign, 1 << k).otherwise(0) for k, sign in enumerate(signs)), F.lit(0))
+
+    def placed(matches: Column) -> Column:
+        def span(match: Column, i: Column, before: Column) -> Column:
+            start = F.get(before, i) + F.length(match.gap)
+            return F.when(_holds(kind, match.value), F.struct(
+                start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (start + F.length(match.value)).alias("end"),
+                votes(matches, match, i).alias("votes")))
+
+        lengths = F.transform(matches, lambda m: F.length(m.gap) + F.length(m.value))
+        return _let(_before_each(lengths, _sum), lambda before: F.transform(matches, lambda m, i: span(m, i, before)))
+
+    return F.array_compact(_let(matches, placed))
 
 
 def candidates(text: Column) -> Column:
@@ -177,25 +207,56 @@ def with_spans(docs: DataFrame, weights: Mapping[str, Weights]) -> DataFrame:
     """
     real = {(KINDS.index(kind), p) for kind, w in weights.items() for p in range(1 << SIGNS) if w.odds(p) > 0}
     accepted = F.array(*(F.lit(rank << SIGNS | pattern) for rank, pattern in sorted(real))) if real else F.array().cast("array<int>")
-    found = candidates(F.coalesce("text", F.lit("")))
-    fixed = F.filter(found, lambda s: s["rank"] < len(BASE_KINDS))
+    kinds = F.array(*map(F.lit, KINDS))
 
-    def keep(span: Column) -> Column:
-        free = ~F.exists(fixed, lambda other: (other.start < span.end) & (span.start < other.end))
-        return (span["rank"] < len(BASE_KINDS)) | F.array_contains(accepted, span["rank"] * (1 << SIGNS) + span.votes) & free
+    def fixed(span: Column) -> Column:
+        return span["rank"] < len(BASE_KINDS)
 
-    kinds = F.array(*map(F.lit, KINDS))
-    return docs.withColumn("personal_data", F.transform(F.filter(found, keep), lambda s: F.struct(
+    def kept(found: Column) -> Column:
+        # Of the fixed spans before a span the farthest end counts, of those behind it the first start.
+        ends = _before_each(F.transform(found, lambda s: F.when(fixed(s), s.end)), F.array_max)
+        starts = F.reverse(_before_each(F.reverse(F.transform(found, lambda s: F.when(fixed(s), -s.start))), F.array_max))
+
+        def keep(span: Column, i: Column, near: Column) -> Column:
+            free = (F.coalesce(F.get(near.ends, i), F.lit(0)) <= span.start) & F.coalesce(-F.get(near.starts, i) >= span.end, F.lit(True))
+            return fixed(span) | F.array_contains(accepted, span["rank"] * (1 << SIGNS) + span.votes) & free
+
+        return _let(F.struct(ends.alias("ends"), starts.alias("starts")), lambda near: F.filter(found, lambda s, i: keep(s, i, near)))
+
+    spans = _let(candidates(F.coalesce("text", F.lit(""))), kept)
+    return docs.withColumn("personal_data", F.transform(spans, lambda s: F.struct(
         F.get(kinds, s["rank"]).alias("kind"), s.start.alias("start"), s.end.alias("end"))))
 
 
+#: Characters in a piece of text. Finding a place in a text takes time in proportion to its distance from the start.
+PIECE = 4096
+
+
+def _cut(pieces: Column, start: Column, end: Column) -> Column:
+    """The text from start to end, given in pieces."""
+    first, last = F.floor(start / PIECE).cast("int"), F.floor(end / PIECE).cast("int")
+    head, tail = F.coalesce(F.get(pieces, first), F.lit("")), F.coalesce(F.get(pieces, last), F.lit(""))
+    return F.when(first == last, F.substring(head, start % PIECE + 1, end - start)).otherwise(F.concat(
+        F.substring(head, start % PIECE + 1, F.lit(PIECE)), F.array_join(F.slice(pieces, first + 2, F.greatest(last - first - 1, F.lit(0))), ""),
+        F.substring(tail, F.lit(1), end % PIECE)))
+
+
 def redact(docs: DataFrame) -> DataFrame:
-    """Replaces the spans in `personal_data` by their kind in angle brackets, and drops the column."""
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring("text", state.at + 1, span.start - state.at)
-        told = F.concat(state.told, gap, F.lit("<"), F.upper(span.kind), F.lit(">"))
-        return F.struct(F.greatest(state.at, span.end).alias("at"), F.when(span.start >= state.at, told).otherwise(state.told).alias("told"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("told"))
-    clean = F.aggregate("personal_data", start, step, lambda s: F.concat(s.told, F.substring("text", s.at + 1, F.length("text"))))
-    return docs.withColumn("text", F.when(F.size("personal_data") > 0, clean).otherwise(F.col("text"))).drop("personal_data")
+    """Replaces the spans in `personal_data` by their kind in angle brackets, and drops the column.
+
+    Of spans that overlap, the first one's kind is told.
+    """
+    spans = F.col("personal_data")
+
+    def clean(known: Column) -> Column:
+        def told(span: Column, i: Column) -> Column:
+            at = F.coalesce(F.get(known.before, i), F.lit(0))
+            return F.when(span.start >= at, F.concat(_cut(known.pieces, at, span.start), F.lit("<"), F.upper(span.kind), F.lit(">")))
+
+        rest = _cut(known.pieces, F.array_max(F.transform(spans, lambda s: s.end)), F.length("text"))
+        return F.concat(F.array_join(F.transform(spans, told), ""), rest)
+
+    known = F.struct(
+        F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)).alias("pieces"),
+        _before_each(F.transform(spans, lambda s: s.end), F.array_max).alias("before"))
+    return docs.withColumn("text", F.when(F.size(spans) > 0, _let(known, clean)).otherwise(F.col("text"))).drop("personal_data")
