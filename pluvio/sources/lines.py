@@ -125,7 +125,10 @@ def read_location_file(location_lines: DataFrame) -> DataFrame:
 
 
 def _exported_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Whole lines of delimited files, without each file's header line and blank lines."""
+    """Whole lines of delimited files, without blank lines and each file's header.
+
+    The header is a file's first line that isn't blank.
+    """
     reader = spark.read.schema("line string").option("header", True).option("enforceSchema", True)
     # Neither this separator, which no text holds, nor a quote takes a line apart here.
     whole = reader.option("sep", "\u0001\u0002\u0003\u0004").option("quote", "").option("lineSep", "\n").option("maxCharsPerColumn", -1)
