@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.dates import day_first, with_calendar
 from pluvio.operators import deliveries, line_jobs, rankings
+from pluvio.schema import LOCATION_SCHEMA, OBSERVATION_SCHEMA
 from pluvio.session import ensure_checkpoint_dir, fresh_folder, join_path
 from pluvio.sources import lines, sinks, tables
 
@@ -100,20 +101,20 @@ def register_delimited_tables(spark: SparkSession, observations_path: str, locat
                               locations_table: str = "weather_locations_text") -> DataFrame:
     """Declare both tables over comma-separated files and report how well each column is filled.
 
-    The session can query them by name, with the fixed types, while the files stay as they
-    are. Earlier definitions are dropped first. Returns one row per column: table name, column
+    Any session of the catalog can query them by name, with the fixed types, while the files
+    stay as they are. Earlier definitions are dropped first. Returns one row per column: table name, column
     name, position, type, number of rows and number of rows with a value.
     """
-    declared = {observations_table: lines.scan_observation_files(spark, observations_path),
-                locations_table: lines.scan_location_files(spark, locations_path)}
+    declared = {observations_table: (observations_path, OBSERVATION_SCHEMA), locations_table: (locations_path, LOCATION_SCHEMA)}
     reports = []
-    for name, rows in declared.items():
-        _drop_definition(spark, name)
-        rows.createTempView(name)
-        counts = ", ".join(f"count(`{f.name}`) AS `{f.name}`" for f in rows.schema.fields)
+    for name, (path, schema) in declared.items():
+        for part, definition in lines.file_tables(name, path, schema).items():
+            _drop_definition(spark, part)
+            spark.sql(definition)
+        counts = ", ".join(f"count(`{f.name}`) AS `{f.name}`" for f in schema.fields)
         columns = ", ".join(
             f"struct('{f.name}' AS col_name, {i} AS position, '{f.dataType.simpleString()}' AS data_type, `{f.name}` AS filled)"
-            for i, f in enumerate(rows.schema.fields, start=1))
+            for i, f in enumerate(schema.fields, start=1))
         reports.append(spark.sql(f"""
             SELECT '{name}' AS table_name, c.col_name, c.position, c.data_type, row_count, c.filled
             FROM (SELECT row_count, explode(array({columns})) AS c

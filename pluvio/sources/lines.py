@@ -35,58 +35,59 @@ from pluvio.sources.sinks import stored
 # A quoted field: it opens at the start of a field and closes before a comma or
 # the end of the line; doubled quotes inside stand for one quote.
 _QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+_CSV_OPTIONS = """map('quote', '"', 'escape', '"', 'mode', 'PERMISSIVE')"""
 # Fields that the CSV parser takes in one line.
 _PARSER_FIELDS = 20_000
 # A number followed by a Java type suffix (1d, 2.5F).
 _TYPE_SUFFIXED = r"^[+-]?[0-9.]+([eE][+-]?[0-9]+)?[dDfF]$"
 
 
-def _without_trailing_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
-
-
-def _csv_field_count(line: Column) -> Column:
-    """Number of comma-separated fields, commas inside quoted fields excluded."""
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1")).otherwise(line)
-    return F.size(F.split(unquoted, ",", -1))
-
-
-def typed_value(raw: Column, kind: T.DataType) -> Column:
-    """A field's text as its column's type; what is not a valid number gives NULL.
+def typed_value(raw: str, kind: T.DataType) -> str:
+    """SQL for a field's text as its column's type; what is not a valid number gives NULL.
 
     Decimal or exponent notation, ``NaN`` and infinity are read; a type suffix such
     as ``1d`` is not a number here.
     """
     if isinstance(kind, T.StringType):
         return raw
-    text = F.trim(raw)
-    if isinstance(kind, T.DoubleType):
-        return F.when(~text.rlike(_TYPE_SUFFIXED), text.try_cast(kind))
-    return text.try_cast(kind)
+    value = f"try_cast(trim({raw}) AS {kind.simpleString()})"
+    return f"CASE WHEN NOT trim({raw}) RLIKE r'{_TYPE_SUFFIXED}' THEN {value} END" if isinstance(kind, T.DoubleType) else value
 
 
-def _typed_from_csv(line: Column, schema: T.StructType) -> list[Column]:
-    """Parse ``line`` by position into ``schema``.
+def _field_columns(schema: T.StructType) -> list[str]:
+    """SQL columns that split ``line``: its number of fields, and the schema's fields as text.
+
+    Commas inside quoted fields separate nothing.
+    """
+    line = r"regexp_replace(line, r'\r$', '')"
+    unquoted = f"""CASE WHEN contains({line}, '"') THEN regexp_replace({line}, r'{_QUOTED_FIELD}', '$1') ELSE {line} END"""
+    n_fields = f"size(split({unquoted}, ',', -1))"
+    # Lines with more fields than the parser takes are cut behind the last one used.
+    used = r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)(?:,|$)){%d}' % len(schema.fields)
+    taken = f"CASE WHEN {n_fields} > {_PARSER_FIELDS} THEN regexp_extract({line}, r'{used}', 0) ELSE {line} END"
+    as_text = ", ".join(f"{f.name} string" for f in schema.fields)
+    return [f"{n_fields} AS n_fields", f"from_csv({taken}, '{as_text}', {_CSV_OPTIONS}) AS fields"]
+
+
+def _typed_columns(schema: T.StructType) -> list[str]:
+    """SQL columns of ``schema`` from the fields of a line, by position.
 
     Missing fields give NULL. Numbers are read from the trimmed text; anything
     that is not a valid number of the column's type gives NULL, and ``NaN``
     gives NaN. Text is kept as written; a present but empty text field stays an
     empty string.
     """
-    as_text = ", ".join(f"`{f.name}` string" for f in schema.fields)
-    n_fields = _csv_field_count(line)
-    # Lines with more fields than the parser takes are cut behind the last one used.
-    used = r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)(?:,|$)){%d}' % len(schema.fields)
-    parsed = F.from_csv(F.when(n_fields > _PARSER_FIELDS, F.regexp_extract(line, used, 0)).otherwise(line), as_text, _CSV_OPTIONS)
-    cols = []
+    columns = []
     for i, f in enumerate(schema.fields):
-        raw = parsed.getField(f.name)
-        value = typed_value(raw, f.dataType)
+        value = typed_value(f"fields.{f.name}", f.dataType)
         if isinstance(f.dataType, T.StringType):
-            value = F.when(n_fields > i, F.coalesce(raw, F.lit("")))
-        cols.append(value.alias(f.name))
-    return cols
+            value = f"CASE WHEN n_fields > {i} THEN coalesce({value}, '') END"
+        columns.append(f"{value} AS {f.name}")
+    return columns
+
+
+def _typed(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    return lines.selectExpr(*_field_columns(schema)).selectExpr(*_typed_columns(schema))
 
 
 def _first_line_per_file(lines: DataFrame, file_col: str | None) -> DataFrame:
@@ -102,7 +103,7 @@ def _body_lines(lines: DataFrame, file_col: str | None) -> DataFrame:
         body = lines.join(broadcast_if_small(firsts), "line_no", "left_anti")
     else:
         body = lines.where(F.col("line_no") != lines.agg(F.min("line_no")).scalar())
-    return body.where(F.trim(_without_trailing_cr(F.col("line"))) != "")
+    return body.where(trim_control("line") != "")
 
 
 def read_observation_file(observation_lines: DataFrame) -> DataFrame:
@@ -113,36 +114,66 @@ def read_observation_file(observation_lines: DataFrame) -> DataFrame:
     a row of NULLs and text. The schema is fixed, never inferred.
     """
     body = _body_lines(observation_lines, "file_name")
-    line = _without_trailing_cr(F.col("line"))
-    return body.select(*_typed_from_csv(line, OBSERVATION_SCHEMA))
+    return _typed(body, OBSERVATION_SCHEMA)
 
 
 def read_location_file(location_lines: DataFrame) -> DataFrame:
     """Typed positional scan of the raw station file into the 8 station columns."""
     body = _body_lines(location_lines, None)
-    line = _without_trailing_cr(F.col("line"))
-    return body.select(*_typed_from_csv(line, LOCATION_SCHEMA))
+    return _typed(body, LOCATION_SCHEMA)
 
 
-def _exported_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Whole lines of delimited files, without blank lines and each file's header.
+# Whole lines of delimited files: neither this separator, which no text holds, nor a quote takes a line apart.
+_WHOLE_LINES = {"header": "true", "sep": "\u0001\u0002\u0003\u0004", "quote": "", "lineSep": "\n", "maxCharsPerColumn": "-1"}
+_ALL_LINES = {"lineSep": "\n"}
+_PLACE = ["line", "_metadata.file_path AS file", "_metadata.file_block_start AS start", "monotonically_increasing_id() AS place"]
+# Spark takes a file's first line with text for its header. If a blank line comes first, that one is the header
+# instead, and the line with text is a row. Only the names of such files are broadcast.
+_BODY_LINES = r"""
+WITH blank_first AS (
+    SELECT file FROM {every} WHERE start = 0 GROUP BY file
+    HAVING min(place) < min(place) FILTER (WHERE line RLIKE r'[^\x00-\x20]'))
+SELECT /*+ BROADCAST(b) */ h.line FROM {headless} h LEFT ANTI JOIN blank_first b ON h.file = b.file
+UNION ALL
+SELECT /*+ BROADCAST(b) */ e.line FROM {every} e LEFT SEMI JOIN blank_first b ON e.file = b.file
+WHERE e.line RLIKE r'[^\x00-\x20]'"""
 
-    The header is a file's first line that isn't blank.
-    """
-    reader = spark.read.schema("line string").option("header", True).option("enforceSchema", True)
-    # Neither this separator, which no text holds, nor a quote takes a line apart here.
-    whole = reader.option("sep", "\u0001\u0002\u0003\u0004").option("quote", "").option("lineSep", "\n").option("maxCharsPerColumn", -1)
-    return whole.csv(path).select(_without_trailing_cr(F.col("line")).alias("line"))
+
+def _exported_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Whole lines of delimited files, without blank lines and each file's first line."""
+    headless = spark.read.schema("line string").options(enforceSchema="true", **_WHOLE_LINES).csv(path)
+    every = spark.read.schema("line string").options(**_ALL_LINES).text(path)
+    return spark.sql(_BODY_LINES, headless=headless.selectExpr(*_PLACE), every=every.selectExpr(*_PLACE))
 
 
 def scan_observation_files(spark: SparkSession, path: str) -> DataFrame:
     """``read_observation_file`` over the comma-separated files themselves."""
-    return _exported_lines(spark, path).select(*_typed_from_csv(F.col("line"), OBSERVATION_SCHEMA))
+    return _typed(_exported_lines(spark, path), OBSERVATION_SCHEMA)
 
 
 def scan_location_files(spark: SparkSession, path: str) -> DataFrame:
     """``read_location_file`` over the comma-separated files themselves."""
-    return _exported_lines(spark, path).select(*_typed_from_csv(F.col("line"), LOCATION_SCHEMA))
+    return _typed(_exported_lines(spark, path), LOCATION_SCHEMA)
+
+
+def file_tables(name: str, path: str, schema: T.StructType) -> dict[str, str]:
+    """SQL that declares ``name`` over delimited files: the catalog's definition of each object, by its name.
+
+    The files' lines are two external tables, and ``name`` is a view that reads them as the scans
+    of files do. All three stay in the catalog when the session ends.
+    """
+    def lines_table(table: str, source: str, options: dict[str, str]) -> str:
+        told = ", ".join(f"{key} '{value}'" for key, value in options.items())
+        return f"CREATE TABLE {table} (line STRING) USING {source} OPTIONS ({told}) LOCATION '{path}'"
+
+    parts = {"headless": f"{name}_body", "every": f"{name}_lines"}
+    body = _BODY_LINES.format(**{part: f"(SELECT {', '.join(_PLACE)} FROM {table})" for part, table in parts.items()})
+    fields = f"SELECT {', '.join(_field_columns(schema))} FROM ({body})"
+    return {
+        parts["headless"]: lines_table(parts["headless"], "csv", _WHOLE_LINES),
+        parts["every"]: lines_table(parts["every"], "text", _ALL_LINES),
+        name: f"CREATE VIEW {name} AS SELECT {', '.join(_typed_columns(schema))} FROM ({fields})",
+    }
 
 
 def line_fields(lines: DataFrame) -> DataFrame:

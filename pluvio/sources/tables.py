@@ -64,4 +64,4 @@ def read_observation_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     as_text = ", ".join(f"`{f.name}` string" for f in OBSERVATION_SCHEMA.fields)
     rows = spark.read.schema(as_text).option("header", True).option("enforceSchema", True).csv(path)
-    return rows.select(*[typed_value(rows[f.name], f.dataType).alias(f.name) for f in OBSERVATION_SCHEMA.fields])
+    return rows.selectExpr(*[f"{typed_value(f.name, f.dataType)} AS {f.name}" for f in OBSERVATION_SCHEMA.fields])

@@ -6,6 +6,7 @@ import datetime as dt
 import io
 import os
 
+from helpers import rows_of
 from pluvio.schema import LOCATION_SCHEMA, OBSERVATION_SCHEMA
 from pluvio.sources import lines as L
 from pluvio.operators import line_jobs
@@ -263,3 +264,24 @@ def test_files_keep_text_behind_control_characters(spark, scratch):
     with open(path, "w", encoding="utf-8", newline="") as file:
         file.write("id,latitude,longitude,elevation,offset,zone,short,name\n1,2,3,4,5,z,s,Ka\u0001ndy\r\n\n2,2,3,4,5,z,s,\u0002\n")
     assert [r.city_name for r in L.scan_location_files(spark, path).collect()] == ["Ka\u0001ndy", "\u0002"]
+
+
+def test_files_and_line_tables_drop_the_same_header(spark, scratch):
+    """Made-up exports: the first line is the header, blank or not, and other blank lines are no rows."""
+    header = "location_id,date,weather_code"
+    files = {
+        "a.csv": [header, "1,1/1/2020,3", "", header, "1,1/1/2020,3"],
+        "b.csv": ["", header, "2,1/1/2020,3", " \r", "2,1/1/2020,3"],
+        "c.csv": [" \t\r", "3,x\u0001y,\u0002", '3,"a, b",1'],
+        "d.csv": ["", "\r", ""],
+        "e.csv": [header],
+        "f.csv": ["6,first line,0", "6,first line,0"],
+    }
+    rows = []
+    for name, texts in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as file:
+            file.write("\n".join(texts))
+        rows += [(len(rows) + i, name, text) for i, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "line_no long, file_name string, line string")
+    expected = rows_of(L.read_observation_file(table))
+    assert len(expected) == 9 and rows_of(L.scan_observation_files(spark, scratch)) == expected

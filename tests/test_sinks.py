@@ -114,7 +114,8 @@ def test_tables_over_delimited_files_hold_the_scanned_rows(spark, scratch):
     for _ in range(2):
         report = exports.register_delimited_tables(spark, f"{scratch}/observations", f"{scratch}/stations")
         filled = {(r.table_name, r.col_name): (r.position, r.data_type, r.row_count, r.filled) for r in report.collect()}
-    assert rows_of(spark.table("weather_locations_text")) == rows_of(lines.read_location_file(scratch_lines))
+    for session in (spark, spark.newSession()):
+        assert rows_of(session.table("weather_locations_text")) == rows_of(lines.read_location_file(scratch_lines))
     assert filled["weather_locations_text", "latitude"] == (2, "double", 4, 2)
     assert filled["weather_observations_text", "weather_code"] == (3, "int", 1, 1)
     assert len(filled) == 29
