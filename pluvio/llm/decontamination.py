@@ -29,7 +29,8 @@ OVERLAP = 0.6
 BLOCK_ITEMS = 16
 #: Characters of items in one index; more items are searched index by index.
 INDEX_CHARS = 8_000_000
-RUN_WORDS = 5
+#: Postings that one step of a search looks at, beside those of a single passage.
+SEARCHED = 1_000_000
 
 FOUND = "doc_id long, item_id long, first_word long, score double, question_overlap double, answer_overlap double"
 
@@ -68,7 +69,8 @@ def holds_item(parts: tuple[np.ndarray, np.ndarray], shares: list[float], words:
 class Index:
     """Postings by word: those of word i lie from first[i] to first[i + 1], with item and weight.
 
-    `blocks` has the same for blocks of items, with the largest weight in each block.
+    `blocks` has the same for blocks of items, with the largest weight in each block. The postings
+    behind its entry k lie from block_at[k] to block_at[k + 1].
     """
 
     ids: np.ndarray
@@ -80,6 +82,7 @@ class Index:
     block_first: np.ndarray
     blocks: np.ndarray
     block_weights: np.ndarray
+    block_at: np.ndarray
     parts: list[tuple[np.ndarray, np.ndarray]]
     longest: int
 
@@ -126,7 +129,7 @@ def build_index(ids: list[int], texts: list[str], whole: Benchmark | None = None
     rarity = np.log1p((whole.items - held + 0.5) / (held + 0.5))
     weight = rarity[code] * count * (K1 + 1) / (count + K1 * (1 - B + B * (sizes / whole.mean_words)[item]))
     weight /= np.bincount(item, weight)[item]
-    block_pairs, to = np.unique(code * len(order) + item // BLOCK_ITEMS, return_inverse=True)
+    block_pairs, block_at, to = np.unique(code * len(order) + item // BLOCK_ITEMS, return_index=True, return_inverse=True)
     block_weight = np.zeros(len(block_pairs))
     np.maximum.at(block_weight, to, weight)
     most = np.zeros(len(words))
@@ -135,7 +138,7 @@ def build_index(ids: list[int], texts: list[str], whole: Benchmark | None = None
     return Index(
         np.array([ids[i] for i in order]), words, np.searchsorted(code, starts), item, weight, most,
         np.searchsorted(block_pairs // len(order), starts), block_pairs % len(order), block_weight,
-        [parts[i] for i in order], int(sizes.max()))
+        np.append(block_at, len(code)), [parts[i] for i in order], int(sizes.max()))
 
 
 def _expand(first: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,27 +149,44 @@ def _expand(first: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.arange(len(owner)) - skipped[owner] + first[codes][owner], owner
 
 
+def _portions(index: Index, passage: np.ndarray, codes: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches of whole passages whose words have about SEARCHED postings together."""
+    begins = np.flatnonzero(np.diff(passage, prepend=-1))
+    postings = index.first[codes + 1] - index.first[codes]
+    # A passage also needs one sum for each block.
+    work = np.cumsum(np.add.reduceat(postings, begins) + len(index.ids) // BLOCK_ITEMS)
+    cuts = begins[np.flatnonzero(np.diff(work // SEARCHED, prepend=-1))].tolist()
+    return list(zip(cuts, [*cuts[1:], len(codes)], strict=True))
+
+
 def search(index: Index, passage: np.ndarray, codes: np.ndarray, passages: int, threshold: float) -> list[tuple[int, int, float]]:
-    """All (passage, item, score) above the threshold; `codes` are the passages' distinct indexed words."""
+    """All (passage, item, score) above the threshold; `codes` are the passages' distinct indexed words, passage by passage."""
     bound = np.bincount(passage, index.most[codes], passages)
     alive = bound[passage] >= threshold
     passage, codes = passage[alive], codes[alive]
-    if not len(codes):
-        return []
-    at, owner = _expand(index.block_first, codes)
-    n_blocks = len(index.ids) // BLOCK_ITEMS + 1
+    found = []
+    for begin, end in _portions(index, passage, codes) if len(codes) else []:
+        found += _search_blocks(index, passage[begin:end], codes[begin:end], threshold)
+    return found
+
+
+def _search_blocks(index: Index, passage: np.ndarray, codes: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
+    """Scores the items of those blocks alone whose largest weights reach the threshold."""
     numbers, local = np.unique(passage, return_inverse=True)
-    bounds = np.bincount(local[owner] * n_blocks + index.blocks[at], index.block_weights[at], len(numbers) * n_blocks)
-    open_blocks = bounds >= threshold - 1e-9
-    alive = open_blocks.reshape(-1, n_blocks).any(1)[local]
-    local, codes = local[alive], codes[alive]
-    at, owner = _expand(index.first, codes)
-    inside = open_blocks[local[owner] * n_blocks + index.items[at] // BLOCK_ITEMS]
-    at, owner = at[inside], owner[inside]
-    pairs, to = np.unique(local[owner] * len(index.ids) + index.items[at], return_inverse=True)
-    scores = np.bincount(to, index.weights[at], len(pairs))
-    return [(int(numbers[p // len(index.ids)]), int(p % len(index.ids)), float(s))
-            for p, s in zip(pairs, scores, strict=True) if s >= threshold]
+    n_blocks = len(index.ids) // BLOCK_ITEMS + 1
+    entry, owner = _expand(index.block_first, codes)
+    place = local[owner] * n_blocks + index.blocks[entry]
+    reached = np.bincount(place, index.block_weights[entry])[place] >= threshold - 1e-9
+    entry, owner = entry[reached], local[owner[reached]]
+    at, of = _expand(index.block_at, entry)
+    pairs, weights, items = owner[of] * len(index.ids) + index.items[at], index.weights[at], len(index.ids)
+    # Sums for all pairs of passage and item are quicker than sorting, unless few of the pairs occur.
+    if len(numbers) * items > 16 * len(pairs):
+        known, pairs = np.unique(pairs, return_inverse=True)
+    else:
+        known = np.arange(len(numbers) * items)
+    scores = np.bincount(pairs, weights, len(known))
+    return [(int(numbers[known[k] // items]), int(known[k] % items), float(scores[k])) for k in np.flatnonzero(scores >= threshold)]
 
 
 def contained_items(index: Index, hashes: np.ndarray, first: np.ndarray, threshold: float, overlap: float) -> list[tuple]:
