@@ -28,22 +28,39 @@ TEMPLATES = [
     limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
     Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
     The above copyright notice and this permission notice <<optional>>(including the next paragraph)<<end>> shall be
-    included in all copies or substantial portions of the Software."""),
+    included in all copies or substantial portions of the Software.
+    The software is provided "as is", without warranty of any kind, express or implied, including but not limited to the
+    warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall the <<any 8>>
+    be liable for any claim, damages or other liability, whether in an action of contract, tort or otherwise, arising
+    from, out of or in connection with the software or the use or other dealings in the software."""),
     ("mit", "<<optional>>Released<<end>> <<optional>>Licensed<<end>> under the MIT License"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("gpl", "licensed under the <<optional>>terms of the<<end>> GNU General Public License, version <<any 1>>"),
     ("gpl", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
     Public License as published by the Free Software Foundation, either version <<any 4>> or (at your option) any later
-    version"""),
+    version. This program is distributed in the hope that it will be useful, but without any warranty; without even the
+    implied warranty of merchantability or fitness for a particular purpose."""),
     ("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted provided
     that the following conditions are met: <<optional>>1.<<end>> Redistributions of source code must retain the above
     copyright notice, this list of conditions and the following disclaimer. <<optional>>2.<<end>> Redistributions in
     binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
     documentation and/or other materials provided with the distribution. <<optional>>3. Neither the name of <<any 12>>
     nor the names of its contributors may be used to endorse or promote products derived from this software without
-    specific prior written permission.<<end>>"""),
+    specific prior written permission.<<end>>
+    This software is provided by <<any 12>> "as is" and any express or implied warranties, including, but not limited to,
+    the implied warranties of merchantability and fitness for a particular purpose are disclaimed. In no event shall
+    <<any 12>> be liable for any direct, indirect, incidental, special, exemplary, or consequential damages (including,
+    but not limited to, procurement of substitute goods or services; loss of use, data, or profits; or business
+    interruption) however caused and on any theory of liability, whether in contract, strict liability, or tort
+    (including negligence or otherwise) arising in any way out of the use of this software, even if advised of the
+    possibility of such damage."""),
     ("isc", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-    hereby granted, provided that the above copyright notice and this permission notice appear in all copies"""),
+    hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+    The software is provided "as is" and <<any 8>> disclaims all warranties with regard to this software including all
+    implied warranties of merchantability and fitness. In no event shall <<any 8>> be liable for any special, direct,
+    indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or profits, whether in
+    an action of contract, negligence or other tortious action, arising out of or in connection with the use or
+    performance of this software."""),
     ("cc-by-nc", """Licensed under <<optional>>a<<end>> <<optional>>the<<end>> <<optional>>Creative Commons<<end>> CC BY-NC
     <<optional>>SA<<end>> <<optional>>ND<<end>> <<any 2>>"""),
     ("cc-by", "Licensed under <<optional>>the<<end>> CC BY 4.0"),
