@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.numbers import round_total, total_of, total_value
 from pluvio.functions.text import ordinal
-from pluvio.operators.joins import broadcast_if_small, rollup_by_district
+from pluvio.operators.joins import fits_broadcast, rollup_by_district
 from pluvio.sources.lines import (
     ACCEPTED,
     REJECT_UNKNOWN_STATION,
@@ -21,6 +21,9 @@ from pluvio.sources.lines import (
     station_lookup,
 )
 
+#: Copies of a station list too large to broadcast, among which each station's lines are dealt out.
+STATION_COPIES = 32
+
 
 def validate_observation_lines(observation_lines: DataFrame, location_lines: DataFrame,
                                keep_lines: bool = False) -> DataFrame:
@@ -38,7 +41,13 @@ def validate_observation_lines(observation_lines: DataFrame, location_lines: Dat
     # task of a shuffled join, so each gets a text that no station has.
     station = F.when(F.col("shape_status").isNull(), F.col("location_id")).otherwise(
         F.concat(F.lit("\n"), F.col("line_no").cast("string")))
-    j = c.withColumn("location_id", station).join(broadcast_if_small(known), "location_id", "left")
+    c = c.withColumn("location_id", station)
+    if fits_broadcast(known):
+        j = c.join(F.broadcast(known), "location_id", "left")
+    else:
+        # One station may hold a third of all lines; they spread over several copies of the station list.
+        copies = known.withColumn("station_copy", F.explode(F.sequence(F.lit(0), F.lit(STATION_COPIES - 1))))
+        j = c.withColumn("station_copy", F.pmod(F.xxhash64("line_no"), F.lit(STATION_COPIES)).cast("int")).join(copies, ["location_id", "station_copy"], "left")
     status = F.coalesce(
         F.col("shape_status"),
         F.when(F.col("known").isNull(), F.lit(REJECT_UNKNOWN_STATION)),

@@ -285,3 +285,16 @@ def test_files_and_line_tables_drop_the_same_header(spark, scratch):
     table = spark.createDataFrame(rows, "line_no long, file_name string, line string")
     expected = rows_of(L.read_observation_file(table))
     assert len(expected) == 9 and rows_of(L.scan_observation_files(spark, scratch)) == expected
+
+
+def test_long_station_lists_give_the_same_verdicts(spark, odd_dir):
+    """A list too long to broadcast is joined in copies, so that no task gets all lines of a busy station."""
+    lines, stations = (spark.read.parquet(f"{odd_dir}/{t}_lines.parquet") for t in ("observation", "location"))
+    expected = rows_of(line_jobs.validate_observation_lines(lines, stations))
+    spark.conf.set("pluvio.broadcast.maxBytes", "0")
+    try:
+        verdicts = line_jobs.validate_observation_lines(lines, stations)
+        assert "station_copy" in verdicts._jdf.queryExecution().optimizedPlan().toString()
+        assert rows_of(verdicts) == expected
+    finally:
+        spark.conf.unset("pluvio.broadcast.maxBytes")
