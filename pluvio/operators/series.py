@@ -59,7 +59,11 @@ def _angle() -> Column:
 
 
 def _nearest_donors(missing: DataFrame, own: DataFrame, side: float) -> DataFrame:
-    """``missing`` with ``best``: the nearest donor in the same and the neighbouring cubes, or NULL."""
+    """``missing`` with ``best``: the nearest donor in the same and the neighbouring cubes, or NULL.
+
+    Both joins are merge joins. Daily records are many times larger in memory than in their compressed
+    files, and each asking row stands in 27 cubes, so by file size alone the planner would broadcast them.
+    """
     donors = _in_cubes(own, side).select(
         *_DAY, *_CUBE, F.col("lat").alias("donor_lat"), F.col("lon").alias("donor_lon"),
         F.col("location_id").alias("donor"), F.col("value").alias("donor_value"))
@@ -67,8 +71,8 @@ def _nearest_donors(missing: DataFrame, own: DataFrame, side: float) -> DataFram
     for cube in _CUBE:
         asking = asking.withColumn(cube, F.explode(F.sequence(F.col(cube) - 1, F.col(cube) + 1)))
     candidate = F.struct(_angle().alias("distance"), F.col("donor").alias("source"), F.col("donor_value").alias("value"))
-    best = asking.join(donors, [*_DAY, *_CUBE]).groupBy(*_DAY, "location_id").agg(F.min(candidate).alias("best"))
-    return missing.join(best, [*_DAY, "location_id"], "left")
+    best = asking.join(donors.hint("merge"), [*_DAY, *_CUBE]).groupBy(*_DAY, "location_id").agg(F.min(candidate).alias("best"))
+    return missing.join(best.hint("merge"), [*_DAY, "location_id"], "left")
 
 
 def complete_daily_series(obs: DataFrame, loc: DataFrame) -> DataFrame:

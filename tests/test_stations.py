@@ -134,3 +134,13 @@ def test_stations_at_equal_distance_give_way_to_the_lowest_id(spark):
 
 def test_series_of_nothing(spark):
     assert series.complete_daily_series(obs_frame(spark, []), loc_frame(spark, [])).count() == 0
+
+
+def test_series_search_broadcasts_no_daily_records(spark):
+    """However small their files are, daily records don't go through the memory of one process."""
+    days = spark.createDataFrame(
+        [("m", dt.date(2010, 1, 1), i, 0.0, 0.1 * i, math.cos(0.1 * i), math.sin(0.1 * i), 0.0, 5.0 if i else None) for i in range(4)],
+        "measure string, obs_date date, location_id bigint, lat double, lon double, x double, y double, z double, value double")
+    found = series._nearest_donors(days.where("value IS NULL"), days.where("value IS NOT NULL"), 0.5)
+    assert [(r.location_id, r.best.source) for r in found.collect()] == [(0, 1)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
