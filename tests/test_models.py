@@ -1,5 +1,7 @@
 """Evapotranspiration models: split properties, model laws and scenario search."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,3 +143,30 @@ def test_modelling_rows_and_low_profile_by_hand(spark):
     assert tuple(et.low_target_profile(rows).first()) == (2, 3.0, 100.0, 15.0)
     hours = et.feature_statistics(rows).where("column_name = 'precipitation_hours'").first()
     assert (hours["count"], round(hours["mean"], 9), round(hours["stddev"], 9)) == (3, 2.666666667, 1.154700538)
+
+
+def test_boosted_trees_by_bins_are_those_of_the_single_rows(spark, monkeypatch):
+    from pyspark.ml.feature import Bucketizer
+    monkeypatch.setattr(et, "BOOSTED_PARAMS", {"maxIter": 4, "seed": 42})
+    rng = random.Random(3)
+    rows = [(float(rng.randrange(6)), rng.randrange(5) / 4, rng.randrange(4) - 1.5) for _ in range(700)]
+    train = spark.createDataFrame([(a, b, c, round(a * b - c + rng.random(), 3)) for a, b, c in rows],
+                                  ", ".join(f"{name} double" for name in [*et.SCALED, "label"])).cache()
+    single = et.fit_boosted_trees(train)
+    monkeypatch.setattr(et, "TREE_BINS", 8)
+    binned = et.fit_boosted_trees(train)
+    assert not isinstance(single.stages[0], Bucketizer) and isinstance(binned.stages[0], Bucketizer)
+
+    def predictions(model):
+        return [r.prediction for r in model.transform(train).orderBy(*et.SCALED, "label").collect()]
+    assert predictions(binned) == pytest.approx(predictions(single), abs=1e-9)
+
+
+def test_frequent_values_have_a_bin_of_their_own(spark):
+    values = [0.0] * 400 + [5.0] * 300 + [i / 100 for i in range(1, 1000)]
+    edges = et.bin_edges(spark.createDataFrame([(v,) for v in values], "x double"), "x")
+    assert len(edges) <= et.TREE_BINS + 1 and edges == sorted(set(edges))
+    shared = [{v for v in values if low <= v < high} for low, high in zip(edges, edges[1:])]
+    assert {0.0} in shared and {5.0} in shared
+    assert et.bin_edges(spark.createDataFrame([(1.0,), (2.0,), (2.0,)], "x double"), "x")[1:-1] == [1.5]
+    assert len(et.bin_edges(spark.createDataFrame([(1.0,)], "x double"), "x")) == 3
