@@ -170,3 +170,11 @@ def test_frequent_values_have_a_bin_of_their_own(spark):
     assert {0.0} in shared and {5.0} in shared
     assert et.bin_edges(spark.createDataFrame([(1.0,), (2.0,), (2.0,)], "x double"), "x")[1:-1] == [1.5]
     assert len(et.bin_edges(spark.createDataFrame([(1.0,)], "x double"), "x")) == 3
+
+
+def test_rows_of_one_file_are_dealt_out_evenly(spark):
+    rows = spark.createDataFrame([(float(i % 50), 1.0) for i in range(4000)], "x double, label double").coalesce(1)
+    even = et.in_even_tasks(rows)
+    sizes = [r[0] for r in even.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) - min(sizes) <= 1
+    assert sorted(even.collect()) == sorted(rows.collect())
