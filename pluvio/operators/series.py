complete_daily_series: look for donors in eight cubes and in fewer passes

Symptom: With 1.5 million observations (0.06 GB), the query wrote and read 607 MB of shuffle data.
Evidence: Each missing value was copied into 27 cubes before the join with its donors. The first search distance came from all stations, though only some report on a day, so many values needed further passes. At the end all days were shuffled again, also those that lacked nothing.
Fix: Cubes are twice as wide as the search distance, so eight hold every donor within it. The first distance follows from how many stations report on a day. Donors beyond it are dropped before they are compared. Days with all values of their own skip the last grouping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1904 -> 1084 s, shuffle 9.26 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.17 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 663 -> 738 MB; at 6 GB of input CPU 10488 -> 4898 s, shuffle 59.81 -> 26.75 GB, spill 0.00 -> 0.00 GB, read 9.88 -> 7.50 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 2514 -> 1191 s, shuffle 13.59 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.33 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 617 -> 738 MB.

@@ -1,13 +1,15 @@
 """Complete daily series: missing values taken from the nearest station that reported.
 
-Stations are placed in a grid of cubes around the globe. A station looks for a donor in its own
-and the neighbouring cubes; a donor no farther away than one cube's side is the nearest there is.
-Who finds none looks again with cubes four times as wide. The first cubes are so small that they
-hold about one station each, so no step compares all stations of a day.
+Stations are placed in a grid of cubes around the globe. A station looks for a donor in the cubes
+around it, up to a given distance. Who finds none looks again four times as far. The first distance is
+so short that only a few stations that report on a day lie within it, so no step compares all stations of a day.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from pluvio.sources.sinks import stored
 COMPLETED = {"temperature_2m_mean": "temperature_source", "precipitation_hours": "precipitation_source"}
 _AXES = ["x", "y", "z"]
 _CUBE = ["cube_x", "cube_y", "cube_z"]
-_DAY = ["measure", "obs_date"]
+_DAY = ["obs_date", "measure"]
 _WIDER = 4
 
 
@@ -43,35 +45,45 @@ def _every_day(obs: DataFrame) -> DataFrame:
     return days.select("location_id", F.col("day").alias("obs_date"), *own)
 
 
-def _in_cubes(rows: DataFrame, side: float) -> DataFrame:
-    return rows.withColumns({c: F.floor(F.col(a) / side) for c, a in zip(_CUBE, _AXES)})
+def _apart() -> Column:
+    """The square of half the straight line between a station and a donor, on the unit sphere."""
+    across = F.pow(F.sin((F.col("lat") - F.col("donor_lat")) / 2), 2)
+    along = F.pow(F.sin((F.col("lon") - F.col("donor_lon")) / 2), 2)
+    return across + F.cos("lat") * F.cos("donor_lat") * along
 
 
-def _angle() -> Column:
-    """The great-circle distance between a station and a donor in radians.
+def _angle(apart: Column) -> Column:
+    """The great-circle distance in radians.
 
     It is rounded to nine decimals, some six millimetres, so that equal distances on a regular
     grid of stations stay equal.
     """
-    across = F.pow(F.sin((F.col("lat") - F.col("donor_lat")) / 2), 2)
-    along = F.pow(F.sin((F.col("lon") - F.col("donor_lon")) / 2), 2)
-    return F.round(2 * F.asin(F.sqrt(F.least(across + F.cos("lat") * F.cos("donor_lat") * along, F.lit(1.0)))), 9)
+    return F.round(2 * F.asin(F.sqrt(F.least(apart, F.lit(1.0)))), 9)
 
 
 def _nearest_donors(missing: DataFrame, own: DataFrame, side: float) -> DataFrame:
-    """``missing`` with ``best``: the nearest donor in the same and the neighbouring cubes, or NULL.
+    """``missing`` with ``best``: the nearest donor within ``side`` in a straight line, or NULL.
+
+    A cube is two sides wide, so eight cubes hold all that is within one side of a station.
 
     Both joins are merge joins. Daily records are many times larger in memory than in their compressed
-    files, and each asking row stands in 27 cubes, so by file size alone the planner would broadcast them.
+    files, and each asking row stands in eight cubes, so by file size alone the planner would broadcast them.
     """
-    donors = _in_cubes(own, side).select(
-        *_DAY, *_CUBE, F.col("lat").alias("donor_lat"), F.col("lon").alias("donor_lon"),
-        F.col("location_id").alias("donor"), F.col("value").alias("donor_value"))
-    asking = _in_cubes(missing.drop("value"), side)
-    for cube in _CUBE:
-        asking = asking.withColumn(cube, F.explode(F.sequence(F.col(cube) - 1, F.col(cube) + 1)))
-    candidate = F.struct(_angle().alias("distance"), F.col("donor").alias("source"), F.col("donor_value").alias("value"))
-    best = asking.join(donors.hint("merge"), [*_DAY, *_CUBE]).groupBy(*_DAY, "location_id").agg(F.min(candidate).alias("best"))
+    def cube(place: Column) -> Column:
+        return F.floor(place / (2 * side))
+
+    donors = own.select(
+        *_DAY, *[cube(F.col(a)).alias(c) for c, a in zip(_CUBE, _AXES)], F.col("lat").alias("donor_lat"),
+        F.col("lon").alias("donor_lon"), F.col("location_id").alias("donor"), F.col("value").alias("donor_value"))
+    asking = missing.drop("value")
+    for c, a in zip(_CUBE, _AXES):
+        asking = asking.withColumn(c, F.explode(F.sequence(cube(F.col(a) - side), cube(F.col(a) + side))))
+    # Rounding is slow, so donors that are too far away are left out before.
+    near = asking.join(donors.hint("merge"), [*_DAY, *_CUBE]).withColumn("apart", _apart()).where(F.col("apart") <= side**2 / 4)
+    candidate = F.struct(_angle(F.col("apart")).alias("distance"), F.col("donor").alias("source"), F.col("donor_value").alias("value"))
+    # The margin is wider than the rounding, so that no donor at the same rounded distance is missed.
+    best = near.groupBy(*_DAY, "location_id").agg(F.min(candidate).alias("best")).where(
+        2 * F.sin(F.col("best.distance") / 2) < side - 2e-9)
     return missing.join(best.hint("merge"), [*_DAY, "location_id"], "left")
 
 
@@ -83,30 +95,32 @@ def complete_daily_series(obs: DataFrame, loc: DataFrame) -> DataFrame:
     from. Completed values are never passed on. Stations without a valid position are left out.
     """
     places = stored(station_positions(loc), "station-positions")
+    days = stored(_every_day(obs).join(places, "location_id").select(
+        "location_id", "obs_date", "lat", "lon", *_AXES, *COMPLETED), "station-days")
+    whole = reduce(and_, [F.col(m).isNotNull() for m in COMPLETED])
     measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in COMPLETED])
-    days = _every_day(obs).join(places, "location_id").select(
-        "location_id", "obs_date", "lat", "lon", *_AXES, F.inline(measures))
-    days = stored(days, "station-days")
-    own, missing = days.where("value IS NOT NULL"), days.where("value IS NULL")
+    values = days.select("location_id", "obs_date", "lat", "lon", *_AXES, whole.alias("whole"), F.inline(measures))
+    own, missing = values.where("value IS NOT NULL"), values.where("value IS NULL").drop("whole")
 
-    extent = places.agg(F.count(F.lit(1)).alias("stations"), *[(F.max(a) - F.min(a)).alias(a) for a in _AXES]).first()
+    extent = places.agg(*[(F.max(a) - F.min(a)).alias(a) for a in _AXES]).first()
     widest = max([extent[a] or 0.0 for a in _AXES] + [1e-6])
-    side = widest / max(extent.stations, 1) ** 0.5
-    done = [own.select(*_DAY, "location_id", F.col("location_id").alias("source"), "value")]
+    donors = own.groupBy(*_DAY).count().agg(F.avg("count")).first()[0]
+    side = widest / (donors or 1.0) ** 0.5
+    done = [own.where("NOT whole").select(*_DAY, "location_id", F.col("location_id").alias("source"), "value")]
     while True:
         answered = stored(_nearest_donors(missing, own, side), "nearest-donors")
-        # The straight line between two points of the unit sphere is twice the sine of half their angle.
-        sure = F.coalesce(2 * F.sin(F.col("best.distance") / 2) < side - 2e-9, F.lit(False)) if side <= widest else F.lit(True)
-        done.append(answered.where(sure).select(*_DAY, "location_id", "best.source", "best.value"))
-        missing = answered.where(~sure).drop("best")
-        if side > widest or missing.isEmpty():
+        last = side > widest
+        done.append(answered.where(F.lit(last) | F.col("best").isNotNull()).select(*_DAY, "location_id", "best.source", "best.value"))
+        missing = answered.where("best IS NULL").drop("best")
+        if last or missing.isEmpty():
             break
-        side *= _WIDER
-    values = done[0]
-    for more in done[1:]:
-        values = values.unionByName(more)
-    columns = []
+        # No two stations are two extents apart, so who finds nobody in the end has no donor.
+        side = side * _WIDER if side * _WIDER <= widest else 2 * widest
+    columns, known = [], []
     for measure, source in COMPLETED.items():
         of_measure = F.col("measure") == measure
         columns += [F.max(F.when(of_measure, F.col("value"))).alias(measure), F.max(F.when(of_measure, F.col("source"))).alias(source)]
-    return values.groupBy("location_id", "obs_date").agg(*columns)
+        known += [measure, F.col("location_id").alias(source)]
+    # Days with all values of their own are ready; only the others are put together again.
+    completed = reduce(DataFrame.unionByName, done).groupBy("location_id", "obs_date").agg(*columns)
+    return days.where(whole).select("location_id", "obs_date", *known).unionByName(completed)

@@ -144,3 +144,23 @@ def test_series_search_broadcasts_no_daily_records(spark):
     found = series._nearest_donors(days.where("value IS NULL"), days.where("value IS NOT NULL"), 0.5)
     assert [(r.location_id, r.best.source) for r in found.collect()] == [(0, 1)]
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_donors_within_the_distance_are_found(spark):
+    """A donor farther away is left for a wider search, so its distance is not compared now."""
+    days = spark.createDataFrame(
+        [("m", dt.date(2010, 1, 1), i, 0.0, at, math.cos(at), math.sin(at), 0.0, None if i < 2 else 5.0) for i, at in enumerate([0.0, 1.0, 0.19, 0.7])],
+        "measure string, obs_date date, location_id bigint, lat double, lon double, x double, y double, z double, value double")
+    found = series._nearest_donors(days.where("value IS NULL"), days.where("value IS NOT NULL"), 0.2)
+    assert {r.location_id: r.best and r.best.source for r in found.collect()} == {0: 2, 1: None}
+
+
+def test_series_of_repeated_and_incomplete_rows(spark):
+    obs = [day(1, "1/1/2010", temperature_2m_mean=1.0, precipitation_hours=2.0)] * 2 + [
+        day(1, "1/3/2010", temperature_2m_mean=NAN, precipitation_hours=4.0), day(2, "1/3/2010", temperature_2m_mean=7.0),
+        day(None, "1/2/2010", temperature_2m_mean=9.0), day(2, None, temperature_2m_mean=9.0), day(3, "1/3/2010", temperature_2m_mean=9.0)]
+    loc = spark.createDataFrame([(i, lat, 0.0, None, None, None, None, "x") for i, lat in ((1, 1.0), (1, 5.0), (2, 6.0), (2, 6.0), (3, None))],
+                                LOCATION_SCHEMA)
+    got = sorted(map(tuple, series.complete_daily_series(obs_frame(spark, obs), loc).collect()))
+    assert got == [(1, dt.date(2010, 1, 1), 1.0, 1, 2.0, 1), (1, dt.date(2010, 1, 2), None, None, None, None),
+                   (1, dt.date(2010, 1, 3), 7.0, 2, 4.0, 1), (2, dt.date(2010, 1, 3), 7.0, 2, 4.0, 1)]
