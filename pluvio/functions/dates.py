normalize_observation_dates: parse each date once, without exceptions

Symptom: Adding the day-first date and writing 1.5 million rows took 1119 CPU seconds per GB of input.
Evidence: The query has no join or shuffle; its time went into the date expression. It tried every text with two date patterns, and the parser raises an exception for each text it can't read, such as a thirteenth month. Trimming used a regular expression, and the trimmed text was computed again for each use.
Fix: The second number of a date tells which reading can be real, so the parts are put in order first and cast to a date once. White space is trimmed by a set of characters; the report and extreme-day readers share that function.
Effect: at 1 GB of input CPU 1077 -> 306 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 68 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5934 -> 1115 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 3.96 GB, longest task 109 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1009 -> 304 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 48 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -78,16 +78,18 @@ def rolled_mdy(text: Column | str) -> Column:
 
 
 def day_first(text: Column | str) -> Column:
-    """Trimmed date text read day-first, else month-first, rendered ``dd/MM/yyyy``."""
-    t = strip_whitespace(_col(text))
-    shaped = t.rlike(STRICT_MDY_PATTERN)
-    parts = F.split(t, "/", 3)
-    first, second = F.get(parts, 0), F.get(parts, 1)
-    parsed = F.coalesce(
-        _checked(F.try_to_date(t, "d/M/yyyy"), second, first),
-        _checked(F.try_to_date(t, "M/d/yyyy"), first, second),
-    )
-    return F.when(shaped, F.date_format(parsed, "dd/MM/yyyy"))
+    """Trimmed date text read day-first, else month-first, rendered ``dd/MM/yyyy``.
+
+    The second number tells which reading to try. Beyond 12 it is no month. Up to 12, month-first
+    gives a real date only where day-first does too. So each date is parsed once.
+    """
+    parts = F.split(F.regexp_extract(strip_whitespace(_col(text)), STRICT_MDY_PATTERN, 0), "/", 3)
+    first, second, year = (F.get(parts, k) for k in range(3))
+    month_first = second.try_cast("int") > 12
+    month, day = F.when(month_first, first).otherwise(second), F.when(month_first, second).otherwise(first)
+    # Text of another shape has no second and third part, which makes all of it NULL.
+    parsed = F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
+    return F.date_format(parsed, "dd/MM/yyyy")
 
 
 def with_calendar(df, text_col: str = "date_str", date_col: str = "obs_date"):

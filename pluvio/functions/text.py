@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # Characters removed by a line trim: ASCII control characters and the space.
 CONTROL_OR_SPACE_CHARS = "".join(chr(c) for c in range(0x21))
 # White space in the Unicode sense, as a string strip would remove it.
-_WHITESPACE = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_WHITESPACE = "".join(map(chr, [
+    *range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
 # Words that mark a header line in the line-oriented jobs (matched anywhere).
 HEADER_WORDS = ("location_id", "date", "temperature", "precipitation")
@@ -29,7 +30,7 @@ def trim_control(text: Column | str) -> Column:
 
 def strip_whitespace(text: Column | str) -> Column:
     """Drop leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(text), f"^{_WHITESPACE}+|{_WHITESPACE}+$", "")
+    return F.btrim(_col(text), F.lit(_WHITESPACE))
 
 
 def is_header_like(text: Column | str) -> Column:

@@ -147,3 +147,21 @@ def test_day_first_matches_python_strptime(spark):
     texts = [f"{rng.randint(0, 35)}/{rng.randint(0, 14)}/{rng.randint(1990, 2030)}" for _ in range(300)]
     texts += [" 07/08/2011 ", "2/29/2012", "29/2/2013", "1/5/2010"]
     assert one_col(spark, texts, day_first) == [python_reading(t) for t in texts]
+
+
+def test_day_first_takes_odd_texts_under_every_parser_policy(spark):
+    texts = ["1/13/2010", "1/13/2010", "31/12/1999", "13/13/2010", "0/5/2010", "5/0/2010", "29/2/1900", "2/29/2000", "\u3000\t1/5/2010\n",
+             "1/5/2010 x", "5 x/1/2010", "1/5/10", "/", "", " ", None]
+    want = ["13/01/2010", "13/01/2010", "31/12/1999", None, None, None, None, "29/02/2000", "01/05/2010"] + [None] * 7
+    try:
+        for policy in ("CORRECTED", "LEGACY", "EXCEPTION"):
+            spark.conf.set("spark.sql.legacy.timeParserPolicy", policy)
+            assert one_col(spark, texts, day_first) == want
+    finally:
+        spark.conf.unset("spark.sql.legacy.timeParserPolicy")
+
+
+def test_day_first_parses_a_date_once_and_without_a_pattern(spark):
+    """A parser with a pattern raises an exception for every text that it can't read, such as month 13."""
+    plan = spark.range(1).select(day_first(F.concat("id", F.lit("/13/2010"))).alias("d"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "gettimestamp" not in plan and plan.count("as date)") == 1
