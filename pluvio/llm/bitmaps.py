@@ -7,8 +7,9 @@ through a few others; what it lets through must not change a result.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bits of a bitmap (8 MB), and those of the parts that Spark's bitmap functions build.
@@ -30,3 +31,11 @@ def marked(bitmap: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """Which of the integers may be in the set; all that are in it are."""
     slots = numbers.view(np.int64) % SLOTS
     return bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1
+
+
+def may_hold(bitmap: Broadcast, column: str) -> Column:
+    """Whether the integers of a column may be in the set, to leave out rows before a join."""
+    def held(numbers: pd.Series) -> pd.Series:
+        return pd.Series(marked(bitmap.value, numbers.to_numpy()))
+
+    return F.pandas_udf(held, "boolean")(column)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.llm import text
-from pluvio.llm.bitmaps import marked, shared_bitmap
+from pluvio.llm.bitmaps import marked, may_hold, shared_bitmap
 from pluvio.llm.components import connected_components
 from pluvio.llm.frames import merged_groups
 from pluvio.sources.sinks import stored
@@ -146,7 +146,10 @@ def verified_links(docs: DataFrame, bands: DataFrame, percent: int) -> DataFrame
     documents whose sets all differ. Returns `low` and `high`.
     """
     leaders = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    members = stored(bands.join(leaders, "band").select("leader", "doc_id", "n_shingles").distinct(), "members")
+    leaders = stored(leaders.select("band", "leader"), "leaders")
+    # Nearly all bands are one document's only, and aren't shuffled for the join.
+    shared = bands.filter(may_hold(shared_bitmap(leaders, "band"), "band"))
+    members = stored(shared.join(leaders, "band").select("leader", "doc_id", "n_shingles").distinct(), "members")
     sets = docs.select("doc_id", "text").mapInArrow(_shingle_sets(shared_bitmap(members, "doc_id")), "doc_id long, shingles binary")
     blocks = members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     members = members.join(blocks, "leader").select("leader", "doc_id", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
@@ -183,10 +186,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     sketches = stored(docs.mapInArrow(_sketches, SKETCH), "sketches")
     classes = sketches.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
     classes = stored(classes, "classes")
-    bands = (
-        sketches.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-        .select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    )
+    first = sketches.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    bands = stored(first.select("doc_id", "n_shingles", "bands"), "bands").select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     found = connected_components(verified_links(docs, bands, percent))
     classes = classes.join(found, F.col("first_id") == F.col("node"), "left").select(
         "set_a", "set_b", F.coalesce("component", "first_id").alias("component_id"))

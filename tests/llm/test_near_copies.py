@@ -6,6 +6,7 @@ import re
 import numpy as np
 
 from pluvio.llm import fingerprints, near_duplicates
+from pluvio.llm.bitmaps import may_hold, shared_bitmap
 from pluvio.llm.components import connected_components
 
 
@@ -109,3 +110,19 @@ def test_near_copies_compare_every_text_of_a_fingerprint(spark):
     marks = {r.doc_id: r.fingerprint for r in fingerprints.with_signature(docs).collect()}
     assert marks[0] == marks[1] != marks[2]
     assert {(r.doc_id, r.group_id) for r in fingerprints.near_copies(docs).collect()} == {(0, 0), (1, 0), (2, 0)}
+
+
+def test_rows_without_a_partner_are_left_out_before_a_join(spark):
+    big = (1 << 62) + 3
+    wanted = spark.createDataFrame([(-5,), (7,), (7,), (big,)], "id long")
+    rows = spark.createDataFrame([(k,) for k in (-5, -4, 0, 7, 7, big)], "id long")
+    for few, kept in ((wanted, [-5, 7, 7, big]), (wanted.filter("id = 0"), [])):
+        assert sorted(r.id for r in rows.filter(may_hold(shared_bitmap(few, "id"), "id")).collect()) == kept
+
+
+def test_repeated_and_empty_documents_keep_their_groups(spark):
+    text = " ".join(f"word{k}" for k in range(60))
+    rows = [(4, text), (4, text), (2, text + " end"), (9, text), (5, None), (6, ""), (7, "nothing like the others in this text")]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).distinct().collect()
+    assert {r.doc_id: (r.component_id, r.kept) for r in found} == {
+        2: (2, True), 4: (2, False), 9: (2, False), 5: (5, True), 6: (6, True), 7: (7, True)}
